@@ -231,3 +231,65 @@ valid AS (
 )
 
 NORMALIZE_COMMENTS_SQL = VALID_COMMENTS_SQL + "SELECT comment_id, year, subreddit, score, tokens FROM valid"
+
+RAW_COMMENTS_SQL = "SELECT comment_id, year, subreddit, score, body FROM raw_comments"
+
+TRIM_FIELDS_SQL = "WITH " + RAW_PARSED_SQL + "\nSELECT comment_id, subreddit, body FROM raw_parsed"
+
+PARSE_SCORES_SQL = (
+    "WITH " + RAW_PARSED_SQL + "\nSELECT p.comment_id, r.score AS score_text, p.score"
+    " FROM raw_parsed p POSITIONAL JOIN raw_comments r"
+)
+
+PARSE_YEARS_SQL = (
+    "WITH " + RAW_PARSED_SQL + "\nSELECT p.comment_id, r.year AS year_text, p.year"
+    " FROM raw_parsed p POSITIONAL JOIN raw_comments r"
+)
+
+DROP_MALFORMED_ROWS_SQL = (
+    "WITH " + RAW_PARSED_SQL + "\nSELECT comment_id, year, score FROM raw_parsed"
+    " WHERE year IS NOT NULL AND score IS NOT NULL"
+)
+
+DROP_BLANK_ROWS_SQL = (
+    "WITH " + RAW_PARSED_SQL + "\nSELECT comment_id, subreddit, body FROM raw_parsed"
+    " WHERE subreddit <> '' AND body <> ''"
+)
+
+DROP_DELETED_ROWS_SQL = (
+    "WITH " + RAW_PARSED_SQL + "\nSELECT comment_id, body FROM raw_parsed"
+    " WHERE body NOT IN ('[deleted]', '[removed]')"
+)
+
+COMMENT_TOKENS_SQL = (
+    "SELECT comment_id, " + TOKENS_SQL.format(body="body") + " AS tokens FROM raw_comments WHERE body IS NOT NULL"
+)
+
+DROP_TOKENLESS_COMMENTS_SQL = (
+    "SELECT comment_id, CAST(len(tokens) AS INTEGER) AS n_tokens FROM (" + COMMENT_TOKENS_SQL + ") WHERE len(tokens) > 0"
+)
+
+_REASONS_SQL = (
+    "WITH " + RAW_PARSED_SQL + r""",
+reasons AS (
+  SELECT r.comment_id, r.year, r.subreddit, r.score, r.body,
+         CASE WHEN p.year IS NULL THEN 'bad_year'
+              WHEN p.score IS NULL THEN 'bad_score'
+              WHEN p.subreddit = '' THEN 'blank_subreddit'
+              WHEN p.body = '' THEN 'blank_body'
+              WHEN p.body IN ('[deleted]', '[removed]') THEN 'deleted_body'
+              WHEN len(""" + TOKENS_SQL.format(body="p.body") + r""") = 0 THEN 'no_tokens'
+              ELSE 'kept' END AS reason
+  FROM raw_parsed p POSITIONAL JOIN raw_comments r
+)
+"""
+)
+
+QUARANTINE_INVALID_ROWS_SQL = (
+    _REASONS_SQL + "SELECT comment_id, year, subreddit, score, body, reason FROM reasons WHERE reason <> 'kept'"
+)
+
+DROPPED_ROWS_BY_REASON_SQL = (
+    _REASONS_SQL
+    + "SELECT reason, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM reasons GROUP BY reason"
+)

@@ -111,3 +111,46 @@ def report_values(report: DataFrame, digits: int = 12) -> DataFrame:
 def compare_reports_by_value(a: DataFrame, b: DataFrame, digits: int = 12) -> DataFrame:
     """compare_tables over values: number formatting and float noise are not differences."""
     return compare_tables(report_values(a, digits), report_values(b, digits))
+
+
+# DuckDB statements of the comparisons over ``report_left`` and ``report_right`` views, for tests.
+_COPIES_SQL = """WITH a AS (
+  SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank FROM report_left
+), b AS (
+  SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank FROM report_right
+), copies AS (
+  SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank,
+         CAST(sum(ca) AS BIGINT) AS copies_a, CAST(sum(cb) AS BIGINT) AS copies_b
+  FROM (SELECT *, 1 AS ca, 0 AS cb FROM a UNION ALL SELECT *, 0 AS ca, 1 AS cb FROM b)
+  GROUP BY year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank
+)
+"""
+
+COMPARE_REPORTS_SQL = (
+    _COPIES_SQL
+    + """SELECT CAST(coalesce(sum(greatest(copies_a - copies_b, 0)), 0) AS BIGINT) AS only_left,
+       CAST(coalesce(sum(greatest(copies_b - copies_a, 0)), 0) AS BIGINT) AS only_right,
+       coalesce(sum(greatest(copies_a - copies_b, 0)), 0) = 0
+         AND coalesce(sum(greatest(copies_b - copies_a, 0)), 0) = 0 AS identical
+FROM copies"""
+)
+
+ROWS_ONLY_IN_SQL = (
+    _COPIES_SQL
+    + """SELECT CASE WHEN copies_a > copies_b THEN 'left' ELSE 'right' END AS side,
+       year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank,
+       abs(copies_a - copies_b) AS copies
+FROM copies WHERE copies_a <> copies_b"""
+)
+
+REPORT_DIFF_GROUPS_SQL = (
+    "SELECT year, subreddit,"
+    " CAST(sum(CASE WHEN side = 'left' THEN copies ELSE 0 END) AS BIGINT) AS only_left,"
+    " CAST(sum(CASE WHEN side = 'right' THEN copies ELSE 0 END) AS BIGINT) AS only_right"
+    " FROM (" + ROWS_ONLY_IN_SQL + ") GROUP BY year, subreddit"
+)
+
+READ_STORED_REPORT_SQL = (
+    "SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank"
+    " FROM report_right"
+)

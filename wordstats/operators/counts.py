@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wordstats.operators.clean import VALID_COMMENTS_SQL
+
 GROUP_KEYS = ("year", "subreddit")
 
 
@@ -73,3 +75,48 @@ def group_measures(normalized: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> D
     return joined.select(
         *keys, "comments", "avg_score", "word", "occurrences", "total_tokens", relative_frequency()
     )
+
+
+# DuckDB statements of the aggregates over a ``raw_comments`` view, for tests.
+TOKEN_OCCURRENCES_SQL = (
+    VALID_COMMENTS_SQL
+    + """SELECT comment_id, year, subreddit, CAST(generate_subscripts(tokens, 1) - 1 AS INTEGER) AS position,
+       unnest(tokens) AS word FROM valid"""
+)
+
+WORD_COUNTS_SQL = (
+    VALID_COMMENTS_SQL
+    + """SELECT year, subreddit, word, count(*) AS occurrences
+FROM (SELECT year, subreddit, unnest(tokens) AS word FROM valid) GROUP BY year, subreddit, word"""
+)
+
+TOKEN_TOTALS_SQL = (
+    VALID_COMMENTS_SQL
+    + "SELECT year, subreddit, CAST(sum(len(tokens)) AS BIGINT) AS total_tokens FROM valid GROUP BY year, subreddit"
+)
+
+COMMENT_STATS_SQL = (
+    VALID_COMMENTS_SQL
+    + "SELECT year, subreddit, count(*) AS comments, sum(score) / count(*) AS avg_score FROM valid GROUP BY year, subreddit"
+)
+
+GROUP_MEASURES_SQL = (
+    VALID_COMMENTS_SQL
+    + """, stats AS (
+  SELECT year, subreddit, count(*) AS comments, sum(score) / count(*) AS avg_score,
+         CAST(sum(len(tokens)) AS BIGINT) AS total_tokens
+  FROM valid GROUP BY year, subreddit
+), counts AS (
+  SELECT year, subreddit, word, count(*) AS occurrences
+  FROM (SELECT year, subreddit, unnest(tokens) AS word FROM valid) GROUP BY year, subreddit, word
+)
+SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens,
+       CAST(occurrences AS DOUBLE) / total_tokens AS relative_frequency
+FROM counts JOIN stats USING (year, subreddit)"""
+)
+
+TOP_N_WORDS_PER_GROUP_SQL = (
+    "SELECT year, subreddit, word, occurrences,"
+    " CAST(row_number() OVER (PARTITION BY year, subreddit ORDER BY occurrences DESC, word) AS INTEGER) AS rank"
+    " FROM (" + WORD_COUNTS_SQL + ") QUALIFY rank <= 10"
+)

@@ -197,3 +197,42 @@ FROM counts JOIN stats USING (year, subreddit)
 QUALIFY rank <= 10
 """
 )
+
+# The same report with other groupings, as DuckDB statements for tests.
+_GROUPED_REPORT_SQL = (
+    VALID_COMMENTS_SQL
+    + """, stats AS (
+  SELECT KEY, count(*) AS comments, sum(score) / count(*) AS avg_score,
+         CAST(sum(len(tokens)) AS BIGINT) AS total_tokens
+  FROM valid GROUP BY KEY
+), counts AS (
+  SELECT KEY, word, count(*) AS occurrences
+  FROM (SELECT KEY, unnest(tokens) AS word FROM valid) GROUP BY KEY, word
+)
+SELECT KEY, comments, avg_score, word, occurrences, total_tokens,
+       CAST(occurrences AS DOUBLE) / total_tokens AS relative_frequency,
+       CAST(row_number() OVER (PARTITION BY KEY ORDER BY occurrences DESC, word) AS INTEGER) AS rank
+FROM counts JOIN stats USING (KEY)
+QUALIFY rank <= 10
+"""
+)
+
+TOP_WORDS_PER_SUBREDDIT_SQL = _GROUPED_REPORT_SQL.replace("KEY", "subreddit")
+TOP_WORDS_PER_YEAR_SQL = _GROUPED_REPORT_SQL.replace("KEY", "year")
+TOP_WORDS_OVERALL_SQL = (
+    VALID_COMMENTS_SQL
+    + """, counts AS (
+  SELECT word, count(*) AS occurrences FROM (SELECT unnest(tokens) AS word FROM valid) GROUP BY word
+)
+SELECT word, occurrences, (SELECT CAST(sum(len(tokens)) AS BIGINT) FROM valid) AS total_tokens,
+       CAST(occurrences AS DOUBLE) / (SELECT sum(len(tokens)) FROM valid) AS relative_frequency,
+       CAST(row_number() OVER (ORDER BY occurrences DESC, word) AS INTEGER) AS rank
+FROM counts
+QUALIFY rank <= 10
+"""
+)
+SORT_REPORT_SQL = (
+    "SELECT *, row_number() OVER (ORDER BY year, subreddit, rank, word) AS position FROM ("
+    + TOP_WORDS_REPORT_SQL
+    + ")"
+)
