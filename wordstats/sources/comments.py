@@ -25,9 +25,24 @@ def read_raw_csv(spark: SparkSession, path: str, **options: str) -> DataFrame:
     return spark.read.option("header", "true").options(**options).csv(path)
 
 
+# Columns a dump may lack; they read as null. The others are required.
+OPTIONAL_COLUMNS = ("comment_id",)
+
+
 def select_raw_columns(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
-    """The raw columns by name, cast to text; values unchanged."""
-    return raw.select(*[F.col(c).cast("string").alias(c) for c in columns])
+    """The raw columns by name, cast to text; values unchanged.
+
+    A missing required column raises Spark's analysis error; a missing
+    optional one reads as null.
+    """
+    present = set(raw.columns)
+
+    def pick(c: str):
+        if c in OPTIONAL_COLUMNS and c not in present:
+            return F.lit(None).cast("string").alias(c)
+        return F.col(c).cast("string").alias(c)
+
+    return raw.select(*[pick(c) for c in columns])
 
 
 def read_raw_comments(spark: SparkSession, path: str, fmt: str = "csv", **options: str) -> DataFrame:
