@@ -1,14 +1,13 @@
 """Column expressions for cleaning and tokenizing comment text.
 
-Everything here builds a Spark ``Column`` that runs in the JVM, so the
-tokenizer stays inside whole-stage code generation: no Python worker ever
-sees a row.
+Everything here builds a Spark ``Column`` that runs in the JVM: no Python
+worker ever sees a row.
 
 The tokenizer keeps, in order and with repeats, every maximal run of ASCII
 letters ``a-z`` of at least ``min_length`` characters, after lowercasing the
 text and cutting out links (``http`` plus the run of non-whitespace after it),
-and drops stop words. :func:`tokenize` does this in one regular-expression
-pass; :func:`tokenizer_stage_columns` spells out the same steps one by one for
+and drops stop words. :func:`tokenize` extracts the runs in one
+regular-expression pass; :func:`tokenizer_stage_columns` spells out the same steps one by one for
 auditing, and the two agree on every input.
 """
 
@@ -92,24 +91,11 @@ def drop_stop_words(words: Column | str, stop_words: Iterable[str] = STOP_WORDS)
     return F.filter(_col(words), lambda word: ~word.isin(stop))
 
 
-def token_pattern(min_length: int = DEFAULT_MIN_LENGTH, stop_words: Iterable[str] = STOP_WORDS) -> str:
-    """Java regex matching exactly the kept tokens of already-lowered, link-free text.
-
-    A token is a maximal run of ``a-z``: the look-behind pins every match to
-    the start of a run and greedy repetition takes the run to its end. A
-    negative look-ahead rejects a run that is exactly a stop word. Stop words
-    that could never be tokens (too short, or not pure ``a-z``) are left out
-    of the pattern, since they can never match anyway.
-    """
-    if min_length < 1:
-        raise ValueError("min_length must be at least 1")
-    reachable = sorted(
+def reachable_stop_words(stop_words: Iterable[str], min_length: int = DEFAULT_MIN_LENGTH) -> list[str]:
+    """The stop words that could ever be a token: pure a-z and long enough."""
+    return sorted(
         {w for w in stop_words if len(w) >= min_length and w.isascii() and w.isalpha() and w.islower()}
     )
-    run = "[a-z]{%d,}" % min_length
-    if not reachable:
-        return "(?<![a-z])" + run
-    return "(?<![a-z])(?!(?:" + "|".join(reachable) + ")(?![a-z]))" + run
 
 
 def tokenize(
@@ -119,11 +105,20 @@ def tokenize(
 ) -> Column:
     """Tokens of a text column as ``array<string>``; null text gives null.
 
-    Lowercase, cut links, then extract every kept run of letters in one
-    regex pass. Equivalent to the staged form in :func:`tokenizer_stage_columns`.
+    Lowercase, cut links, extract every run of ``min_length`` or more
+    letters in one regex pass, then drop stop words. Greedy repetition makes
+    each match a maximal run of letters, so the extraction equals splitting
+    on everything else and keeping the long pieces; the staged form in
+    :func:`tokenizer_stage_columns` gives the same tokens.
     """
+    if min_length < 1:
+        raise ValueError("min_length must be at least 1")
     cleaned = strip_links(lowercase_text(col))
-    return F.regexp_extract_all(cleaned, F.lit(token_pattern(min_length, stop_words)), 0)
+    runs = F.regexp_extract_all(cleaned, F.lit("[a-z]{%d,}" % min_length), 0)
+    stop = reachable_stop_words(stop_words, min_length)
+    if not stop:
+        return runs
+    return F.filter(runs, lambda word: ~word.isin(stop))
 
 
 def tokenizer_stage_columns(

@@ -14,15 +14,15 @@ from pyspark.sql import functions as F
 
 from wordstats.operators import clean, compare, counts, ranking
 from wordstats.plans import batch, report
-from wordstats.sources.comments import select_raw_columns
+from wordstats.sources.comments import select_raw_columns, spread_input
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, table_path
-from wordstats.storage import run_folder
+from wordstats.storage import materialize, run_folder
 
 
 def raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The raw comment dump as text: comment_id, year, subreddit, score, body."""
-    return select_raw_columns(read_table(spark, tables_dir, "raw_comments"))
+    return spread_input(select_raw_columns(read_table(spark, tables_dir, "raw_comments")))
 
 
 def normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -127,7 +127,12 @@ def top_words_report(spark: SparkSession, tables_dir: str, top_n: int = report.D
 
 
 def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ranking.with_report_position(top_words_report(spark, tables_dir))
+    """The report with its 1-based position in published order.
+
+    The report (at most top_n rows per group) is checkpointed first, since
+    numbering reads it twice.
+    """
+    return ranking.with_report_position(materialize(top_words_report(spark, tables_dir)))
 
 
 def top_words_per_subreddit(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
