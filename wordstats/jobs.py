@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstats.operators import clean, compare, counts, ranking
-from wordstats.plans import batch, report
+from wordstats.operators import analytics, approx, clean, compare, counts, ranking, validate
+from wordstats.plans import batch, incremental, report
 from wordstats.sources.comments import select_raw_columns, spread_input
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, table_path
@@ -236,3 +236,96 @@ def compare_reports_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
     return compare.compare_reports_by_value(
         _stored(spark, tables_dir, "report_left"), _stored(spark, tables_dir, "report_right")
     )
+
+
+# Word analytics.
+
+def group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.group_summary(normalized(spark, tables_dir))
+
+
+def vocabulary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.vocabulary_by_year(normalized(spark, tables_dir))
+
+
+def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.word_document_frequency(normalized(spark, tables_dir))
+
+
+def distinctive_words_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.distinctive_words_tfidf(normalized(spark, tables_dir))
+
+
+def word_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.word_trend_by_year(normalized(spark, tables_dir)).drop("occurrences")
+
+
+def rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.rising_words(normalized(spark, tables_dir))
+
+
+def top_bigrams_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_bigrams_per_group(normalized(spark, tables_dir))
+
+
+def word_cooccurrence_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.word_cooccurrence_top(normalized(spark, tables_dir))
+
+
+def score_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.score_by_word(normalized(spark, tables_dir))
+
+
+def top_communities_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return analytics.top_communities_per_year(normalized(spark, tables_dir))
+
+
+def followed_words(spark: SparkSession, tables_dir: str, count: int = 5) -> list[str]:
+    """Words to follow when none are given: the corpus's most frequent words, plus
+    two that the tokenizer can never produce (a stop word and a short word)."""
+    top = top_words_overall(spark, tables_dir, count).select("word").collect()
+    return [r.word for r in top] + ["because", "tiny"]
+
+
+def word_frequency_series(spark: SparkSession, tables_dir: str, words: list[str] | None = None) -> DataFrame:
+    chosen = words if words is not None else followed_words(spark, tables_dir)
+    return analytics.word_frequency_series(normalized(spark, tables_dir), chosen)
+
+
+def top_words_report_dedup(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
+    """The report after dropping raw rows equal in every column."""
+    whole = read_table(spark, tables_dir, "raw_comments")
+    return report.top_words_report(select_raw_columns(spread_input(whole.dropDuplicates())), top_n)
+
+
+def incremental_word_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Merges each year's word counts into a stored table in year order; returns the final table."""
+    return incremental.merge_all(spark, normalized(spark, tables_dir), run_folder(spark, "word_counts_merge"))
+
+
+# Approximate statistics.
+
+def approx_top_words_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_top_words_per_group(normalized(spark, tables_dir))
+
+
+def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_vocabulary_size(normalized(spark, tables_dir))
+
+
+def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return approx.approx_score_quantiles(normalized(spark, tables_dir))
+
+
+def sampled_top_words_report(
+    spark: SparkSession, tables_dir: str, fraction: float = 0.1, seed: int = 42, top_n: int = report.DEFAULT_TOP_N
+) -> DataFrame:
+    """The top-words report over a Bernoulli sample of the raw comments."""
+    sampled = approx.sample_comments(raw_comments(spark, tables_dir), fraction, seed)
+    return report.top_words_report(sampled, top_n).withColumn("sample_fraction", F.lit(float(fraction)))
+
+
+# Checks of a stored report.
+
+def validate_stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate.validate_stored_report(_stored(spark, tables_dir, "report_left"))

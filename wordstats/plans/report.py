@@ -236,3 +236,8 @@ SORT_REPORT_SQL = (
     + TOP_WORDS_REPORT_SQL
     + ")"
 )
+
+# The report after dropping raw rows that are equal in every column.
+TOP_WORDS_REPORT_DEDUP_SQL = TOP_WORDS_REPORT_SQL.replace(
+    "FROM raw_comments", "FROM (SELECT DISTINCT * FROM raw_comments)"
+)
