@@ -18,6 +18,7 @@ from wordstats.sources.comments import select_raw_columns, spread_input
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, table_path
 from wordstats.storage import materialize, run_folder
+from wordstats.streaming import feed
 
 
 def raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -329,3 +330,59 @@ def sampled_top_words_report(
 
 def validate_stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate.validate_stored_report(_stored(spark, tables_dir, "report_left"))
+
+
+# Jobs over the live comment feed. Each replays the stored feed as a stream
+# into fresh sinks and returns the final state.
+
+def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return feed.read_feed_stream(spark, table_path(tables_dir, "comment_feed"))
+
+
+def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_ingest")
+    feed.ingest_feed(_feed(spark, tables_dir), f"{folder}/events", f"{folder}/quarantine", f"{folder}/checkpoint")
+    return feed.read_appended(spark, f"{folder}/events", feed.FEED_SCHEMA)
+
+
+def feed_latest_version_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_current")
+    feed.upsert_latest_versions(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
+    return feed.current_comments(spark, f"{folder}/state")
+
+
+def stream_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_word_counts")
+    feed.running_word_counts(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
+    return feed.read_changelog(spark, f"{folder}/state", ["subreddit", "word"], feed.WORD_COUNT_SCHEMA)
+
+
+def stream_top_words_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_report")
+    feed.live_report(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/reports", f"{folder}/checkpoint")
+    return feed.latest_report(spark, f"{folder}/reports")
+
+
+def stream_windowed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_window_counts")
+    feed.windowed_word_counts(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
+    keys = ["window_start", "subreddit", "word"]
+    return feed.read_changelog(spark, f"{folder}/state", keys, feed.WINDOW_WORD_SCHEMA)
+
+
+def stream_subreddit_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_activity")
+    feed.activity_windows(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
+    return feed.read_changelog(spark, f"{folder}/state", ["window_start", "subreddit"], feed.ACTIVITY_SCHEMA)
+
+
+def stream_late_events_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    folder = run_folder(spark, "feed_lateness")
+    feed.lateness_audit(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
+    return feed.read_changelog(spark, f"{folder}/state", ["day", "op"], feed.LATENESS_SCHEMA)
+
+
+def stream_trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly word counts from the feed, then words rising sharply in each community's latest hours."""
+    counts = stream_windowed_word_counts(spark, tables_dir)
+    return feed.trending_words(materialize(counts))

@@ -27,6 +27,7 @@ from collections.abc import Callable, Sequence
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from wordstats.functions.text import tokenize
 from wordstats.operators.clean import VALID_COMMENTS_SQL, normalize_comments, tokenized_comments, valid_typed_comments
@@ -43,6 +44,21 @@ from wordstats.operators.ranking import by_count_then_word, top_n_per_group
 DEFAULT_TOP_N = 10
 DEFAULT_PARTITIONS = 200
 
+# Columns and types of the report.
+REPORT_SCHEMA = StructType(
+    [
+        StructField("year", IntegerType()),
+        StructField("subreddit", StringType()),
+        StructField("comments", LongType()),
+        StructField("avg_score", DoubleType()),
+        StructField("word", StringType()),
+        StructField("occurrences", LongType()),
+        StructField("total_tokens", LongType()),
+        StructField("relative_frequency", DoubleType()),
+        StructField("rank", IntegerType()),
+    ]
+)
+
 # Stand-in key for reports over the whole corpus as one group.
 _ALL = "_all"
 
@@ -179,9 +195,9 @@ def _drop_stand_in(df: DataFrame) -> DataFrame:
 
 
 # DuckDB statement of the report over a ``raw_comments`` view, for tests.
-TOP_WORDS_REPORT_SQL = (
-    VALID_COMMENTS_SQL
-    + """, stats AS (
+# REPORT_OVER_VALID_SQL ranks the rows of any ``valid`` CTE (year,
+# subreddit, score, tokens).
+REPORT_OVER_VALID_SQL = """, stats AS (
   SELECT year, subreddit, count(*) AS comments, sum(score) / count(*) AS avg_score,
          CAST(sum(len(tokens)) AS BIGINT) AS total_tokens
   FROM valid GROUP BY year, subreddit
@@ -196,7 +212,8 @@ SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens,
 FROM counts JOIN stats USING (year, subreddit)
 QUALIFY rank <= 10
 """
-)
+
+TOP_WORDS_REPORT_SQL = VALID_COMMENTS_SQL + REPORT_OVER_VALID_SQL
 
 # The same report with other groupings, as DuckDB statements for tests.
 _GROUPED_REPORT_SQL = (
