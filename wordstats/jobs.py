@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordstats.models import learning
 from wordstats.operators import analytics, approx, clean, compare, counts, ranking, validate
 from wordstats.plans import batch, incremental, report
 from wordstats.sources.comments import select_raw_columns, spread_input
@@ -386,3 +387,28 @@ def stream_trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly word counts from the feed, then words rising sharply in each community's latest hours."""
     counts = stream_windowed_word_counts(spark, tables_dir)
     return feed.trending_words(materialize(counts))
+
+
+# Learned models.
+
+def subreddit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out predictions of each comment's community; the model and its accuracy are saved."""
+    predictions, _ = learning.classify_subreddits(normalized(spark, tables_dir), run_folder(spark, "classifier"))
+    return predictions
+
+
+def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.topic_model(normalized(spark, tables_dir), run_folder(spark, "topics"))
+
+
+def community_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.community_clusters(normalized(spark, tables_dir), run_folder(spark, "clusters"))
+
+
+def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return learning.word_embeddings(normalized(spark, tables_dir), run_folder(spark, "word_vectors"))
+
+
+def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    vectors = materialize(word_embeddings(spark, tables_dir))
+    return learning.similar_words(vectors)
