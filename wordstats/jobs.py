@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstats.models import learning
-from wordstats.operators import analytics, approx, clean, compare, counts, ranking, validate
+from wordstats.operators import analytics, approx, clean, compare, counts, ranking, similarity, validate
 from wordstats.plans import batch, incremental, report
 from wordstats.sources.comments import select_raw_columns, spread_input
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
@@ -412,3 +412,7 @@ def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     vectors = materialize(word_embeddings(spark, tables_dir))
     return learning.similar_words(vectors)
+
+
+def subreddit_similarity(spark: SparkSession, tables_dir: str, min_cosine: float = 0.5) -> DataFrame:
+    return similarity.subreddit_similarity(normalized(spark, tables_dir), min_cosine)

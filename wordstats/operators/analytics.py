@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from wordstats.operators.clean import VALID_COMMENTS_SQL
 from wordstats.operators.counts import GROUP_KEYS, word_counts
+from wordstats.operators.similarity import similarity_sql
 from wordstats.operators.ranking import by_count_then_word, top_n_per_group
 
 DEFAULT_TOP_N = 10
@@ -314,3 +315,5 @@ FROM grid LEFT JOIN wc USING (year, subreddit, word)"""
 INCREMENTAL_WORD_COUNTS_SQL = _WORDS_SQL + """SELECT subreddit, word, CAST(sum(occurrences) AS BIGINT) AS occurrences,
        min(year) AS first_year, max(year) AS last_year, CAST(count(*) AS INTEGER) AS years
 FROM wc GROUP BY subreddit, word"""
+
+SUBREDDIT_SIMILARITY_SQL = similarity_sql(VALID_COMMENTS_SQL, 0.5)
