@@ -416,3 +416,10 @@ def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subreddit_similarity(spark: SparkSession, tables_dir: str, min_cosine: float = 0.5) -> DataFrame:
     return similarity.subreddit_similarity(normalized(spark, tables_dir), min_cosine)
+
+
+def topic_words(spark: SparkSession, tables_dir: str, top_words: int = 10) -> DataFrame:
+    """Fits the topic model and lists each topic's most weighted words."""
+    folder = run_folder(spark, "topics")
+    learning.topic_model(normalized(spark, tables_dir), folder)
+    return learning.topic_words(spark, folder, top_words)
