@@ -87,7 +87,12 @@ def classify_subreddits(normalized: DataFrame, model_path: str) -> tuple[DataFra
 # Topics.
 
 def topic_model(normalized: DataFrame, model_path: str, k: int = 10, vocab_size: int = 4096, max_iter: int = 10) -> DataFrame:
-    """LDA topics over retained words; per comment its topic mixture and main topic."""
+    """LDA topics over retained words; per comment its topic mixture and main topic.
+
+    A comment none of whose words made the vocabulary (the ``vocab_size``
+    most frequent words used by at least three comments) has an all-zero
+    mixture and no main topic.
+    """
     pipeline = Pipeline(
         stages=[
             CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=3.0),
@@ -101,7 +106,8 @@ def topic_model(normalized: DataFrame, model_path: str, k: int = 10, vocab_size:
         "comment_id", "year", "subreddit", mixture.alias("topic_mixture")
     )
     main = F.array_position(F.col("topic_mixture"), F.array_max("topic_mixture")) - 1
-    return scored.withColumn("main_topic", main.cast("int"))
+    has_topic = F.array_max("topic_mixture") > 0
+    return scored.withColumn("main_topic", F.when(has_topic, main.cast("int")))
 
 
 def topic_words(spark: SparkSession, model_path: str, top_words: int = 10) -> DataFrame:
@@ -137,6 +143,9 @@ def community_vectors(normalized: DataFrame, vocab_size: int = 2048) -> DataFram
     entries = indexed.groupBy("subreddit").agg(
         F.collect_list("_index").alias("_i"), F.collect_list(F.col("n").cast("double")).alias("_v")
     )
+    # Communities using none of the vocabulary's words keep an all-zero vector.
+    communities = counts.select("subreddit").distinct()
+    entries = communities.join(entries, "subreddit", "left")
 
     def densify(batches):
         import numpy as np
@@ -146,7 +155,8 @@ def community_vectors(normalized: DataFrame, vocab_size: int = 2048) -> DataFram
             dense = []
             for idx, val in zip(batch["_i"], batch["_v"]):
                 row = np.zeros(vocab_size, dtype=np.float64)
-                row[np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
+                if idx is not None and len(idx):
+                    row[np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
                 dense.append(row)
             yield pd.DataFrame({"subreddit": batch["subreddit"], "counts": dense})
 
