@@ -67,10 +67,12 @@ def test_naive_job_golden(spark, scratch):
 def test_optimized_job_golden_and_rerun_replaces(spark, scratch):
     src = _write_input(scratch)
     out = os.path.join(scratch, "optimized")
+    persisted_before = spark.sparkContext._jsc.sc().getPersistentRDDs().size()
     run_optimized_report(spark, src, out, top_n=4, partitions=3)
     run_optimized_report(spark, src, out, top_n=4, partitions=7)
     assert _read_single(out) == GOLDEN_OUTPUT
-    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == 0
+    # The shared table is released after the write.
+    assert spark.sparkContext._jsc.sc().getPersistentRDDs().size() == persisted_before
 
 
 def test_one_pass_golden(spark, scratch):
