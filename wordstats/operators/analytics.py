@@ -138,22 +138,66 @@ def top_bigrams_per_group(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) ->
     return ranked.select(*GROUP_KEYS, "bigram", "occurrences", "rank")
 
 
+def _pairs(sets: DataFrame, keys: Sequence[str], set_col: str, limit: int | None = None) -> DataFrame:
+    """Unordered pairs (word_a < word_b) of each row's sorted word set.
+
+    With ``limit`` only pairs (i, j) with i < limit and j <= i + limit are
+    made, which include the ``limit`` alphabetically smallest pairs.
+    """
+    firsts = sets.select(*keys, set_col, F.posexplode(set_col).alias("_i", "word_a"))
+    if limit is not None:
+        firsts = firsts.where(F.col("_i") < limit)
+        seconds = F.slice(set_col, F.col("_i") + 2, F.lit(limit))
+    else:
+        seconds = F.slice(set_col, F.col("_i") + 2, F.size(set_col))
+    return firsts.select(*keys, "word_a", F.explode(seconds).alias("word_b"))
+
+
 def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per group, the word pairs found together in the most comments.
 
     Each comment contributes every unordered pair of its distinct tokens once
-    (word_a < word_b). Pairs are generated per comment from its sorted token
-    set and counted with partial aggregation, so a long comment adds its
-    pairs without any step holding more than that comment.
+    (word_a < word_b). Generating all pairs is quadratic in comment length,
+    so only the pairs that can reach the top are made, and the result is
+    still exact:
+
+    * A pair found in two or more comments has both words in two or more
+      comments of the group. Pairs among those frequent words are counted
+      exactly over every comment.
+    * A pair found in one comment (count 1) can only rank through the
+      alphabetical tie-break. If it ranks, it is among its own comment's
+      ``top_n`` alphabetically smallest pairs; otherwise those smaller pairs
+      would rank above it. Those pairs join the candidates with count 1.
+
+    The word sets are checkpointed with a row id, since three steps read them.
     """
-    distinct = normalized.select(*GROUP_KEYS, F.array_sort(F.array_distinct("tokens")).alias("_set"))
-    firsts = distinct.select(*GROUP_KEYS, "_set", F.posexplode("_set").alias("_i", "word_a"))
-    pairs = firsts.select(
-        *GROUP_KEYS, "word_a", F.explode(F.slice("_set", F.col("_i") + 2, F.size("_set"))).alias("word_b")
+    from wordstats.storage import materialize
+
+    sets = materialize(
+        normalized.select(*GROUP_KEYS, F.array_sort(F.array_distinct("tokens")).alias("_set")).withColumn(
+            "_cid", F.monotonically_increasing_id()
+        )
+    )
+    members = sets.select(*GROUP_KEYS, "_cid", F.explode("_set").alias("word"))
+    frequent = (
+        members.groupBy(*GROUP_KEYS, "word").agg(F.count("*").alias("_df")).where(F.col("_df") >= 2).drop("_df")
+    )
+    frequent_sets = (
+        members.join(frequent, [*GROUP_KEYS, "word"])
+        .groupBy(*GROUP_KEYS, "_cid")
+        .agg(F.array_sort(F.collect_list("word")).alias("_set"))
+    )
+    repeated = _pairs(frequent_sets, GROUP_KEYS, "_set").groupBy(*GROUP_KEYS, "word_a", "word_b").agg(
+        F.count("*").alias("comments")
+    )
+    smallest = _pairs(sets, GROUP_KEYS, "_set", limit=max(int(top_n), 0)).select(
+        *GROUP_KEYS, "word_a", "word_b", F.lit(1).cast("bigint").alias("comments")
+    )
+    candidates = repeated.unionByName(smallest).groupBy(*GROUP_KEYS, "word_a", "word_b").agg(
+        F.max("comments").alias("comments")
     )
-    counted = pairs.groupBy(*GROUP_KEYS, "word_a", "word_b").agg(F.count("*").alias("comments"))
     order = [F.col("comments").desc(), F.col("word_a").asc(), F.col("word_b").asc()]
-    ranked = top_n_per_group(counted, GROUP_KEYS, order, top_n)
+    ranked = top_n_per_group(candidates, GROUP_KEYS, order, top_n)
     return ranked.select(*GROUP_KEYS, "word_a", "word_b", "comments", "rank")
 
 
