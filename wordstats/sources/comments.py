@@ -53,8 +53,12 @@ def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     and then nothing changes; a small or unsplittable input (one Parquet row
     group, one gzip file) is round-robin repartitioned so every core works.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
+    try:
+        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access (Spark Connect) keep the input's splits
+        return df
+    if splits < target:
         return df.repartition(target)
     return df
 
