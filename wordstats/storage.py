@@ -43,5 +43,12 @@ def materialize(df: DataFrame) -> DataFrame:
     computed once, and a lost executor does not force recomputing them
     from the raw input.
     """
-    checkpoint_root(df.sparkSession)
+    spark = df.sparkSession
+    root = checkpoint_root(spark)
+    try:
+        context = spark.sparkContext
+    except Exception:  # Spark Connect checkpoints through the server's own setting
+        context = None
+    if context is not None and not context.getCheckpointDir():
+        context.setCheckpointDir(root)
     return df.checkpoint(eager=True)
