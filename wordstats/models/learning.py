@@ -40,8 +40,29 @@ def is_held_out() -> Column:
 
 # Predicting a comment's community.
 
-def train_subreddit_classifier(train: DataFrame, num_features: int = 1 << 12, smoothing: float = 0.1) -> PipelineModel:
-    """Multinomial naive Bayes over hashed token counts, labels = subreddit."""
+# Most memory the naive Bayes parameter matrix (labels x features doubles) may
+# take; it is broadcast to every task that scores comments.
+MAX_MODEL_BYTES = 256 << 20
+MAX_FEATURES = 1 << 12
+MIN_FEATURES = 1 << 8
+
+
+def feature_count(labels: int, max_model_bytes: int = MAX_MODEL_BYTES) -> int:
+    """The largest power-of-two feature count (within bounds) whose model fits the budget."""
+    features = MAX_FEATURES
+    while features > MIN_FEATURES and labels * features * 8 > max_model_bytes:
+        features //= 2
+    return features
+
+
+def train_subreddit_classifier(train: DataFrame, num_features: int | None = None, smoothing: float = 0.1) -> PipelineModel:
+    """Multinomial naive Bayes over hashed token counts, labels = subreddit.
+
+    Without ``num_features`` the hashed feature count is chosen from the
+    number of labels so the model stays within ``MAX_MODEL_BYTES``.
+    """
+    if num_features is None:
+        num_features = feature_count(train.select("subreddit").distinct().count())
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
