@@ -16,24 +16,44 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordstats.operators.clean import VALID_COMMENTS_SQL
-from wordstats.operators.counts import GROUP_KEYS, word_counts
+from wordstats.operators.counts import GROUP_KEYS, split_word_and_group_counts, word_and_group_counts
 from wordstats.operators.similarity import similarity_sql
-from wordstats.operators.ranking import by_count_then_word, top_n_per_group
+from wordstats.operators.ranking import by_count_then_word, rank_with_group_row, top_n_per_group
 
 DEFAULT_TOP_N = 10
 
 
 def group_summary(normalized: DataFrame) -> DataFrame:
-    """Per group: comments, avg_score, total_tokens, distinct_words, max_tokens, mean_tokens."""
-    stats = normalized.groupBy(*GROUP_KEYS).agg(
-        F.count("*").alias("comments"),
-        (F.sum("score") / F.count("*")).alias("avg_score"),
-        F.sum(F.size("tokens")).cast("bigint").alias("total_tokens"),
-        F.max(F.size("tokens")).cast("int").alias("max_tokens"),
+    """Per group: comments, avg_score, total_tokens, distinct_words, max_tokens, mean_tokens.
+
+    One grouping-sets aggregate over the tokens gives a row per (group, word)
+    and one per group; a second, partial aggregate per group counts the word
+    rows. The input is read once.
+    """
+    exploded = normalized.select(
+        *GROUP_KEYS, "score", F.size("tokens").alias("_n"), F.posexplode("tokens").alias("_pos", "word")
     )
-    vocabulary = word_counts(normalized).groupBy(*GROUP_KEYS).agg(F.count("*").alias("distinct_words"))
-    joined = stats.join(vocabulary, list(GROUP_KEYS))
-    return joined.select(
+    first = F.col("_pos") == 0
+    sets = exploded.groupingSets([[*GROUP_KEYS, "word"], list(GROUP_KEYS)], *GROUP_KEYS, "word").agg(
+        F.count("*").alias("_tokens"),
+        F.count(F.when(first, 1)).alias("_comments"),
+        F.sum(F.when(first, F.col("score"))).alias("_score_sum"),
+        F.max(F.when(first, F.col("_n"))).alias("_max_tokens"),
+        F.grouping_id().alias("_set"),
+    )
+    group_row = F.col("_set") > 0
+
+    def of_group(col: str) -> Column:
+        return F.max(F.when(group_row, F.col(col)))
+
+    summary = sets.groupBy(*GROUP_KEYS).agg(
+        of_group("_comments").alias("comments"),
+        (of_group("_score_sum") / of_group("_comments")).alias("avg_score"),
+        of_group("_tokens").cast("bigint").alias("total_tokens"),
+        F.count(F.when(~group_row, 1)).alias("distinct_words"),
+        of_group("_max_tokens").cast("int").alias("max_tokens"),
+    )
+    return summary.select(
         *GROUP_KEYS, "comments", "avg_score", "total_tokens", "distinct_words", "max_tokens",
         (F.col("total_tokens") / F.col("comments")).alias("mean_tokens"),
     )
@@ -52,20 +72,20 @@ def vocabulary_by_year(normalized: DataFrame) -> DataFrame:
 
 def word_document_frequency(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per group, the words used by the most comments (once per comment), with their share."""
-    per_comment = normalized.select(*GROUP_KEYS, F.explode(F.array_distinct("tokens")).alias("word"))
-    counted = per_comment.groupBy(*GROUP_KEYS, "word").agg(F.count("*").alias("comment_count"))
-    ranked = top_n_per_group(counted, GROUP_KEYS, by_count_then_word("comment_count"), top_n)
-    comments = normalized.groupBy(*GROUP_KEYS).agg(F.count("*").alias("_comments"))
-    joined = ranked.join(comments, list(GROUP_KEYS))
-    return joined.select(
-        *GROUP_KEYS, "word", "comment_count", (F.col("comment_count") / F.col("_comments")).alias("share"), "rank"
+    per_comment = normalized.select(*GROUP_KEYS, F.posexplode(F.array_distinct("tokens")).alias("_pos", "word"))
+    measures = {"comment_count": F.count("*"), "_comments": F.count(F.when(F.col("_pos") == 0, 1))}
+    ranked = rank_with_group_row(
+        per_comment, GROUP_KEYS, "word", measures, by_count_then_word("comment_count"), top_n
+    )
+    return ranked.select(
+        *GROUP_KEYS, "word", "comment_count", (F.col("comment_count") / F.col("group__comments")).alias("share"), "rank"
     )
 
 
 def distinctive_words_tfidf(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per group, words ranked by term frequency times ln(groups in year / groups using the word)."""
-    counts = word_counts(normalized)
-    totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("occurrences").alias("_total"))
+    counts, groups = split_word_and_group_counts(word_and_group_counts(normalized))
+    totals = groups.select(*GROUP_KEYS, F.col("total_tokens").alias("_total"))
     groups_in_year = totals.groupBy("year").agg(F.count("*").alias("_groups"))
     groups_with_word = counts.groupBy("year", "word").agg(F.count("*").alias("_with_word"))
     weighted = (
@@ -92,8 +112,8 @@ def word_trend_by_year(normalized: DataFrame) -> DataFrame:
     The earlier value is 0.0 when the earlier group exists without the word,
     and null when the community had no valid comment that year.
     """
-    counts = word_counts(normalized)
-    totals = counts.groupBy(*GROUP_KEYS).agg(F.sum("occurrences").alias("_total"))
+    counts, groups = split_word_and_group_counts(word_and_group_counts(normalized))
+    totals = groups.select(*GROUP_KEYS, F.col("total_tokens").alias("_total"))
     freq = counts.join(totals, list(GROUP_KEYS)).select(
         *GROUP_KEYS, "word", "occurrences", (F.col("occurrences") / F.col("_total")).alias("relative_frequency")
     )
@@ -204,28 +224,32 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) ->
 def word_frequency_series(normalized: DataFrame, words: Iterable[str]) -> DataFrame:
     """Count and relative frequency of each listed word in every group, 0 when absent.
 
-    The word list is a small parameter: it is attached to each group row as
-    a literal array and exploded, and counts are looked up only for listed
-    words, so no join ever pairs whole tables.
+    The word list is a small parameter: one aggregate per group sums, for
+    every listed word, how often it occurs in each comment's tokens, next to
+    the group's token total, and the per-word sums are then unpivoted into
+    rows. The input is read once and nothing is joined.
     """
     listed = sorted(set(words))
-    totals = normalized.groupBy(*GROUP_KEYS).agg(F.sum(F.size("tokens")).cast("bigint").alias("total_tokens"))
+
+    def equal_to(word: str):
+        return lambda token: token == F.lit(word)
+
+    sums = [
+        F.sum(F.size(F.filter("tokens", equal_to(w)))).cast("bigint").alias(f"_w{i}") for i, w in enumerate(listed)
+    ]
+    per_group = normalized.groupBy(*GROUP_KEYS).agg(
+        F.sum(F.size("tokens")).cast("bigint").alias("total_tokens"), *sums
+    )
     if not listed:
-        return totals.select(
+        return per_group.select(
             *GROUP_KEYS, F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("occurrences"),
             "total_tokens", F.lit(0.0).alias("relative_frequency"),
         ).where(F.lit(False))
-    grid = totals.select(*GROUP_KEYS, "total_tokens", F.explode(F.array(*[F.lit(w) for w in listed])).alias("word"))
-    found = (
-        normalized.select(*GROUP_KEYS, F.explode("tokens").alias("word"))
-        .where(F.col("word").isin(listed))
-        .groupBy(*GROUP_KEYS, "word")
-        .agg(F.count("*").alias("_found"))
-    )
-    joined = grid.join(found, [*GROUP_KEYS, "word"], "left")
-    occurrences = F.coalesce(F.col("_found"), F.lit(0)).cast("bigint")
-    return joined.select(
-        *GROUP_KEYS, "word", occurrences.alias("occurrences"), "total_tokens",
+    pairs = F.array(*[F.struct(F.lit(w).alias("word"), F.col(f"_w{i}").alias("n")) for i, w in enumerate(listed)])
+    rows = per_group.select(*GROUP_KEYS, "total_tokens", F.explode(pairs).alias("_p"))
+    occurrences = F.coalesce(F.col("_p.n"), F.lit(0)).cast("bigint")
+    return rows.select(
+        *GROUP_KEYS, F.col("_p.word").alias("word"), occurrences.alias("occurrences"), "total_tokens",
         (occurrences / F.col("total_tokens")).alias("relative_frequency"),
     )
 
@@ -243,14 +267,16 @@ def score_by_word(normalized: DataFrame, min_comments: int = 20, top_n: int = DE
 
 def top_communities_per_year(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Per year, the communities with the most valid comments and their share of the year."""
-    stats = normalized.groupBy(*GROUP_KEYS).agg(
-        F.count("*").alias("comments"), (F.sum("score") / F.count("*")).alias("avg_score")
+    measures = {"comments": F.count("*"), "_score_sum": F.sum("score")}
+    ranked = rank_with_group_row(
+        normalized, ["year"], "subreddit", measures, by_count_then_word("comments", "subreddit"), top_n
     )
-    ranked = top_n_per_group(stats, ["year"], by_count_then_word("comments", "subreddit"), top_n)
-    per_year = normalized.groupBy("year").agg(F.count("*").alias("_year_comments"))
-    joined = ranked.join(per_year, "year")
-    return joined.select(
-        *GROUP_KEYS, "comments", (F.col("comments") / F.col("_year_comments")).alias("share"), "avg_score", "rank"
+    return ranked.select(
+        *GROUP_KEYS,
+        "comments",
+        (F.col("comments") / F.col("group_comments")).alias("share"),
+        (F.col("_score_sum") / F.col("comments")).alias("avg_score"),
+        "rank",
     )
 
 

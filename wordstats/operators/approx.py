@@ -40,10 +40,10 @@ def approx_top_words_per_group(normalized: DataFrame, top_n: int = 10, items_tra
 
 def vocabulary_sketches(normalized: DataFrame, lg_k: int = HLL_LG_K) -> DataFrame:
     """Per group: exact comment count and an HLL sketch of its words, mergeable across batches."""
-    words = normalized.select(*GROUP_KEYS, F.explode("tokens").alias("word"))
-    sketches = words.groupBy(*GROUP_KEYS).agg(F.hll_sketch_agg("word", lg_k).alias("word_sketch"))
-    comments = normalized.groupBy(*GROUP_KEYS).agg(F.count("*").alias("comments"))
-    return comments.join(sketches, list(GROUP_KEYS))
+    words = normalized.select(*GROUP_KEYS, F.posexplode("tokens").alias("_pos", "word"))
+    return words.groupBy(*GROUP_KEYS).agg(
+        F.count(F.when(F.col("_pos") == 0, 1)).alias("comments"), F.hll_sketch_agg("word", lg_k).alias("word_sketch")
+    )
 
 
 def merge_vocabulary_sketches(sketches: DataFrame) -> DataFrame:

@@ -61,17 +61,52 @@ def relative_frequency() -> F.Column:
     return (F.col("occurrences") / F.col("total_tokens")).alias("relative_frequency")
 
 
+def word_and_group_counts(normalized: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
+    """Per (group, word) and per group counts from one pass, checkpointed.
+
+    Rows with ``_set = 0`` are words (occurrences); rows with ``_set = 1``
+    are groups (occurrences = total_tokens, ``_comments``, ``_score_sum``).
+    Each comment counts and sums its score on its first token. Several
+    branches read the result, so it is written once to the checkpoint
+    folder instead of re-reading and re-tokenizing the input per branch;
+    it is far smaller than the input text.
+    """
+    from wordstats.storage import materialize
+
+    exploded = normalized.select(*keys, "score", F.posexplode("tokens").alias("_pos", "word"))
+    first = F.col("_pos") == 0
+    sets = exploded.groupingSets([[*keys, "word"], list(keys)], *keys, "word").agg(
+        F.count("*").alias("occurrences"),
+        F.count(F.when(first, 1)).alias("_comments"),
+        F.sum(F.when(first, F.col("score"))).alias("_score_sum"),
+        F.grouping_id().alias("_set"),
+    )
+    return materialize(sets)
+
+
+def split_word_and_group_counts(sets: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> tuple[DataFrame, DataFrame]:
+    """(word counts, group measures) from :func:`word_and_group_counts`."""
+    words = sets.where(F.col("_set") == 0).select(*keys, "word", "occurrences")
+    groups = sets.where(F.col("_set") > 0).select(
+        *keys,
+        F.col("_comments").alias("comments"),
+        (F.col("_score_sum") / F.col("_comments")).alias("avg_score"),
+        F.col("occurrences").cast("bigint").alias("total_tokens"),
+    )
+    return words, groups
+
+
 def group_measures(normalized: DataFrame, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
     """Every word of every group with its group's measures and relative frequency.
 
     An inner equi-join on the group keys; no row is lost because both sides
-    come from the same comments. The statistics side has one row per group,
-    so Spark broadcasts it when its measured size is under the broadcast
-    threshold and shuffles otherwise.
+    come from the same comments. The group side has one row per group, so
+    Spark broadcasts it when its measured size is under the broadcast
+    threshold, and otherwise sort-merge joins with adaptive splitting of a
+    skewed group. Both sides come from one checkpointed pass over the input.
     """
-    counts = word_counts(normalized, keys)
-    stats = group_stats(normalized, keys)
-    joined = counts.join(stats, list(keys), "inner")
+    words, groups = split_word_and_group_counts(word_and_group_counts(normalized, keys), keys)
+    joined = words.join(groups, list(keys), "inner")
     return joined.select(
         *keys, "comments", "avg_score", "word", "occurrences", "total_tokens", relative_frequency()
     )

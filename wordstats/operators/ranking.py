@@ -52,3 +52,31 @@ def with_report_position(report: DataFrame) -> DataFrame:
     )
     positioned = report.join(offsets, ["year", "subreddit"])
     return positioned.withColumn("position", (F.col("_offset") + F.col("rank")).cast("bigint")).drop("_offset")
+
+
+def rank_with_group_row(
+    rows: DataFrame,
+    keys: Sequence[str],
+    item: str,
+    measures: dict[str, Column],
+    order: Sequence[Column],
+    top_n: int,
+) -> DataFrame:
+    """Rank items within groups and attach group-level measures, in one aggregate and one window.
+
+    ``measures`` are aggregate expressions evaluated both per (group, item)
+    and per group, through grouping sets. The group's row sorts before its
+    items, the window keeps it plus ``top_n`` items (a partial
+    ``WindowGroupLimit`` bounds each task's rows per group), and every kept
+    item row gets the group row's values as ``group_<name>``. No join, so the
+    input is read once; no window ever holds a group's full item list.
+    """
+    sets = rows.groupingSets([[*keys, item], list(keys)], *keys, item).agg(
+        *[expr.alias(name) for name, expr in measures.items()], F.grouping_id().alias("_set")
+    )
+    kept = top_n_per_group(sets, keys, [F.col("_set").desc(), *order], int(top_n) + 1, rank_col="_place")
+    group_row = F.col("_set") > 0
+    whole_group = Window.partitionBy(*keys)
+    spread = [F.max(F.when(group_row, F.col(name))).over(whole_group).alias(f"group_{name}") for name in measures]
+    with_group = kept.select(*keys, item, *measures, "_set", (F.col("_place") - 1).alias("rank"), *spread)
+    return with_group.where(~group_row).drop("_set")
