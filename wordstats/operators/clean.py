@@ -293,3 +293,19 @@ DROPPED_ROWS_BY_REASON_SQL = (
     _REASONS_SQL
     + "SELECT reason, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM reasons GROUP BY reason"
 )
+
+TOKENIZER_STAGES_SQL = r"""WITH s1 AS (
+  SELECT comment_id, lower(replace(body, chr(304), 'i' || chr(775))) AS lowered FROM raw_comments WHERE body IS NOT NULL
+), s2 AS (
+  SELECT *, regexp_replace(lowered, 'http[^ \t\n\x0B\f\r]+', ' ', 'g') AS no_links FROM s1
+), s3 AS (
+  SELECT *, regexp_replace(no_links, '[^a-z \t\n\x0B\f\r]', ' ', 'g') AS letters_only FROM s2
+), s4 AS (
+  SELECT *, list_filter(regexp_split_to_array(letters_only, '[ \t\n\x0B\f\r]+'), lambda w: w <> '') AS words FROM s3
+), s5 AS (
+  SELECT *, list_filter(words, lambda w: length(w) >= 5) AS long_words FROM s4
+)
+SELECT comment_id, lowered, no_links, letters_only, words, long_words,
+       list_filter(long_words, lambda t: t NOT IN ('these', 'those', 'where', 'about', 'their', 'because',
+                                                   'other', 'really', 'still', 'deleted', 'removed', 'https')) AS tokens
+FROM s5"""

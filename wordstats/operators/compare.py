@@ -154,3 +154,34 @@ READ_STORED_REPORT_SQL = (
     "SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank"
     " FROM report_right"
 )
+
+# Values compared by compare_reports_by_value: integers after trimming spaces,
+# doubles (Java number grammar) rounded to 12 significant digits, other text as is.
+_INT_SQL = "CASE WHEN TRY_CAST(trim({c}) AS BIGINT) IS NOT NULL THEN 'i:' || CAST(TRY_CAST(trim({c}) AS BIGINT) AS VARCHAR) ELSE 's:' || {c} END"
+_DOUBLE_SQL = (
+    r"CASE WHEN regexp_full_match(regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), "
+    r"'[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)') "
+    r"THEN 'd:' || printf('%.11e', TRY_CAST(regexp_replace(regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[fFdD]$', '') AS DOUBLE)) "
+    r"ELSE 's:' || {c} END"
+)
+
+
+def _value_columns_sql(table: str) -> str:
+    cols = []
+    for c in REPORT_COLUMNS:
+        if c in INTEGER_COLUMNS:
+            cols.append(_INT_SQL.format(c=c) + f" AS {c}")
+        elif c in DOUBLE_COLUMNS:
+            cols.append(_DOUBLE_SQL.format(c=c) + f" AS {c}")
+        else:
+            cols.append(c)
+    return f"SELECT {', '.join(cols)} FROM {table}"
+
+
+COMPARE_REPORTS_BY_VALUE_SQL = COMPARE_REPORTS_SQL.replace(
+    "SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank FROM report_left",
+    _value_columns_sql("report_left"),
+).replace(
+    "SELECT year, subreddit, comments, avg_score, word, occurrences, total_tokens, relative_frequency, rank FROM report_right",
+    _value_columns_sql("report_right"),
+)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from wordstats.functions.numbers import parse_score
 from wordstats.sources.reports import REPORT_COLUMNS
+from wordstats.storage import materialize
 
 INTEGER_FIELDS = ("year", "comments", "occurrences", "total_tokens", "rank")
 DOUBLE_FIELDS = ("avg_score", "relative_frequency")
@@ -42,7 +43,8 @@ def validate_stored_report(report: DataFrame, tolerance: float = 1e-12) -> DataF
         parsable = parsable & F.col(f"_{c}").isNotNull()
 
     copies = parsed.groupBy(*parsed.columns).agg(F.count("*").alias("_copies"))
-    copies = copies.withColumn("_parsable", parsable)
+    # Six rule branches read the distinct rows; they are computed once.
+    copies = materialize(copies.withColumn("_parsable", parsable))
 
     unparsable = copies.where(~F.col("_parsable")).groupBy(*GROUP).agg(F.sum("_copies").alias("rows"))
     duplicate = copies.groupBy(*GROUP).agg(F.sum(F.col("_copies") - 1).alias("rows"))
@@ -99,3 +101,53 @@ def validate_stored_report(report: DataFrame, tolerance: float = 1e-12) -> DataF
         rows = part.select(*GROUP, F.lit(rule).alias("rule"), F.col("rows").cast("bigint").alias("rows"))
         tagged = rows if tagged is None else tagged.unionByName(rows)
     return tagged.where(F.col("rows") > 0)
+
+
+# DuckDB statement of the same checks over a ``report_left`` view, for tests.
+_INT = "CASE WHEN regexp_full_match({c}, '[+-]?[0-9]+') THEN TRY_CAST({c} AS BIGINT) END AS _{c}"
+_DBL = (
+    r"CASE WHEN regexp_full_match(regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), "
+    r"'[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?)') "
+    r"THEN TRY_CAST(regexp_replace(regexp_replace({c}, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '[fFdD]$', '') AS DOUBLE) END AS _{c}"
+)
+_COLS = ", ".join(REPORT_COLUMNS)
+_PARSABLE = " AND ".join([f"{c} IS NOT NULL" for c in REPORT_COLUMNS] + [f"_{c} IS NOT NULL" for c in (*INTEGER_FIELDS, *DOUBLE_FIELDS)])
+
+VALIDATE_STORED_REPORT_SQL = (
+    "WITH parsed AS (SELECT "
+    + _COLS
+    + ", "
+    + ", ".join([_INT.format(c=c) for c in INTEGER_FIELDS] + [_DBL.format(c=c) for c in DOUBLE_FIELDS])
+    + " FROM report_left), copies AS (SELECT *, count(*) AS _copies FROM parsed GROUP BY ALL), flagged AS (SELECT *, "
+    + _PARSABLE
+    + """ AS _parsable FROM copies),
+good AS (SELECT * FROM flagged WHERE _parsable),
+triples AS (
+  SELECT year, subreddit, comments, avg_score, total_tokens, count(*) AS n,
+         row_number() OVER (PARTITION BY year, subreddit ORDER BY count(*) DESC, comments, avg_score, total_tokens) AS pos
+  FROM good GROUP BY year, subreddit, comments, avg_score, total_tokens
+),
+ranks AS (
+  SELECT year, subreddit, count(*) AS k, min(_rank) AS lo, max(_rank) AS hi, count(DISTINCT _rank) AS d
+  FROM good GROUP BY year, subreddit
+),
+ordered AS (
+  SELECT year, subreddit, _occurrences AS occ, word,
+         lag(_occurrences) OVER (PARTITION BY year, subreddit ORDER BY _rank, word) AS prev_occ,
+         lag(word) OVER (PARTITION BY year, subreddit ORDER BY _rank, word) AS prev_word
+  FROM good
+),
+rules AS (
+  SELECT year, subreddit, 'unparsable' AS rule, sum(_copies) AS rows FROM flagged WHERE NOT _parsable GROUP BY year, subreddit
+  UNION ALL SELECT year, subreddit, 'duplicate', sum(_copies - 1) FROM flagged GROUP BY year, subreddit
+  UNION ALL SELECT year, subreddit, 'bad_frequency',
+    count(*) FILTER (WHERE abs(_relative_frequency - _occurrences / _total_tokens) > 1e-12 * abs(_occurrences / _total_tokens))
+    FROM good GROUP BY year, subreddit
+  UNION ALL SELECT year, subreddit, 'mixed_group', sum(CASE WHEN pos > 1 THEN n ELSE 0 END) FROM triples GROUP BY year, subreddit
+  UNION ALL SELECT year, subreddit, 'bad_ranks', CASE WHEN lo = 1 AND hi = k AND d = k THEN 0 ELSE k END FROM ranks
+  UNION ALL SELECT year, subreddit, 'bad_order',
+    count(*) FILTER (WHERE occ > prev_occ OR (occ = prev_occ AND word <= prev_word))
+    FROM ordered WHERE prev_occ IS NOT NULL GROUP BY year, subreddit
+)
+SELECT year, subreddit, rule, CAST(rows AS BIGINT) AS rows FROM rules WHERE rows > 0"""
+)
