@@ -186,8 +186,16 @@ def community_vectors(normalized: DataFrame, vocab_size: int = 2048) -> DataFram
 
 
 def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, vocab_size: int = 2048) -> DataFrame:
-    """k-means clusters of communities by their unit-length word-frequency vectors."""
-    vectors = Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(community_vectors(normalized, vocab_size))
+    """k-means clusters of communities by their unit-length word-frequency vectors.
+
+    The vectors are checkpointed once: fitting iterates over them and the
+    assignment reads them again.
+    """
+    from wordstats.storage import materialize
+
+    vectors = materialize(
+        Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(community_vectors(normalized, vocab_size))
+    )
     model = KMeans(k=k, seed=SEED, maxIter=30).fit(vectors)
     model.write().overwrite().save(f"{model_path}/model")
     clustered = model.transform(vectors)
