@@ -173,7 +173,11 @@ def _pairs(sets: DataFrame, keys: Sequence[str], set_col: str, limit: int | None
     return firsts.select(*keys, "word_a", F.explode(seconds).alias("word_b"))
 
 
-def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
+# How many of a group's most widespread words seed its lower bound on the top-N pair count.
+SEED_WORDS = 50
+
+
+def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N, seed_words: int = SEED_WORDS) -> DataFrame:
     """Per group, the word pairs found together in the most comments.
 
     Each comment contributes every unordered pair of its distinct tokens once
@@ -181,15 +185,18 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) ->
     so only the pairs that can reach the top are made, and the result is
     still exact:
 
-    * A pair found in two or more comments has both words in two or more
-      comments of the group. Pairs among those frequent words are counted
-      exactly over every comment.
+    * A pair's count is at most the number of comments using its rarer word.
+      Pairs among each group's ``seed_words`` most widespread words are
+      counted exactly; their ``top_n``-th largest count ``floor`` is a lower
+      bound on the group's true ``top_n``-th count. Only words used by at
+      least ``max(2, floor)`` comments can then be in a top pair, and pairs
+      among those words are counted exactly over every comment.
     * A pair found in one comment (count 1) can only rank through the
       alphabetical tie-break. If it ranks, it is among its own comment's
       ``top_n`` alphabetically smallest pairs; otherwise those smaller pairs
       would rank above it. Those pairs join the candidates with count 1.
 
-    The word sets are checkpointed with a row id, since three steps read them.
+    The word sets are checkpointed with a row id, since several steps read them.
     """
     from wordstats.storage import materialize
 
@@ -199,17 +206,30 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) ->
         )
     )
     members = sets.select(*GROUP_KEYS, "_cid", F.explode("_set").alias("word"))
-    frequent = (
-        members.groupBy(*GROUP_KEYS, "word").agg(F.count("*").alias("_df")).where(F.col("_df") >= 2).drop("_df")
-    )
-    frequent_sets = (
-        members.join(frequent, [*GROUP_KEYS, "word"])
-        .groupBy(*GROUP_KEYS, "_cid")
-        .agg(F.array_sort(F.collect_list("word")).alias("_set"))
+    spread = members.groupBy(*GROUP_KEYS, "word").agg(F.count("*").alias("_df"))
+
+    def restricted_sets(words: DataFrame) -> DataFrame:
+        return (
+            members.join(words, [*GROUP_KEYS, "word"], "left_semi")
+            .groupBy(*GROUP_KEYS, "_cid")
+            .agg(F.array_sort(F.collect_list("word")).alias("_set"))
+        )
+
+    def pair_counts(restricted: DataFrame) -> DataFrame:
+        return _pairs(restricted, GROUP_KEYS, "_set").groupBy(*GROUP_KEYS, "word_a", "word_b").agg(
+            F.count("*").alias("comments")
+        )
+
+    seeds = top_n_per_group(spread, GROUP_KEYS, by_count_then_word("_df"), seed_words).select(*GROUP_KEYS, "word")
+    seeded = top_n_per_group(
+        pair_counts(restricted_sets(seeds)), GROUP_KEYS, [F.col("comments").desc()], top_n, rank_col="_r"
     )
-    repeated = _pairs(frequent_sets, GROUP_KEYS, "_set").groupBy(*GROUP_KEYS, "word_a", "word_b").agg(
-        F.count("*").alias("comments")
+    floors = seeded.where(F.col("_r") == top_n).select(*GROUP_KEYS, F.col("comments").alias("_floor"))
+    threshold = F.greatest(F.lit(2), F.coalesce(F.col("_floor"), F.lit(0)))
+    frequent = spread.join(floors, list(GROUP_KEYS), "left").where(F.col("_df") >= threshold).select(
+        *GROUP_KEYS, "word"
     )
+    repeated = pair_counts(restricted_sets(frequent))
     smallest = _pairs(sets, GROUP_KEYS, "_set", limit=max(int(top_n), 0)).select(
         *GROUP_KEYS, "word_a", "word_b", F.lit(1).cast("bigint").alias("comments")
     )
