@@ -54,3 +54,22 @@ def test_word_vectors_cover_exactly_the_frequent_words(spark, data_dir, scratch)
     rows = vectors.collect()
     assert {r.word for r in rows} == frequent
     assert all(len(r.vector) == 50 for r in rows)
+
+
+def test_both_report_jobs_agree_on_their_written_files(spark, data_dir):
+    tables = os.path.join(data_dir, "sf0.001")
+    verdict = jobs.plans_agree_check(spark, tables).first()
+    assert verdict.report_rows == jobs.top_words_report(spark, tables).count() > 0
+    assert (verdict.only_left, verdict.only_right, verdict.identical) == (0, 0, True)
+
+
+def test_topic_words_list_each_topic_by_weight(spark, data_dir):
+    rows = jobs.topic_words(spark, os.path.join(data_dir, "sf0.001"), top_words=5).collect()
+    by_topic = {}
+    for r in rows:
+        by_topic.setdefault(r.topic, []).append(r)
+    assert len(by_topic) == 10
+    for words in by_topic.values():
+        words.sort(key=lambda r: r.rank)
+        assert [r.rank for r in words] == [1, 2, 3, 4, 5]
+        assert all(a.weight >= b.weight for a, b in zip(words, words[1:]))
