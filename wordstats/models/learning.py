@@ -206,9 +206,13 @@ def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, vocab
 
 def word_embeddings(normalized: DataFrame, model_path: str, vector_size: int = 50, min_count: int = 5) -> DataFrame:
     """Word2Vec vectors of words seen at least ``min_count`` times."""
+    try:
+        partitions = max(1, normalized.sparkSession.sparkContext.defaultParallelism)
+    except Exception:  # sessions without a local context train on one partition
+        partitions = 1
     model = Word2Vec(
         inputCol="tokens", vectorSize=vector_size, minCount=min_count, windowSize=5, maxIter=3, seed=SEED,
-        numPartitions=max(1, normalized.sparkSession.sparkContext.defaultParallelism),
+        numPartitions=partitions,
     ).fit(normalized)
     model.write().overwrite().save(f"{model_path}/model")
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
