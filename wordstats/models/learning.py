@@ -206,8 +206,10 @@ def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, vocab
 
 def word_embeddings(normalized: DataFrame, model_path: str, vector_size: int = 50, min_count: int = 5) -> DataFrame:
     """Word2Vec vectors of words seen at least ``min_count`` times."""
+    # Spark averages the vectors trained on each partition; a few dozen
+    # partitions keep training parallel without diluting the model.
     try:
-        partitions = max(1, normalized.sparkSession.sparkContext.defaultParallelism)
+        partitions = max(1, min(32, normalized.sparkSession.sparkContext.defaultParallelism))
     except Exception:  # sessions without a local context train on one partition
         partitions = 1
     model = Word2Vec(
