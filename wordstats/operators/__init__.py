@@ -1 +1 @@
-"""operators."""
+"""DataFrame operators over comments and reports: cleaning, aggregates, rankings, comparison, analytics, sketches, checks."""

@@ -1 +1 @@
-"""streaming."""
+"""Structured Streaming jobs over the comment change feed."""
