@@ -88,3 +88,19 @@ def test_non_positive_top_n_gives_header_only(spark, scratch):
         out = os.path.join(scratch, f"empty{abs(top_n)}")
         run_naive_report(spark, src, out, top_n=top_n)
         assert _read_single(out) == HEADER_ONLY
+
+
+def test_command_line_report_and_compare(spark, scratch):
+    from wordstats.cli import main
+
+    src = _write_input(scratch)
+    first, second = os.path.join(scratch, "first"), os.path.join(scratch, "second")
+    assert main(["report", src, first, "--top-n", "4"]) == 0
+    assert main(["report", src, second, "--plan", "naive", "--top-n", "4"]) == 0
+    assert main(["compare", first, second]) == 0
+    # A copy of the report missing its last row differs.
+    trimmed = os.path.join(scratch, "trimmed")
+    os.makedirs(trimmed)
+    with open(os.path.join(trimmed, "part-00000.csv"), "w") as f:
+        f.write("".join(GOLDEN_OUTPUT.splitlines(keepends=True)[:-1]))
+    assert main(["compare", first, trimmed]) == 1
