@@ -73,3 +73,13 @@ def test_topic_words_list_each_topic_by_weight(spark, data_dir):
         words.sort(key=lambda r: r.rank)
         assert [r.rank for r in words] == [1, 2, 3, 4, 5]
         assert all(a.weight >= b.weight for a, b in zip(words, words[1:]))
+
+
+def test_storing_normalized_comments_twice_replaces_the_table(spark, data_dir, scratch):
+    from wordstats.sources.tables import store_table
+
+    normalized = jobs.normalized(spark, os.path.join(data_dir, "sf0.001"))
+    path = os.path.join(scratch, "normalized")
+    store_table(normalized, path)
+    stored = store_table(normalized, path)
+    assert rows_of(stored) == rows_of(normalized)

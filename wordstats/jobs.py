@@ -17,7 +17,7 @@ from wordstats.operators import analytics, approx, clean, compare, counts, ranki
 from wordstats.plans import batch, incremental, report
 from wordstats.sources.comments import select_raw_columns, spread_input
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
-from wordstats.sources.tables import read_table, table_path
+from wordstats.sources.tables import read_table, store_table, table_path
 from wordstats.storage import materialize, run_folder
 from wordstats.streaming import feed
 
@@ -79,9 +79,7 @@ def normalize_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rejected rows with their reason, written to a quarantine table and read back."""
-    path = run_folder(spark, "quarantine")
-    clean.quarantine_invalid_rows(raw_comments(spark, tables_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_table(clean.quarantine_invalid_rows(raw_comments(spark, tables_dir)), run_folder(spark, "quarantine"))
 
 
 def dropped_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -90,9 +88,7 @@ def dropped_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def store_normalized_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The normalized table written once as Parquet and read back."""
-    path = run_folder(spark, "normalized_comments")
-    normalized(spark, tables_dir).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return store_table(normalized(spark, tables_dir), run_folder(spark, "normalized_comments"))
 
 
 # Aggregates and the report's building blocks.

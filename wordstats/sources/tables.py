@@ -17,3 +17,13 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
+
+
+def store_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as a Parquet table at ``path``, replacing any earlier table, and read it back.
+
+    Spark's commit protocol publishes the files only when the job succeeds,
+    so a rerun after a failure replaces the whole table and never appends.
+    """
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
