@@ -28,52 +28,64 @@ def raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid comments of the dataset's raw dump, typed and tokenized."""
     return clean.normalize_comments(raw_comments(spark, tables_dir))
 
 
 # Source and cleaning steps.
 
 def read_raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw dump's text columns, unchanged: the source step of every report."""
     return raw_comments(spark, tables_dir)
 
 
 def trim_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw comment's subreddit and body trimmed the way the report compares them."""
     return clean.trim_fields(raw_comments(spark, tables_dir))
 
 
 def parse_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw score with its value under the report's number rules (null if it does not parse)."""
     return clean.parse_scores(raw_comments(spark, tables_dir))
 
 
 def parse_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each raw year with its strict 32-bit value (null if it does not parse)."""
     return clean.parse_years(raw_comments(spark, tables_dir))
 
 
 def drop_malformed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw comments whose year and score both parse."""
     return clean.drop_malformed_rows(raw_comments(spark, tables_dir))
 
 
 def drop_blank_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw comments whose trimmed subreddit and body are both non-empty."""
     return clean.drop_blank_rows(raw_comments(spark, tables_dir))
 
 
 def drop_deleted_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw comments whose trimmed body is not a deletion marker."""
     return clean.drop_deleted_rows(raw_comments(spark, tables_dir))
 
 
 def drop_tokenless_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw comments whose body keeps at least one token, with their token count."""
     return clean.drop_tokenless_comments(raw_comments(spark, tables_dir))
 
 
 def comment_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each non-null body's tokens: the words the report counts."""
     return clean.comment_tokens(raw_comments(spark, tables_dir))
 
 
 def tokenizer_stages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each body after every tokenizer stage, to explain why words are kept or lost."""
     return clean.tokenizer_stages(raw_comments(spark, tables_dir))
 
 
 def normalize_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The clean comment table every word statistic starts from."""
     return normalized(spark, tables_dir)
 
 
@@ -83,6 +95,7 @@ def quarantine_invalid_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dropped_rows_by_reason(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many raw rows each validation rule removes, and how many are kept."""
     return clean.dropped_rows_by_reason(raw_comments(spark, tables_dir))
 
 
@@ -94,26 +107,32 @@ def store_normalized_comments(spark: SparkSession, tables_dir: str) -> DataFrame
 # Aggregates and the report's building blocks.
 
 def token_occurrences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per retained token of each valid comment, with its position."""
     return counts.token_occurrences(normalized(spark, tables_dir))
 
 
 def word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Occurrences of every word per year and community."""
     return counts.word_counts(normalized(spark, tables_dir))
 
 
 def token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Retained tokens per year and community: the relative-frequency denominator."""
     return counts.token_totals(normalized(spark, tables_dir))
 
 
 def comment_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid comments and mean score per year and community."""
     return counts.comment_stats(normalized(spark, tables_dir))
 
 
 def group_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every word of every group with the group's measures, before ranking."""
     return counts.group_measures(normalized(spark, tables_dir))
 
 
 def top_n_words_per_group(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
+    """The top_n words per year and community by occurrences."""
     wc = counts.word_counts(normalized(spark, tables_dir))
     ranked = ranking.top_n_per_group(wc, counts.GROUP_KEYS, ranking.by_count_then_word(), top_n)
     return ranked.select("year", "subreddit", "word", "occurrences", "rank")
@@ -134,14 +153,17 @@ def sort_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_words_per_subreddit(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
+    """The top-words report with communities as groups across all years."""
     return report.top_words_report(raw_comments(spark, tables_dir), top_n, keys=["subreddit"])
 
 
 def top_words_per_year(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
+    """The top-words report with years as groups across all communities."""
     return report.top_words_report(raw_comments(spark, tables_dir), top_n, keys=["year"])
 
 
 def top_words_overall(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
+    """The most frequent words of the whole corpus."""
     overall = report.top_words_report(raw_comments(spark, tables_dir), top_n, keys=[])
     return overall.select("word", "occurrences", "total_tokens", "relative_frequency", "rank")
 
@@ -213,24 +235,29 @@ def _stored(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored report's nine columns as text, aligned by name."""
     return _stored(spark, tables_dir, "report_right")
 
 
 def compare_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether two stored reports hold the same rows, with the surplus on each side."""
     return compare.compare_tables(_stored(spark, tables_dir, "report_left"), _stored(spark, tables_dir, "report_right"))
 
 
 def rows_only_in(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rows that make two stored reports differ, with their surplus copies."""
     return compare.rows_only_in(_stored(spark, tables_dir, "report_left"), _stored(spark, tables_dir, "report_right"))
 
 
 def report_diff_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The year and community groups in which two stored reports differ."""
     return compare.report_diff_groups(
         _stored(spark, tables_dir, "report_left"), _stored(spark, tables_dir, "report_right")
     )
 
 
 def compare_reports_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Report comparison that ignores number formatting and last-digit float noise."""
     return compare.compare_reports_by_value(
         _stored(spark, tables_dir, "report_left"), _stored(spark, tables_dir, "report_right")
     )
@@ -239,42 +266,52 @@ def compare_reports_by_value(spark: SparkSession, tables_dir: str) -> DataFrame:
 # Word analytics.
 
 def group_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One line per group: activity, mean score, token volume and vocabulary size."""
     return analytics.group_summary(normalized(spark, tables_dir))
 
 
 def vocabulary_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct words per community and year, and how many are new there."""
     return analytics.vocabulary_by_year(normalized(spark, tables_dir))
 
 
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the words used by the most comments."""
     return analytics.word_document_frequency(normalized(spark, tables_dir))
 
 
 def distinctive_words_tfidf(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the words most characteristic of it among its year's communities."""
     return analytics.distinctive_words_tfidf(normalized(spark, tables_dir))
 
 
 def word_trend_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each word's relative frequency next to its value a year earlier."""
     return analytics.word_trend_by_year(normalized(spark, tables_dir)).drop("occurrences")
 
 
 def rising_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the words whose share grew most since the year before."""
     return analytics.rising_words(normalized(spark, tables_dir))
 
 
 def top_bigrams_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the most frequent pairs of adjacent words."""
     return analytics.top_bigrams_per_group(normalized(spark, tables_dir))
 
 
 def word_cooccurrence_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the word pairs found together in the most comments."""
     return analytics.word_cooccurrence_top(normalized(spark, tables_dir))
 
 
 def score_by_word(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per group, the words whose comments score best on average."""
     return analytics.score_by_word(normalized(spark, tables_dir))
 
 
 def top_communities_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year, the most active communities and their share of the year."""
     return analytics.top_communities_per_year(normalized(spark, tables_dir))
 
 
@@ -286,6 +323,7 @@ def followed_words(spark: SparkSession, tables_dir: str, count: int = 5) -> list
 
 
 def word_frequency_series(spark: SparkSession, tables_dir: str, words: list[str] | None = None) -> DataFrame:
+    """Count and relative frequency of chosen words in every group (default: see followed_words)."""
     chosen = words if words is not None else followed_words(spark, tables_dir)
     return analytics.word_frequency_series(normalized(spark, tables_dir), chosen)
 
@@ -304,14 +342,17 @@ def incremental_word_counts_merge(spark: SparkSession, tables_dir: str) -> DataF
 # Approximate statistics.
 
 def approx_top_words_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate top words per group from bounded frequent-items sketches."""
     return approx.approx_top_words_per_group(normalized(spark, tables_dir))
 
 
 def approx_vocabulary_size(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct words per group from mergeable HLL sketches."""
     return approx.approx_vocabulary_size(normalized(spark, tables_dir))
 
 
 def approx_score_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile score per group from KLL sketches."""
     return approx.approx_score_quantiles(normalized(spark, tables_dir))
 
 
@@ -326,6 +367,7 @@ def sampled_top_words_report(
 # Checks of a stored report.
 
 def validate_stored_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The groups of a stored report that break a report invariant, per rule."""
     return validate.validate_stored_report(_stored(spark, tables_dir, "report_left"))
 
 
@@ -337,30 +379,35 @@ def _feed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def feed_ingest_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Lands each distinct feed event once, quarantining events without a community."""
     folder = run_folder(spark, "feed_ingest")
     feed.ingest_feed(_feed(spark, tables_dir), f"{folder}/events", f"{folder}/quarantine", f"{folder}/checkpoint")
     return feed.read_appended(spark, f"{folder}/events", feed.FEED_SCHEMA)
 
 
 def feed_latest_version_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The current version of every comment, merged from the feed."""
     folder = run_folder(spark, "feed_current")
     feed.upsert_latest_versions(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
     return feed.current_comments(spark, f"{folder}/state")
 
 
 def stream_running_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running word counts per community over created comments of the feed."""
     folder = run_folder(spark, "feed_word_counts")
     feed.running_word_counts(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
     return feed.read_changelog(spark, f"{folder}/state", ["subreddit", "word"], feed.WORD_COUNT_SCHEMA)
 
 
 def stream_top_words_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The top-words report kept current over the feed's edits and deletions."""
     folder = run_folder(spark, "feed_report")
     feed.live_report(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/reports", f"{folder}/checkpoint")
     return feed.latest_report(spark, f"{folder}/reports")
 
 
 def stream_windowed_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hourly word counts per community on event time, within the lateness limit."""
     folder = run_folder(spark, "feed_window_counts")
     feed.windowed_word_counts(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
     keys = ["window_start", "subreddit", "word"]
@@ -368,12 +415,14 @@ def stream_windowed_word_counts(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def stream_subreddit_activity_windows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ten-minute counts of created, edited and deleted comments per community."""
     folder = run_folder(spark, "feed_activity")
     feed.activity_windows(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
     return feed.read_changelog(spark, f"{folder}/state", ["window_start", "subreddit"], feed.ACTIVITY_SCHEMA)
 
 
 def stream_late_events_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day and change type: events, events over an hour late, worst delay."""
     folder = run_folder(spark, "feed_lateness")
     feed.lateness_audit(_feed(spark, tables_dir), f"{folder}/state", f"{folder}/checkpoint")
     return feed.read_changelog(spark, f"{folder}/state", ["day", "op"], feed.LATENESS_SCHEMA)
@@ -394,23 +443,28 @@ def subreddit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each comment's mixture over learned topics; the fitted model is saved."""
     return learning.topic_model(normalized(spark, tables_dir), run_folder(spark, "topics"))
 
 
 def community_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Communities grouped by vocabulary with k-means; the fitted model is saved."""
     return learning.community_clusters(normalized(spark, tables_dir), run_folder(spark, "clusters"))
 
 
 def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned vector for each frequent word; the fitted model is saved."""
     return learning.word_embeddings(normalized(spark, tables_dir), run_folder(spark, "word_vectors"))
 
 
 def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each frequent word, the words with the most similar vectors."""
     vectors = materialize(word_embeddings(spark, tables_dir))
     return learning.similar_words(vectors)
 
 
 def subreddit_similarity(spark: SparkSession, tables_dir: str, min_cosine: float = 0.5) -> DataFrame:
+    """Same-year community pairs whose word counts have cosine at least min_cosine."""
     return similarity.subreddit_similarity(normalized(spark, tables_dir), min_cosine)
 
 
