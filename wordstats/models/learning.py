@@ -52,6 +52,11 @@ def feature_count(labels: int, max_model_bytes: int = MAX_MODEL_BYTES) -> int:
     features = MAX_FEATURES
     while features > MIN_FEATURES and labels * features * 8 > max_model_bytes:
         features //= 2
+    if labels * features * 8 > max_model_bytes:
+        log.warning(
+            "%d labels need %d MiB for the naive Bayes matrix even at %d features",
+            labels, labels * features * 8 >> 20, features,
+        )
     return features
 
 
