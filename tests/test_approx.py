@@ -10,9 +10,12 @@ from wordstats import jobs
 from wordstats.operators import approx
 
 
-@pytest.fixture(scope="module")
-def normalized(spark, data_dir):
-    return jobs.normalized(spark, os.path.join(data_dir, "sf0.01")).cache()
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def normalized(request, spark, data_dir):
+    tables = os.path.join(data_dir, request.param)
+    if not os.path.exists(os.path.join(tables, "raw_comments.parquet")):
+        pytest.skip(f"no tables in {tables}")
+    return jobs.normalized(spark, tables).cache()
 
 
 def test_vocabulary_size_within_five_percent_and_exact_when_small(normalized):

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from pyspark.sql import functions as F
 
 from wordstats import jobs
@@ -21,8 +23,12 @@ def table(df):
     return {(r.subreddit, r.word): (r.occurrences, r.first_year, r.last_year, r.years) for r in df.collect()}
 
 
-def test_merge_is_idempotent_and_resumes(spark, data_dir, scratch):
-    normalized = jobs.normalized(spark, os.path.join(data_dir, "sf0.001")).cache()
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_merge_is_idempotent_and_resumes(spark, data_dir, scratch, folder):
+    tables = os.path.join(data_dir, folder)
+    if not os.path.exists(os.path.join(tables, "raw_comments.parquet")):
+        pytest.skip(f"no tables in {tables}")
+    normalized = jobs.normalized(spark, tables).cache()
     folder = os.path.join(scratch, "merge")
     batches = incremental.stage_batches(normalized, folder)
     years = sorted(r.year for r in normalized.select("year").distinct().collect())
