@@ -56,3 +56,17 @@ def test_clusters_and_topics_cover_every_community_and_comment(spark, data_dir,
     assert len(with_topic) > 0.5 * len(rows)
     assert all(abs(sum(r.topic_mixture) - 1.0) < 1e-6 and 0 <= r.main_topic < 3 for r in with_topic)
     assert all(sum(r.topic_mixture) == 0 for r in rows if r.main_topic is None)
+
+
+def test_classifier_on_odd_rows_predicts_training_labels_repeatably(spark, data_dir, scratch):
+    tables = os.path.join(data_dir, "odd")
+    if not os.path.exists(os.path.join(tables, "raw_comments.parquet")):
+        pytest.skip(f"no tables in {tables}")
+    normalized = jobs.normalized(spark, tables).cache()
+    labels = {r.subreddit for r in normalized.where(~learning.is_held_out()).select("subreddit").distinct().collect()}
+    first, _ = learning.classify_subreddits(normalized, os.path.join(scratch, "a"))
+    second, _ = learning.classify_subreddits(normalized, os.path.join(scratch, "b"))
+    a = sorted((r.comment_id, r.predicted_subreddit) for r in first.collect())
+    assert a == sorted((r.comment_id, r.predicted_subreddit) for r in second.collect())
+    assert len(a) == normalized.where(learning.is_held_out()).count()
+    assert {p for _, p in a} <= labels
