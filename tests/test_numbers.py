@@ -34,3 +34,24 @@ def test_scores(spark):
             assert math.isnan(value), text
         else:
             assert value == want, text
+
+
+def test_random_number_texts_parse_like_a_correctly_rounded_reader(spark):
+    import random
+    import re
+
+    rng = random.Random(5)
+    decimal = re.compile(r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[fFdD]?")
+    pieces = ["", "+", "-", "0", "7", "12", "003", ".", "5", "e", "E", "-", "+", "2", "d", "F", "_", "x", " "]
+    texts = set()
+    while len(texts) < 3000:
+        texts.add("".join(rng.choice(pieces) for _ in range(rng.randint(1, 7))))
+    texts = sorted(texts)
+    df = spark.createDataFrame([(t,) for t in texts], "t string")
+    got = [r.s for r in df.select(parse_score("t").alias("s")).collect()]
+    for text, value in zip(texts, got):
+        core = text.strip(" ")
+        if decimal.fullmatch(core):
+            assert value == float(core.rstrip("fFdD")), text
+        else:
+            assert value is None, text
