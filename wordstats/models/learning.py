@@ -60,7 +60,9 @@ def feature_count(labels: int, max_model_bytes: int = MAX_MODEL_BYTES) -> int:
     return features
 
 
-def train_subreddit_classifier(train: DataFrame, num_features: int | None = None, smoothing: float = 0.1) -> PipelineModel:
+def train_subreddit_classifier(
+    train: DataFrame, num_features: int | None = None, smoothing: float = 0.1
+) -> PipelineModel:
     """Multinomial naive Bayes over hashed token counts, labels = subreddit.
 
     Without ``num_features`` the hashed feature count is chosen from the
@@ -71,7 +73,9 @@ def train_subreddit_classifier(train: DataFrame, num_features: int | None = None
     pipeline = Pipeline(
         stages=[
             HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-            StringIndexer(inputCol="subreddit", outputCol="label", handleInvalid="keep", stringOrderType="frequencyDesc"),
+            StringIndexer(
+                inputCol="subreddit", outputCol="label", handleInvalid="keep", stringOrderType="frequencyDesc"
+            ),
             NaiveBayes(modelType="multinomial", smoothing=smoothing),
         ]
     )
@@ -112,7 +116,9 @@ def classify_subreddits(normalized: DataFrame, model_path: str) -> tuple[DataFra
 
 # Topics.
 
-def topic_model(normalized: DataFrame, model_path: str, k: int = 10, vocab_size: int = 4096, max_iter: int = 10) -> DataFrame:
+def topic_model(
+    normalized: DataFrame, model_path: str, k: int = 10, vocab_size: int = 4096, max_iter: int = 10
+) -> DataFrame:
     """LDA topics over retained words; per comment its topic mixture and main topic.
 
     A comment none of whose words made the vocabulary (the ``vocab_size``

@@ -57,7 +57,9 @@ def approx_vocabulary_size(normalized: DataFrame, lg_k: int = HLL_LG_K) -> DataF
     """Per group: exact comment count and the estimated number of distinct words."""
     sketches = vocabulary_sketches(normalized, lg_k)
     return sketches.select(
-        *GROUP_KEYS, "comments", F.round(F.hll_sketch_estimate("word_sketch")).cast("bigint").alias("est_distinct_words")
+        *GROUP_KEYS,
+        "comments",
+        F.round(F.hll_sketch_estimate("word_sketch")).cast("bigint").alias("est_distinct_words"),
     )
 
 
