@@ -20,19 +20,19 @@ def line_key(line: Column) -> Column:
 
 
 def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int = MIN_DOCUMENTS) -> DataFrame:
-    """``doc_id``, ``text`` without its repeated lines, ``n_lines`` before and ``n_dropped``.
+    """``docs`` with ``text`` without its repeated lines, ``n_lines`` before and ``n_dropped``.
 
     A line whose key has ``min_chars`` characters or more and occurs in
     ``min_documents`` documents or more stays only in the one with the
     smallest ``doc_id``. Other lines stay, in their order. A null or empty text
     is one empty line. Exact copies of a row count as one document and each
-    keep their row.
+    keep their row. Columns ``n_lines`` and ``n_dropped`` of ``docs`` are replaced.
 
     Lines are counted by a 128-bit hash of their key, pre-aggregated before the
     shuffle, and each document's text is shuffled once, to meet the positions
     it loses.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.drop("n_lines", "n_dropped", "_lost").withColumn("text", F.coalesce("text", F.lit("")))
     keys = (
         texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("position", "line"))
         .select("doc_id", "position", line_key(F.col("line")).alias("key"))
@@ -47,13 +47,12 @@ def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
     )
     losses = (
         lines.join(repeated, ["h1", "h2"]).where("doc_id <> keeper")
-        .groupBy("doc_id").agg(F.collect_set("position").alias("lost"))
+        .groupBy("doc_id").agg(F.collect_set("position").alias("_lost"))
     )
     parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda line, i: ~F.array_contains("lost", i))
-    return texts.join(losses, "doc_id", "left").select(
-        "doc_id",
-        F.when(F.col("lost").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
-        F.size(parts).cast("long").alias("n_lines"),
-        F.when(F.col("lost").isNull(), 0).otherwise(F.size("lost")).cast("long").alias("n_dropped"),
-    )
+    kept = F.filter(parts, lambda line, i: ~F.array_contains("_lost", i))
+    return texts.join(losses, "doc_id", "left").withColumns({
+        "n_lines": F.size(parts).cast("long"),
+        "n_dropped": F.when(F.col("_lost").isNull(), 0).otherwise(F.size("_lost")).cast("long"),
+        "text": F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+    }).drop("_lost")
