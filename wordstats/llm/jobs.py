@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstats.llm import line_dedup, packing, quality, simhash
+from wordstats.llm import disclosure, embedding_dedup, licenses, line_dedup, mixing, packing, quality, simhash, url_filter
 from wordstats.sources.tables import read_table
 
 
@@ -34,3 +34,36 @@ def judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "score", "base_failed", "kept"
     )
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents that a mixture to target weights reads, with the epoch in which it reads them."""
+    docs = mixing.with_domain(read_table(spark, tables_dir, "documents"))
+    return mixing.mix_sources(docs).select("doc_id", "domain", "lang", "source", "epoch", mixing.token_count(F.col("text")).alias("n_tokens"))
+
+
+def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """License phrases and notices in each document."""
+    return licenses.scan_licenses(read_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", F.col("n_phrases").alias("n_base"), "first_word", "last_word",
+        F.array_join("phrase_labels", ",").alias("base_labels"), F.array_join("labels", ",").alias("labels"), "score",
+    )
+
+
+def linked_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near copies among the embeddings of each label."""
+    return embedding_dedup.link_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The rule that decides on each page's URL, and its verdict."""
+    return url_filter.judge_urls(read_table(spark, tables_dir, "pages")).select("page_id", "host", "path", "rule", "verdict")
+
+
+def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in each document, counted by kind, and all spans to take out."""
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"] != disclosure.TERM)
+    counts = [F.size(F.filter("spans", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in disclosure.KINDS]
+    found = disclosure.find_disclosures(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", *counts, F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
