@@ -25,24 +25,28 @@ def test_classifier_beats_the_majority_label_and_is_repeatable(spark, data_dir,
     assert first.count() == normalized.where(learning.is_held_out()).count()
 
 
-def test_nearest_words_match_brute_force_in_one_block_and_in_many(spark):
+def test_nearest_words_against_brute_force(spark):
     rng = np.random.default_rng(3)
-    # Made-up vectors for made-up words.
-    words = [f"word{i:03d}" for i in range(120)]
-    vectors = rng.normal(size=(120, 8))
+    # Made-up vectors for made-up words, around a few directions.
+    words = [f"word{i:03d}" for i in range(240)]
+    vectors = rng.normal(size=(12, 8))[np.arange(240) % 12] + 0.4 * rng.normal(size=(240, 8))
     df = spark.createDataFrame([(w, v.tolist()) for w, v in zip(words, vectors)], "word string, vector array<double>")
     unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     sims = unit @ unit.T
     np.fill_diagonal(sims, -np.inf)
-    expected = {}
-    for i, w in enumerate(words):
-        best = sorted(range(120), key=lambda j: (-sims[i, j], words[j]))[:3]
-        expected[w] = [words[j] for j in best]
-    for limit in (learning.MAX_BROADCAST_BYTES, 500):
-        got = {}
-        for r in learning.similar_words(df, top_n=3, max_broadcast_bytes=limit).orderBy("word", "rank").collect():
-            got.setdefault(r.word, []).append(r.similar_word)
-        assert got == expected
+    expected = {(w, words[j]) for i, w in enumerate(words) for j in np.argsort(-sims[i])[:3]}
+    for probes, recall in ((8, 1.0), (3, 0.95)):
+        rows = learning.similar_words(df, top_n=3, cells=8, probes=probes).collect()
+        assert len(rows) == 720
+        assert len(expected & {(r.word, r.similar_word) for r in rows}) >= recall * len(expected)
+
+
+def test_classifier_in_blocks_predicts_the_same(spark, data_dir):
+    normalized = jobs.normalized(spark, os.path.join(data_dir, "sf0.001")).cache()
+    one = learning.predict_subreddits(learning.train_subreddit_classifier(normalized), normalized)
+    many = learning.predict_subreddits(learning.train_subreddit_classifier(normalized, labels_per_model=20), normalized)
+    picks = lambda df: sorted((r.comment_id, r.predicted_subreddit) for r in df.collect())
+    assert picks(one) == picks(many)
 
 
 def test_clusters_and_topics_cover_every_community_and_comment(spark, data_dir, scratch):

@@ -15,16 +15,25 @@ from pyspark.sql import functions as F
 from wordstats.models import learning
 from wordstats.operators import analytics, approx, clean, compare, counts, ranking, similarity, validate
 from wordstats.plans import batch, incremental, report
-from wordstats.sources.comments import select_raw_columns, spread_input
+from wordstats.sources.comments import select_raw_columns
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, store_table, table_path
 from wordstats.storage import materialize, run_folder
 from wordstats.streaming import feed
 
 
+INPUT_PARTITIONS = "spark.wordstats.inputPartitions"
+
+
 def raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw comment dump as text: comment_id, year, subreddit, score, body."""
-    return spread_input(select_raw_columns(read_table(spark, tables_dir, "raw_comments")))
+    """The raw comment dump as text: comment_id, year, subreddit, score, body.
+
+    The session setting ``spark.wordstats.inputPartitions`` deals the rows out
+    to that many tasks, for a dump that Spark cannot split.
+    """
+    comments = select_raw_columns(read_table(spark, tables_dir, "raw_comments"))
+    partitions = spark.conf.get(INPUT_PARTITIONS, None)
+    return comments.repartition(int(partitions)) if partitions else comments
 
 
 def normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -331,7 +340,7 @@ def word_frequency_series(spark: SparkSession, tables_dir: str, words: list[str]
 def top_words_report_dedup(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
     """The report after dropping raw rows equal in every column."""
     whole = read_table(spark, tables_dir, "raw_comments")
-    return report.top_words_report(select_raw_columns(spread_input(whole.dropDuplicates())), top_n)
+    return report.top_words_report(select_raw_columns(whole.dropDuplicates()), top_n)
 
 
 def incremental_word_counts_merge(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -438,23 +447,23 @@ def stream_trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def subreddit_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Held-out predictions of each comment's community; the model and its accuracy are saved."""
-    predictions, _ = learning.classify_subreddits(normalized(spark, tables_dir), run_folder(spark, "classifier"))
+    predictions, _ = learning.classify_subreddits(materialize(normalized(spark, tables_dir)), run_folder(spark, "classifier"))
     return predictions
 
 
 def topic_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each comment's mixture over learned topics; the fitted model is saved."""
-    return learning.topic_model(normalized(spark, tables_dir), run_folder(spark, "topics"))
+    return learning.topic_model(materialize(normalized(spark, tables_dir)), run_folder(spark, "topics"))
 
 
 def community_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Communities grouped by vocabulary with k-means; the fitted model is saved."""
-    return learning.community_clusters(normalized(spark, tables_dir), run_folder(spark, "clusters"))
+    return learning.community_clusters(materialize(normalized(spark, tables_dir)), run_folder(spark, "clusters"))
 
 
 def word_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A learned vector for each frequent word; the fitted model is saved."""
-    return learning.word_embeddings(normalized(spark, tables_dir), run_folder(spark, "word_vectors"))
+    return learning.word_embeddings(materialize(normalized(spark, tables_dir)), run_folder(spark, "word_vectors"))
 
 
 def similar_words(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -471,5 +480,5 @@ def subreddit_similarity(spark: SparkSession, tables_dir: str, min_cosine: float
 def topic_words(spark: SparkSession, tables_dir: str, top_words: int = 10) -> DataFrame:
     """Fits the topic model and lists each topic's most weighted words."""
     folder = run_folder(spark, "topics")
-    learning.topic_model(normalized(spark, tables_dir), folder)
+    learning.topic_model(materialize(normalized(spark, tables_dir)), folder)
     return learning.topic_words(spark, folder, top_words)

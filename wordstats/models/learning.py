@@ -1,15 +1,16 @@
 """Models learned from the normalized comments with Spark ML.
 
 Every model trains on distributed DataFrames; nothing gathers a community's
-comments or tokens in one place. Features are bounded in size (hashed term
-counts, or a vocabulary capped at the most frequent words), so models and
-their broadcast parameters stay a fixed size however large the corpus is.
+comments or tokens in one place. Every word is hashed into a fixed number of
+features, so models and their broadcast parameters stay a fixed size however
+large the corpus is, and no word is left out.
 """
 
 from __future__ import annotations
 
 import json
 import logging
+import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
@@ -40,54 +41,53 @@ def is_held_out() -> Column:
 
 # Predicting a comment's community.
 
-# Most memory the naive Bayes parameter matrix (labels x features doubles) may
-# take; it is broadcast to every task that scores comments.
-MAX_MODEL_BYTES = 256 << 20
-MAX_FEATURES = 1 << 12
-MIN_FEATURES = 1 << 8
-
-
-def feature_count(labels: int, max_model_bytes: int = MAX_MODEL_BYTES) -> int:
-    """The largest power-of-two feature count (within bounds) whose model fits the budget."""
-    features = MAX_FEATURES
-    while features > MIN_FEATURES and labels * features * 8 > max_model_bytes:
-        features //= 2
-    if labels * features * 8 > max_model_bytes:
-        log.warning(
-            "%d labels need %d MiB for the naive Bayes matrix even at %d features",
-            labels, labels * features * 8 >> 20, features,
-        )
-    return features
+# Words are hashed into this many features.
+CLASSIFIER_FEATURES = 4096
+# Communities told apart by one model; more of them take more models of the same size.
+LABELS_PER_MODEL = 4096
+SMOOTHING = 0.1
 
 
 def train_subreddit_classifier(
-    train: DataFrame, num_features: int | None = None, smoothing: float = 0.1
-) -> PipelineModel:
+    train: DataFrame, labels_per_model: int = LABELS_PER_MODEL
+) -> list[tuple[PipelineModel, float]]:
     """Multinomial naive Bayes over hashed token counts, labels = subreddit.
 
-    Without ``num_features`` the hashed feature count is chosen from the
-    number of labels so the model stays within ``MAX_MODEL_BYTES``.
+    Each model covers a block of about ``labels_per_model`` communities. The
+    number beside it is the log of its block's training weight, which makes
+    scores of different blocks comparable: together the models predict
+    exactly what a single one over all communities would.
     """
-    if num_features is None:
-        num_features = feature_count(train.select("subreddit").distinct().count())
-    pipeline = Pipeline(
-        stages=[
-            HashingTF(inputCol="tokens", outputCol="features", numFeatures=num_features),
-            StringIndexer(
-                inputCol="subreddit", outputCol="label", handleInvalid="keep", stringOrderType="frequencyDesc"
-            ),
-            NaiveBayes(modelType="multinomial", smoothing=smoothing),
-        ]
-    )
-    return pipeline.fit(train)
+    communities = train.select("subreddit").distinct().count()
+    blocks = max(1, -(-communities // labels_per_model))
+    block = F.pmod(F.xxhash64("subreddit"), F.lit(blocks))
+    models = []
+    for b in range(blocks):
+        rows = train.where(block == b)
+        pipeline = Pipeline(
+            stages=[
+                HashingTF(inputCol="tokens", outputCol="features", numFeatures=CLASSIFIER_FEATURES),
+                StringIndexer(inputCol="subreddit", outputCol="label", handleInvalid="keep", stringOrderType="frequencyDesc"),
+                NaiveBayes(modelType="multinomial", smoothing=SMOOTHING),
+            ]
+        )
+        size = rows.count()
+        if size:
+            model = pipeline.fit(rows)
+            models.append((model, math.log(size + SMOOTHING * len(model.stages[1].labels))))
+    return models
 
 
-def predict_subreddits(model: PipelineModel, comments: DataFrame) -> DataFrame:
-    """comment_id, predicted_subreddit (always a label seen in training), label index."""
-    labels = model.stages[1].labels
-    scored = model.transform(comments)
-    named = IndexToString(inputCol="prediction", outputCol="predicted_subreddit", labels=labels).transform(scored)
-    return named
+def predict_subreddits(models: list[tuple[PipelineModel, float]], comments: DataFrame) -> DataFrame:
+    """``comments`` with ``predicted_subreddit``, the best label of all models (always one seen in training)."""
+    columns = comments.columns
+    best = F.lit(None).cast("struct<score: double, label: string>")
+    scored = comments.withColumn("_best", best)
+    for model, weight in models:
+        named = IndexToString(inputCol="prediction", outputCol="_label", labels=model.stages[1].labels)
+        found = F.struct((F.array_max(vector_to_array("rawPrediction")) + weight).alias("score"), F.col("_label").alias("label"))
+        scored = named.transform(model.transform(scored)).select(*columns, F.greatest("_best", found).alias("_best"))
+    return scored.select(*columns, F.col("_best.label").alias("predicted_subreddit"))
 
 
 def classify_subreddits(normalized: DataFrame, model_path: str) -> tuple[DataFrame, float]:
@@ -99,9 +99,10 @@ def classify_subreddits(normalized: DataFrame, model_path: str) -> tuple[DataFra
     """
     train = normalized.where(~is_held_out())
     held_out = normalized.where(is_held_out())
-    model = train_subreddit_classifier(train)
-    model.write().overwrite().save(f"{model_path}/model")
-    predicted = predict_subreddits(model, held_out)
+    models = train_subreddit_classifier(train)
+    for i, (model, _) in enumerate(models):
+        model.write().overwrite().save(f"{model_path}/model/{i}")
+    predicted = predict_subreddits(models, held_out)
     accuracy = predicted.select(
         F.avg((F.col("predicted_subreddit") == F.col("subreddit")).cast("double"))
     ).first()[0]
@@ -116,21 +117,33 @@ def classify_subreddits(normalized: DataFrame, model_path: str) -> tuple[DataFra
 
 # Topics.
 
-def topic_model(
-    normalized: DataFrame, model_path: str, k: int = 10, vocab_size: int = 4096, max_iter: int = 10
-) -> DataFrame:
+TOPIC_FEATURES = 4096
+
+
+def word_bucket(word: Column, buckets: int) -> Column:
+    """The feature that stands for a word."""
+    return F.pmod(F.xxhash64(word), F.lit(buckets)).cast("int")
+
+
+def topic_model(normalized: DataFrame, model_path: str, k: int = 10, max_iter: int = 10) -> DataFrame:
     """LDA topics over retained words; per comment its topic mixture and main topic.
 
-    A comment none of whose words made the vocabulary (the ``vocab_size``
-    most frequent words used by at least three comments) has an all-zero
-    mixture and no main topic.
+    Every word counts, through the feature it is hashed to. The most frequent
+    word of each feature is saved as its name.
     """
+    features = F.transform("tokens", lambda w: word_bucket(w, TOPIC_FEATURES).cast("string"))
     pipeline = Pipeline(
         stages=[
-            CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=vocab_size, minDF=3.0),
+            CountVectorizer(inputCol="_buckets", outputCol="features", vocabSize=TOPIC_FEATURES, minDF=1.0),
             LDA(k=k, maxIter=max_iter, optimizer="online", seed=SEED, topicDistributionCol="mixture"),
         ]
     )
+    words = normalized.select(F.explode("tokens").alias("word")).groupBy("word").agg(F.count("*").alias("n"))
+    names = words.groupBy(word_bucket(F.col("word"), TOPIC_FEATURES).cast("string").alias("bucket")).agg(
+        F.max_by("word", F.struct("n", "word")).alias("word")
+    )
+    names.write.mode("overwrite").parquet(f"{model_path}/words")
+    normalized = normalized.withColumn("_buckets", features)
     model = pipeline.fit(normalized)
     model.write().overwrite().save(f"{model_path}/model")
     mixture = vector_to_array("mixture")
@@ -145,7 +158,8 @@ def topic_model(
 def topic_words(spark: SparkSession, model_path: str, top_words: int = 10) -> DataFrame:
     """The top words of each topic of a saved :func:`topic_model`: topic, rank, word, weight."""
     model = PipelineModel.load(f"{model_path}/model")
-    vocabulary = spark.createDataFrame(list(enumerate(model.stages[0].vocabulary)), "term int, word string")
+    names = spark.read.parquet(f"{model_path}/words")
+    vocabulary = spark.createDataFrame(list(enumerate(model.stages[0].vocabulary)), "term int, bucket string").join(names, "bucket")
     topics = model.stages[1].describeTopics(top_words)
     terms = topics.select(
         "topic", F.posexplode(F.arrays_zip("termIndices", "termWeights")).alias("rank", "t")
@@ -156,28 +170,17 @@ def topic_words(spark: SparkSession, model_path: str, top_words: int = 10) -> Da
 
 # Communities clustered by vocabulary.
 
-def community_vectors(normalized: DataFrame, vocab_size: int = 2048) -> DataFrame:
-    """Per subreddit, its relative frequencies over the corpus's most frequent words.
+def community_vectors(normalized: DataFrame, features: int = 2048) -> DataFrame:
+    """Per subreddit, its word counts over ``features`` hashed features.
 
-    The vocabulary is the ``vocab_size`` most frequent words; each vector has
-    exactly that many entries, so a large community costs no more than a
-    small one.
+    Each vector has exactly that many entries, so a large community costs no
+    more than a small one.
     """
-    counts = normalized.select("subreddit", F.explode("tokens").alias("word")).groupBy("subreddit", "word").agg(
-        F.count("*").alias("n")
-    )
-    totals = counts.groupBy("word").agg(F.sum("n").alias("_total"))
-    top = top_n_per_group(
-        totals.withColumn("_all", F.lit(0)), ["_all"], [F.col("_total").desc(), F.col("word").asc()], vocab_size,
-        rank_col="_index",
-    ).select("word", (F.col("_index") - 1).alias("_index"))
-    indexed = counts.join(top, "word")
-    entries = indexed.groupBy("subreddit").agg(
-        F.collect_list("_index").alias("_i"), F.collect_list(F.col("n").cast("double")).alias("_v")
+    entries = (
+        normalized.select("subreddit", F.explode("tokens").alias("word"))
+        .groupBy("subreddit", word_bucket(F.col("word"), features).alias("_index")).agg(F.count("*").cast("double").alias("n"))
+        .groupBy("subreddit").agg(F.collect_list("_index").alias("_i"), F.collect_list("n").alias("_v"))
     )
-    # Communities using none of the vocabulary's words keep an all-zero vector.
-    communities = counts.select("subreddit").distinct()
-    entries = communities.join(entries, "subreddit", "left")
 
     def densify(batches):
         import numpy as np
@@ -186,9 +189,8 @@ def community_vectors(normalized: DataFrame, vocab_size: int = 2048) -> DataFram
         for batch in batches:
             dense = []
             for idx, val in zip(batch["_i"], batch["_v"]):
-                row = np.zeros(vocab_size, dtype=np.float64)
-                if idx is not None and len(idx):
-                    row[np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
+                row = np.zeros(features, dtype=np.float64)
+                row[np.asarray(idx, dtype=np.int64)] = np.asarray(val, dtype=np.float64)
                 dense.append(row)
             yield pd.DataFrame({"subreddit": batch["subreddit"], "counts": dense})
 
@@ -196,7 +198,7 @@ def community_vectors(normalized: DataFrame, vocab_size: int = 2048) -> DataFram
     return arrays.select("subreddit", array_to_vector("counts").alias("counts"))
 
 
-def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, vocab_size: int = 2048) -> DataFrame:
+def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, features: int = 2048) -> DataFrame:
     """k-means clusters of communities by their unit-length word-frequency vectors.
 
     The vectors are checkpointed once: fitting iterates over them and the
@@ -205,7 +207,7 @@ def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, vocab
     from wordstats.storage import materialize
 
     vectors = materialize(
-        Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(community_vectors(normalized, vocab_size))
+        Normalizer(inputCol="counts", outputCol="features", p=2.0).transform(community_vectors(normalized, features))
     )
     model = KMeans(k=k, seed=SEED, maxIter=30).fit(vectors)
     model.write().overwrite().save(f"{model_path}/model")
@@ -215,96 +217,78 @@ def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, vocab
 
 # Word vectors.
 
+# Spark averages the vectors trained on each partition, so their number is part of the model.
+EMBEDDING_PARTITIONS = 8
+# Words rarer than this share of all tokens get no vector, which bounds the vocabulary on the training driver.
+MIN_TOKEN_SHARE = 1e-6
+
+
 def word_embeddings(normalized: DataFrame, model_path: str, vector_size: int = 50, min_count: int = 5) -> DataFrame:
-    """Word2Vec vectors of words seen at least ``min_count`` times."""
-    # Spark averages the vectors trained on each partition; a few dozen
-    # partitions keep training parallel without diluting the model.
-    try:
-        partitions = max(1, min(32, normalized.sparkSession.sparkContext.defaultParallelism))
-    except Exception:  # sessions without a local context train on one partition
-        partitions = 1
+    """Word2Vec vectors of words that are seen ``min_count`` times and make up ``MIN_TOKEN_SHARE`` of all tokens."""
+    tokens = normalized.agg(F.sum(F.size("tokens"))).first()[0] or 0
     model = Word2Vec(
-        inputCol="tokens", vectorSize=vector_size, minCount=min_count, windowSize=5, maxIter=3, seed=SEED,
-        numPartitions=partitions,
+        inputCol="tokens", vectorSize=vector_size, minCount=max(min_count, math.ceil(MIN_TOKEN_SHARE * tokens)),
+        windowSize=5, maxIter=3, seed=SEED, numPartitions=EMBEDDING_PARTITIONS,
     ).fit(normalized)
     model.write().overwrite().save(f"{model_path}/model")
     return model.getVectors().select("word", vector_to_array("vector").alias("vector"))
 
 
-# Most a broadcast block of candidate word vectors may hold, in bytes.
-MAX_BROADCAST_BYTES = 64 << 20
+# k-means cells that word vectors are kept in, and how many of them are searched for each word.
+CELLS = 32
+PROBES = 8
 
 
-def _nearest_in_block(queries: DataFrame, block_words: list, block_vectors, top_n: int) -> DataFrame:
-    """Top-n most similar candidates of one broadcast block for every query word.
+def similar_words(vectors: DataFrame, top_n: int = 5, cells: int = CELLS, probes: int = PROBES) -> DataFrame:
+    """For each word, the ``top_n`` words with the most similar vectors by cosine.
 
-    Each task scores its query vectors against the whole block with one
-    matrix product and keeps only the best ``top_n`` per query, so no pair
-    row is ever materialized.
+    Vectors are kept in k-means cells. Each word is compared with the members
+    of its ``probes`` nearest cells, one cell a task, and its best of each cell
+    are merged. With ``probes`` equal to ``cells`` the result is exact.
     """
     import numpy as np
+    import pandas as pd
 
-    spark = queries.sparkSession
-    shared = spark.sparkContext.broadcast((block_words, block_vectors))
-
-    def score(batches):
-        import pandas as pd
+    unit = Normalizer(inputCol="_v", outputCol="features", p=2.0).transform(
+        vectors.select("word", array_to_vector("vector").alias("_v"))
+    )
+    if unit.isEmpty():
+        return vectors.sparkSession.createDataFrame([], "word string, similar_word string, cosine double, rank int")
+    centres = np.array(KMeans(k=cells, seed=SEED, maxIter=10).fit(unit).clusterCenters())
 
-        words, matrix = shared.value
+    def place(batches):
         for batch in batches:
-            if batch.empty:
-                continue
-            q = np.stack(batch["vector"].to_numpy()).astype(np.float32)
-            q /= np.maximum(np.linalg.norm(q, axis=1, keepdims=True), 1e-12)
-            sims = q @ matrix.T
-            self_hits = np.equal.outer(batch["word"].to_numpy(), np.asarray(words))
-            sims[self_hits] = -np.inf
-            k = min(top_n, sims.shape[1])
-            if k == 0:
-                continue
-            best = np.argpartition(-sims, k - 1, axis=1)[:, :k]
-            rows = []
-            for qi, word in enumerate(batch["word"].to_numpy()):
-                for ci in best[qi]:
-                    if np.isfinite(sims[qi, ci]):
-                        rows.append((word, words[ci], float(sims[qi, ci])))
-            yield pd.DataFrame(rows, columns=["word", "similar_word", "cosine"])
-
-    return queries.mapInPandas(score, "word string, similar_word string, cosine double")
-
-
-def similar_words(vectors: DataFrame, top_n: int = 5, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """For each word, the ``top_n`` words with the most similar vectors (exact cosine).
-
-    Candidate vectors are unit-scaled and broadcast in blocks whose byte size
-    is checked against ``max_broadcast_bytes``; each block is scored against
-    every query word in parallel, and the per-block best lists are merged
-    with a per-word top-n. A vocabulary that fits one block takes one pass.
-    """
-    import numpy as np
+            for rows in np.array_split(np.arange(len(batch)), len(batch) // 4096 + 1):
+                if len(rows):
+                    matrix = np.stack(batch["vector"].iloc[rows].to_numpy())
+                    away = (centres**2).sum(axis=1) - 2 * matrix @ centres.T
+                    near = np.argsort(away, axis=1, kind="stable")[:, :probes]
+                    yield pd.DataFrame({
+                        "word": np.repeat(batch["word"].iloc[rows].to_numpy(), near.shape[1]),
+                        "vector": [v for v in matrix.tolist() for _ in range(near.shape[1])],
+                        "cell": near.ravel(), "home": np.tile(np.arange(near.shape[1]) == 0, len(rows)),
+                    })
+
+    placed = unit.select("word", vector_to_array("features").alias("vector")).mapInPandas(
+        place, "word string, vector array<double>, cell int, home boolean"
+    )
 
-    spark = vectors.sparkSession
-    dims = len(vectors.select("vector").first()["vector"]) if vectors.take(1) else 0
-    total = vectors.count()
-    if total == 0 or dims == 0:
-        return spark.createDataFrame([], "word string, similar_word string, cosine double, rank int")
-    per_block = max(1, max_broadcast_bytes // (dims * 4 + 64))
-    block_count = (total + per_block - 1) // per_block
-    queries = vectors.select("word", "vector")
-    parts = []
-    if block_count == 1:
-        blocks = [queries]
-    else:
-        hashed = queries.withColumn("_block", F.abs(F.xxhash64("word")) % block_count)
-        blocks = [hashed.where(F.col("_block") == b) for b in range(block_count)]
-    for block in blocks:
-        rows = block.select("word", "vector").collect()
-        words = [r.word for r in rows]
-        matrix = np.asarray([r.vector for r in rows], dtype=np.float32)
-        matrix /= np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-12)
-        parts.append(_nearest_in_block(queries, words, matrix, top_n))
-    merged = parts[0]
-    for part in parts[1:]:
-        merged = merged.unionByName(part)
-    ranked = top_n_per_group(merged, ["word"], [F.col("cosine").desc(), F.col("similar_word").asc()], top_n)
+    def search(cell: pd.DataFrame) -> pd.DataFrame:
+        members = cell[cell["home"]].sort_values("word")
+        words, parts = members["word"].to_numpy(), []
+        matrix = np.stack(members["vector"].to_numpy()) if len(members) else np.empty((0, 1))
+        for first in range(0, len(cell) if len(members) else 0, 1024):
+            asked = cell.iloc[first : first + 1024]
+            cosines = np.stack(asked["vector"].to_numpy()) @ matrix.T
+            cosines[asked["word"].to_numpy()[:, None] == words] = -np.inf
+            best = np.argsort(-cosines, axis=1, kind="stable")[:, :top_n]
+            parts.append(pd.DataFrame({
+                "word": np.repeat(asked["word"].to_numpy(), best.shape[1]), "similar_word": words[best.ravel()],
+                "cosine": np.take_along_axis(cosines, best, axis=1).ravel(),
+            }))
+        found = pd.concat(parts) if parts else pd.DataFrame({"word": [], "similar_word": [], "cosine": []})
+        return found[np.isfinite(found["cosine"].astype(float))]
+
+    found = placed.groupBy("cell").applyInPandas(search, "word string, similar_word string, cosine double")
+    ranked = top_n_per_group(found, ["word"], [F.col("cosine").desc(), F.col("similar_word").asc()], top_n)
     return ranked.select("word", "similar_word", "cosine", "rank")

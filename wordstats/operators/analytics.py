@@ -86,12 +86,11 @@ def distinctive_words_tfidf(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) -
     """Per group, words ranked by term frequency times ln(groups in year / groups using the word)."""
     counts, groups = split_word_and_group_counts(word_and_group_counts(normalized))
     totals = groups.select(*GROUP_KEYS, F.col("total_tokens").alias("_total"))
-    groups_in_year = totals.groupBy("year").agg(F.count("*").alias("_groups"))
+    totals = totals.join(totals.groupBy("year").agg(F.count("*").alias("_groups")), "year")
     groups_with_word = counts.groupBy("year", "word").agg(F.count("*").alias("_with_word"))
     weighted = (
         counts.join(totals, list(GROUP_KEYS))
         .join(groups_with_word, ["year", "word"])
-        .join(groups_in_year, "year")
         .select(
             *GROUP_KEYS,
             "word",
@@ -118,9 +117,9 @@ def word_trend_by_year(normalized: DataFrame) -> DataFrame:
         *GROUP_KEYS, "word", "occurrences", (F.col("occurrences") / F.col("_total")).alias("relative_frequency")
     )
     earlier = freq.select(
-        (F.col("year") + 1).alias("year"), "subreddit", "word", F.col("relative_frequency").alias("_prev")
+        (F.col("year").cast("bigint") + 1).alias("year"), "subreddit", "word", F.col("relative_frequency").alias("_prev")
     )
-    earlier_groups = totals.select((F.col("year") + 1).alias("year"), "subreddit", F.lit(True).alias("_prev_group"))
+    earlier_groups = totals.select((F.col("year").cast("bigint") + 1).alias("year"), "subreddit", F.lit(True).alias("_prev_group"))
     joined = freq.join(earlier, [*GROUP_KEYS, "word"], "left").join(earlier_groups, list(GROUP_KEYS), "left")
     prev = F.when(F.col("_prev_group"), F.coalesce(F.col("_prev"), F.lit(0.0)))
     return joined.select(

@@ -78,7 +78,11 @@ def approx_score_quantiles(normalized: DataFrame, k: int = KLL_K) -> DataFrame:
 
 
 def sample_comments(raw: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """A Bernoulli sample of raw comments: every row kept with probability ``fraction``."""
+    """A sample of about ``fraction`` of the comments, by a seeded hash of their id (of their body without one).
+
+    The same comments are taken however the input is partitioned.
+    """
     if not 0.0 < fraction <= 1.0:
         raise ValueError("fraction must be in (0, 1]")
-    return raw.sample(withReplacement=False, fraction=fraction, seed=seed)
+    place = F.pmod(F.xxhash64(F.lit(seed), F.coalesce("comment_id", "body")), F.lit(1 << 20))
+    return raw.where(place < F.lit(round(fraction * (1 << 20))))

@@ -75,12 +75,17 @@ def comment_tokens(
     )
 
 
+def once(value: Column) -> Column:
+    """``value`` from a generator, so that a later filter on it does not compute it a second time."""
+    return F.explode(F.array(value))
+
+
 def drop_tokenless_comments(
     raw: DataFrame, min_length: int = DEFAULT_MIN_LENGTH, stop_words: Iterable[str] = STOP_WORDS
 ) -> DataFrame:
     """comment_id and token count of every row whose body keeps a token."""
-    counted = raw.select("comment_id", F.size(tokenize("body", min_length, stop_words)).alias("n_tokens"))
-    return counted.where(F.col("n_tokens") > 0)
+    tokenized = raw.select("comment_id", once(tokenize("body", min_length, stop_words)).alias("tokens"))
+    return tokenized.where(F.size("tokens") > 0).select("comment_id", F.size("tokens").alias("n_tokens"))
 
 
 def tokenizer_stages(
@@ -146,7 +151,9 @@ def normalize_comments(
 
     One row per valid raw row; duplicates stay. ``tokens`` is never empty.
     """
-    return tokenized_comments(raw, min_length, stop_words, markers).where(F.size("tokens") > 0)
+    tokens = once(tokenize("body", min_length, stop_words)).alias("tokens")
+    typed = valid_typed_comments(raw, markers).select("comment_id", "year", "subreddit", "score", tokens)
+    return typed.where(F.size("tokens") > 0)
 
 
 def drop_reason(

@@ -92,7 +92,7 @@ def integer_value(col: str) -> Column:
 def double_value(col: str, digits: int = 12) -> Column:
     """Canonical text of a double rounded to ``digits`` significant digits (NaN equals NaN)."""
     parsed = parse_score(col)
-    rounded = F.format_string("%." + str(digits - 1) + "e", parsed)
+    rounded = F.format_string("%." + str(digits - 1) + "e", parsed + F.lit(0.0))  # -0.0 equals 0.0
     return F.when(parsed.isNotNull(), F.concat(F.lit("d:"), rounded)).otherwise(F.concat(F.lit("s:"), F.col(col)))
 
 

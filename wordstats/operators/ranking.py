@@ -7,6 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Longest list for which Spark cuts groups before the shuffle (spark.sql.optimizer.windowGroupLimitThreshold).
+PARTIAL_LIMIT = 1000
+# Parts that a group is first cut in for longer lists.
+GROUP_PARTS = 64
+
 
 def top_n_per_group(
     df: DataFrame,
@@ -21,8 +26,13 @@ def top_n_per_group(
     a group never exceeds ``top_n`` rows. ``top_n <= 0`` keeps nothing.
     Filtering a ``row_number`` directly lets Spark plan a partial
     ``WindowGroupLimit`` before the shuffle, so each task sends at most
-    ``top_n`` rows per group even when one group is very large.
+    ``top_n`` rows per group even when one group is very large. Spark does so
+    up to a limit of its own; for longer lists each group is first cut in parts.
     """
+    if top_n > PARTIAL_LIMIT:
+        part = Window.partitionBy(*keys, F.pmod(F.xxhash64(*df.columns), F.lit(GROUP_PARTS))).orderBy(*order)
+        df = df.withColumn("_place_in_part", F.row_number().over(part)).where(F.col("_place_in_part") <= F.lit(int(top_n)))
+        df = df.drop("_place_in_part")
     window = Window.partitionBy(*keys).orderBy(*order)
     ranked = df.withColumn(rank_col, F.row_number().over(window))
     return ranked.where(F.col(rank_col) <= F.lit(int(top_n)))

@@ -36,7 +36,7 @@ def unit_vectors(normalized: DataFrame) -> DataFrame:
     """(year, subreddit, word, w): occurrences scaled so each group's vector has length 1."""
     counts = word_counts(normalized)
     norms = counts.groupBy("year", "subreddit").agg(
-        F.sqrt(F.sum(F.col("occurrences") * F.col("occurrences"))).alias("_norm")
+        F.sqrt(F.sum(F.pow(F.col("occurrences").cast("double"), F.lit(2.0)))).alias("_norm")
     )
     return counts.join(norms, ["year", "subreddit"]).select(
         "year", "subreddit", "word", (F.col("occurrences") / F.col("_norm")).alias("w")

@@ -50,8 +50,8 @@ def validate_stored_report(report: DataFrame, tolerance: float = 1e-12) -> DataF
     duplicate = copies.groupBy(*GROUP).agg(F.sum(F.col("_copies") - 1).alias("rows"))
 
     good = copies.where(F.col("_parsable"))
-    expected = F.col("_occurrences") / F.col("_total_tokens")
-    off = F.abs(F.col("_relative_frequency") - expected) > F.lit(tolerance) * F.abs(expected)
+    expected = F.try_divide("_occurrences", "_total_tokens")  # null without tokens, when no frequency is right
+    off = F.coalesce(F.abs(F.col("_relative_frequency") - expected) > F.lit(tolerance) * F.abs(expected), F.lit(True))
     bad_frequency = good.groupBy(*GROUP).agg(F.count(F.when(off, 1)).alias("rows"))
 
     triples = good.groupBy(*GROUP, "comments", "avg_score", "total_tokens").agg(F.count("*").alias("_n"))

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 KEYS = ("subreddit", "word")
+BATCH_SCHEMA = "subreddit string, word string, occurrences bigint, year int"
 
 
 def _committed_years(spark: SparkSession, folder: str) -> list[int]:
@@ -44,9 +45,11 @@ def yearly_word_counts(normalized: DataFrame) -> DataFrame:
 
 
 def stage_batches(normalized: DataFrame, folder: str) -> str:
-    """Store the per-year counts partitioned by year; returns their path."""
+    """Store the counts of years not merged yet, partitioned by year; returns their path."""
     path = f"{folder}/batches"
-    yearly_word_counts(normalized).write.mode("overwrite").partitionBy("year").parquet(path)
+    merged = _committed_years(normalized.sparkSession, folder)
+    waiting = normalized.where(~F.col("year").isin(merged)) if merged else normalized
+    yearly_word_counts(waiting).write.mode("overwrite").partitionBy("year").parquet(path)
     return path
 
 
@@ -58,7 +61,7 @@ def merge_batch(spark: SparkSession, folder: str, batches: str, year: int) -> bo
     if done and year < max(done):
         raise ValueError(f"batch {year} is older than the merged batch {max(done)}")
     batch = (
-        spark.read.parquet(batches)
+        spark.read.schema(BATCH_SCHEMA).parquet(batches)
         .where(F.col("year") == year)
         .select(*KEYS, "occurrences", F.lit(year).alias("first_year"), F.lit(year).alias("last_year"),
                 F.lit(1).alias("years"))
@@ -85,7 +88,7 @@ def merge_batch(spark: SparkSession, folder: str, batches: str, year: int) -> bo
 def merge_all(spark: SparkSession, normalized: DataFrame, folder: str) -> DataFrame:
     """Merge every year of ``normalized`` in ascending order; returns the final table."""
     batches = stage_batches(normalized, folder)
-    years = sorted(r.year for r in spark.read.parquet(batches).select("year").distinct().collect())
+    years = sorted(r.year for r in spark.read.schema(BATCH_SCHEMA).parquet(batches).select("year").distinct().collect())
     for year in years:
         merge_batch(spark, folder, batches, year)
     return current_table(spark, folder)

@@ -10,14 +10,13 @@ Three plan shapes compute the same rows:
 * :func:`report_shared` normalizes once into a repartitioned, persisted
   table that all aggregates reuse. The caller releases it after its action.
 * :func:`report_one_pass` (the default of :func:`top_words_report`) needs no
-  cache: one scan, one tokenizer pass, and one aggregate per (group, word)
-  that also carries each comment's score and token count on its first
-  token. The group measures are a second, partially aggregated roll-up of
-  that aggregate, and the words are ranked before the join.
-
-All three rank before or after joining only on group keys, cut with a
-partial ``WindowGroupLimit`` and never hold a group's vocabulary in one
-task, so a very large community is no bottleneck.
+  cache and no join: one scan, one tokenizer pass, and one aggregate with a
+  row per (group, word) and one per group. A single window per group ranks
+  the group's own row first and its words after it, and hands the group's
+  measures to the words that it keeps.
+
+All three cut groups with a partial ``WindowGroupLimit`` and never hold a
+group's vocabulary in one task, so a very large community is no bottleneck.
 """
 
 from __future__ import annotations

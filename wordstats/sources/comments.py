@@ -45,28 +45,15 @@ def select_raw_columns(raw: DataFrame, columns=RAW_COLUMNS) -> DataFrame:
     return raw.select(*[pick(c) for c in columns])
 
 
-def spread_input(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread rows over the cluster when the files give fewer splits than cores.
-
-    Tokenizing is the costly step of every job and runs in the scan's tasks.
-    Large inputs already split into many more tasks than there are cores,
-    and then nothing changes; a small or unsplittable input (one Parquet row
-    group, one gzip file) is round-robin repartitioned so every core works.
+def read_raw_comments(
+    spark: SparkSession, path: str, fmt: str = "csv", partitions: int | None = None, **options: str
+) -> DataFrame:
+    """Raw comments from ``path`` as text: comment_id, year, subreddit, score, body.
+
+    Tokenizing runs in the tasks that read the input. ``partitions`` deals the
+    rows out to that many tasks first, for inputs that Spark cannot split (one
+    gzip file, one Parquet row group).
     """
-    try:
-        target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access (Spark Connect) keep the input's splits
-        return df
-    if splits < target:
-        return df.repartition(target)
-    return df
-
-
-def read_raw_comments(spark: SparkSession, path: str, fmt: str = "csv", **options: str) -> DataFrame:
-    """Raw comments from ``path`` as text: comment_id, year, subreddit, score, body."""
-    if fmt == "csv":
-        raw = read_raw_csv(spark, path, **options)
-    else:
-        raw = spark.read.format(fmt).options(**options).load(path)
-    return spread_input(select_raw_columns(raw))
+    raw = read_raw_csv(spark, path, **options) if fmt == "csv" else spark.read.format(fmt).options(**options).load(path)
+    comments = select_raw_columns(raw)
+    return comments.repartition(partitions) if partitions else comments

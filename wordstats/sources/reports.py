@@ -32,19 +32,22 @@ def read_stored_report(spark: SparkSession, path: str, fmt: str = "csv") -> Data
     return align_report(stored)
 
 
+def in_one_sorted_partition(report: DataFrame) -> DataFrame:
+    """The report's columns and rows in published order, all in one partition."""
+    return report.select(*REPORT_COLUMNS).repartition(1).sortWithinPartitions(*REPORT_ORDER)
+
+
 def write_report_csv(report: DataFrame, path: str) -> None:
     """Write the report as one headed CSV file in its published order.
 
-    The sort runs distributed (range partitioning) and ``coalesce(1)`` then
-    concatenates the sorted ranges in one writer task, so no single task
-    sorts the whole report. ``overwrite`` replaces earlier output; Spark's
-    commit protocol only publishes the folder once the job succeeds, so a
-    rerun after a stop rewrites the whole output.
+    One task writes the file, so it also sorts the rows, spilling to disk where
+    they exceed its memory; the report has a bounded number of rows per group.
+    ``overwrite`` replaces earlier output; Spark's commit protocol only
+    publishes the folder once the job succeeds, so a rerun after a stop
+    rewrites the whole output.
     """
     (
-        report.select(*REPORT_COLUMNS)
-        .orderBy(*REPORT_ORDER)
-        .coalesce(1)
+        in_one_sorted_partition(report)
         .write.mode("overwrite")
         .option("header", "true")
         .option("escape", '"')

@@ -36,19 +36,13 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/wordstats/{job}/{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` to the shared checkpoint folder and cut its lineage.
+def materialize(df: DataFrame, job: str = "tables") -> DataFrame:
+    """Write ``df`` once as Parquet under the shared checkpoint folder and read it back.
 
-    For small results that later steps read more than once: they are
-    computed once, and a lost executor does not force recomputing them
-    from the raw input.
+    For tables that later steps read more than once. The files cut the
+    lineage, so a lost executor does not force recomputing them from the raw
+    input, and each reader takes only the columns it needs.
     """
-    spark = df.sparkSession
-    root = checkpoint_root(spark)
-    try:
-        context = spark.sparkContext
-    except Exception:  # Spark Connect checkpoints through the server's own setting
-        context = None
-    if context is not None and not context.getCheckpointDir():
-        context.setCheckpointDir(root)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
