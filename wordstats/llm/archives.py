@@ -27,6 +27,8 @@ ARC_FIELDS = {
     "2": ["url", "ip", "date", "type", "status", "checksum", "location", "offset", "file", "length"],
 }
 RECORDS_PER_FILE = 4096
+#: Parsed records that a task hands on at once.
+BATCH_RECORDS = 512
 CRLF = "\r\n"
 SAME_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORD = "archive_id long, offset long, url string, ip string, date string, type string, head binary, payload binary, payload_bytes long, digest string"
@@ -62,16 +64,19 @@ def parse_archives(archives: DataFrame) -> DataFrame:
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = []
         for batch in batches:
             for archive_id, content in zip(batch["archive_id"], batch["content"], strict=True):
-                rows = []
                 for offset, header, block in arc_records(content or b""):
                     head, gap, payload = block.partition(b"\r\n\r\n") if block.startswith(b"HTTP/") else (b"", b"", block)
                     d = header["date"].ljust(14, "0")
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
                     rows.append((archive_id, offset, header["url"], header["ip"], date, header["type"], head + gap, payload, len(payload), payload_digest(payload)))
-                if rows:
+                if len(rows) >= BATCH_RECORDS:
                     yield pd.DataFrame(rows)
+                    rows = []
+        if rows:
+            yield pd.DataFrame(rows)
 
     return archives.select("archive_id", "content").mapInPandas(parse, RECORD)
 
