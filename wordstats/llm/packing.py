@@ -12,6 +12,7 @@ from __future__ import annotations
 import base64
 import heapq
 import os
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -33,6 +34,10 @@ BLOCK_WINDOWS = 128
 END_OF_TEXT = "<|endoftext|>"
 #: Pre-tokenization of the byte-level vocabulary: contractions, words, numbers, other runs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: White space of the pattern above, which Python's own class exceeds by four control characters.
+WHITE_SPACE = re.compile(r"[^\S\x1c-\x1f]++")
+#: Runs of white space from this length are tokenized apart from the text around them.
+LONG_SPACE = 10_000
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -40,12 +45,28 @@ PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id lon
 def load_encoder(ranks_path: str) -> Callable[[str], list[int]]:
     """Text to token ids by a file of byte-pair ranks (``<base64 token> <id>`` a line).
 
-    The end-of-text marker written out in a text is its special id.
+    The end-of-text marker written out in a text is its special id. The
+    tokenizer's pattern gives up on very long runs of white space; a text with
+    one is cut where the pattern would cut it.
     """
     with open(ranks_path, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines if line.strip())}
     encoding = tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={END_OF_TEXT: END_ID})
-    return lambda text: encoding.encode(text, allowed_special="all")
+    spaces = tiktoken.Encoding("white_space", pat_str=r"\s+", mergeable_ranks=ranks, special_tokens={})
+
+    def encode(text: str) -> list[int]:
+        try:
+            return encoding.encode(text, allowed_special="all")
+        except ValueError:
+            ids, at = [], 0
+            for run in WHITE_SPACE.finditer(text):
+                if len(run[0]) >= LONG_SPACE:
+                    end = run.end() if run.end() == len(text) else run.end() - 1
+                    ids += encoding.encode(text[at : run.start()], allowed_special="all") + spaces.encode(text[run.start() : end])
+                    at = end
+            return ids + encoding.encode(text[at:], allowed_special="all")
+
+    return encode
 
 
 def default_ranks_path() -> str:
