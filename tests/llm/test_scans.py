@@ -58,6 +58,11 @@ def test_entities_equal_plain_patterns(text):
     assert disclosure.find_entities(text) == sorted(want, key=lambda x: (x[0], list(rules).index(x[2])))
 
 
+def test_very_long_texts_take_time_in_proportion():
+    assert disclosure.find_entities("1" * 1_000_000 + " 10.0.0.1") == [(1_000_001, 1_000_009, "ip")]
+    assert len(disclosure.find_mentions("jo@mail.example " * 5000)) == 5000
+
+
 def test_terms_that_reveal_an_entity(spark):
     filler = ["some common words stand here", "other common words stand there", "words common to all of them"]
     texts = [f"{filler[i % 3]} {i} gardener Quillfeather jo.do@mail.example.com {filler[i % 2]}" for i in range(6)]

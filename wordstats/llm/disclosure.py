@@ -11,6 +11,7 @@ that reveal too large a share are generalised or removed.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
 
@@ -25,7 +26,8 @@ KINDS = ("email", "ip", "card", "phone")
 TERM = "term"
 MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+#: Starts only where a run of digits does, so that long runs are read once.
+IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
@@ -80,10 +82,13 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 def find_mentions(text: str) -> list[dict]:
     """The entities of a text, each with the words around it that are not part of an entity."""
     entities = find_entities(text)
-    mentions = []
+    starts = [e[0] for e in entities]
+    mentions, first = [], 0
     for start, end, kind in entities:
         low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-        others = [e for e in entities if e[0] < high and e[1] > low]
+        while entities[first][1] <= low:
+            first += 1
+        others = entities[first : bisect_left(starts, high)]
         around = [
             (a, b) for a, b in ((m.start() + low, m.end() + low) for m in WORD.finditer(text[low:high]))
             if (a > low or not low) and (b < high or high == len(text)) and all(b <= x or a >= y for x, y, _ in others)
