@@ -99,6 +99,13 @@ def test_line_dedup_keeps_lines_of_smallest_document(docs, texts):
         assert (got[i].text, got[i].n_lines, got[i].n_dropped) == ("\n".join(kept), len(lines), len(lines) - len(kept))
 
 
+def test_line_dedup_of_a_very_long_text(spark):
+    lines = [f"line number {i}" for i in range(60_000)]
+    docs = spark.createDataFrame([(1, "\n".join(lines[::2])), (2, "\n".join(lines))], "doc_id long, text string")
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.text) for r in line_dedup.dedupe_lines(docs).collect()}
+    assert got == {1: (30_000, 0, "\n".join(lines[::2])), 2: (60_000, 30_000, "\n".join(lines[1::2]))}
+
+
 def test_quality_measures(docs, texts, spark):
     trusted = spark.createDataFrame([(i,) for i in range(20, 70)], "doc_id long")
     got = {r.doc_id: r for r in quality.judge_documents(docs, trusted).collect()}
@@ -147,6 +154,15 @@ def test_packing_is_an_exact_round_trip(docs, texts):
         assert sum(n for _, n in spans) <= packing.CAPACITY
 
 
+@pytest.mark.parametrize("text", [" " * 1_100_000, "a\n" + "\n" * 1_100_000 + "b  c", "x" + "\t " * 600_000 + " <|endoftext|> y"])
+def test_long_white_space_has_the_same_tokens(text):
+    from tokenizers import Tokenizer
+
+    ranks = packing.default_ranks_path()
+    reference = Tokenizer.from_file(ranks.replace(".tiktoken", ".json"))
+    assert packing.load_encoder(ranks)(text) == reference.encode(text, add_special_tokens=False).ids
+
+
 def test_packed_windows_are_nearly_equal_and_full():
     rng = random.Random(5)
     sizes = [rng.randrange(1, 1024) for _ in range(250)] + [64] * 200

@@ -7,6 +7,7 @@ import string
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wordstats.llm.quality import let
 from wordstats.llm.store import stored
 
 MIN_CHARS = 10
@@ -50,9 +51,9 @@ def dedupe_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_documents: int
         .groupBy("doc_id").agg(F.collect_set("position").alias("_lost"))
     )
     parts = F.split("text", "\n")
-    kept = F.filter(parts, lambda line, i: ~F.array_contains("_lost", i))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), "_lost")
     return texts.join(losses, "doc_id", "left").withColumns({
         "n_lines": F.size(parts).cast("long"),
         "n_dropped": F.when(F.col("_lost").isNull(), 0).otherwise(F.size("_lost")).cast("long"),
-        "text": F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")),
+        "text": F.when(F.col("_lost").isNull(), F.col("text")).otherwise(F.array_join(let(parts, lambda p: F.transform(kept, lambda i: F.get(p, i))), "\n")),
     }).drop("_lost")
