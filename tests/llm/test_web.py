@@ -103,3 +103,9 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     got = {r.vec_id: (r.n_links, r.component_id, r.kept) for r in embedding_dedup.link_vectors(table).collect()}
     assert got == {i: (len(links[i]), root[i], root[i] == i) for i in links}
     assert embedding_dedup.link_vectors(table.limit(0)).count() == 0
+
+
+def test_repeated_embedding_rows_are_one_vector(spark):
+    rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
+    got = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert sorted((r.vec_id, r.n_links, r.component_id) for r in got) == [(1, 1, 1), (1, 1, 1), (2, 1, 1), (3, 0, 3)]

@@ -107,13 +107,13 @@ def link_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     Vectors (``vec_id``, ``embedding``, ``label``) are linked when their labels
     and dimensions are equal and their cosine is ``min_cosine`` or more. Rows
     that cannot be compared (see ``usable_vectors``, or null labels) link with
-    nothing. ``vec_id`` is unique.
+    nothing. Exact copies of a row count as one vector and each keep their row.
 
     Equal vectors are compared once and counted by their number. A label's
     vectors are dealt into parts, and each pair of parts is a task of its own,
     which returns counts and one link per vector, not the pairs.
     """
-    vectors = stored(usable_vectors(table), "embeddings")
+    vectors = stored(usable_vectors(table).distinct(), "embeddings")
     alike = ["label", "vector"]
     firsts = stored(vectors.groupBy(*alike).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "embeddings")
     kind = ["label", "n"]
