@@ -72,9 +72,9 @@ def parse_archives(archives: DataFrame) -> DataFrame:
                     d = header["date"].ljust(14, "0")
                     date = f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z"
                     rows.append((archive_id, offset, header["url"], header["ip"], date, header["type"], head + gap, payload, len(payload), payload_digest(payload)))
-                if len(rows) >= BATCH_RECORDS:
-                    yield pd.DataFrame(rows)
-                    rows = []
+                    if len(rows) >= BATCH_RECORDS:
+                        yield pd.DataFrame(rows)
+                        rows = []
         if rows:
             yield pd.DataFrame(rows)
 
@@ -159,6 +159,9 @@ def read_warcs(spark: SparkSession, path: str) -> DataFrame:
                         digest = header["warc-payload-digest"].removeprefix("sha1:")
                         size = next((int(x.split(b":")[1]) for x in head.split(b"\r\n") if x.lower().startswith(b"content-length:")), None)
                     rows.append((header["warc-record-id"][1:-1], kind, header["warc-target-uri"], size, digest or payload_digest(payload), header.get("warc-refers-to", "<>")[1:-1] or None, payload))
+                    if len(rows) >= BATCH_RECORDS:
+                        yield pd.DataFrame(rows)
+                        rows = []
                 if rows:
                     yield pd.DataFrame(rows)
 
