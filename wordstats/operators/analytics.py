@@ -243,32 +243,29 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N, see
 def word_frequency_series(normalized: DataFrame, words: Iterable[str]) -> DataFrame:
     """Count and relative frequency of each listed word in every group, 0 when absent.
 
-    The word list is a small parameter: one aggregate per group sums, for
-    every listed word, how often it occurs in each comment's tokens, next to
-    the group's token total, and the per-word sums are then unpivoted into
-    rows. The input is read once and nothing is joined.
+    The word list is a small parameter. Each comment's tokens are filtered by
+    it once; only listed words and the comment's token total go on to the
+    counts, so the work does not grow with the length of the list.
     """
     listed = sorted(set(words))
-
-    def equal_to(word: str):
-        return lambda token: token == F.lit(word)
-
-    sums = [
-        F.sum(F.size(F.filter("tokens", equal_to(w)))).cast("bigint").alias(f"_w{i}") for i, w in enumerate(listed)
-    ]
-    per_group = normalized.groupBy(*GROUP_KEYS).agg(
-        F.sum(F.size("tokens")).cast("bigint").alias("total_tokens"), *sums
+    total = F.struct(F.lit(None).cast("string").alias("word"), F.size("tokens").alias("n"))
+    found = F.transform(
+        F.filter("tokens", lambda token: token.isin(listed)), lambda token: F.struct(token.alias("word"), F.lit(1).alias("n"))
+    )
+    counted = (
+        normalized.select(*GROUP_KEYS, F.explode(F.concat(F.array(total), found)).alias("_p"))
+        .groupBy(*GROUP_KEYS, F.col("_p.word").alias("word"))
+        .agg(F.sum("_p.n").alias("n"))
+    )
+    named = F.when(F.col("word").isNotNull(), F.struct("word", "n"))
+    per_group = counted.groupBy(*GROUP_KEYS).agg(
+        F.max(F.when(F.col("word").isNull(), F.col("n"))).alias("total_tokens"),
+        F.map_from_entries(F.collect_list(named)).alias("_counts"),
     )
-    if not listed:
-        return per_group.select(
-            *GROUP_KEYS, F.lit(None).cast("string").alias("word"), F.lit(0).cast("bigint").alias("occurrences"),
-            "total_tokens", F.lit(0.0).alias("relative_frequency"),
-        ).where(F.lit(False))
-    pairs = F.array(*[F.struct(F.lit(w).alias("word"), F.col(f"_w{i}").alias("n")) for i, w in enumerate(listed)])
-    rows = per_group.select(*GROUP_KEYS, "total_tokens", F.explode(pairs).alias("_p"))
-    occurrences = F.coalesce(F.col("_p.n"), F.lit(0)).cast("bigint")
+    rows = per_group.withColumn("word", F.explode(F.array(*map(F.lit, listed)).cast("array<string>")))
+    occurrences = F.coalesce(F.col("_counts")[F.col("word")], F.lit(0)).cast("bigint")
     return rows.select(
-        *GROUP_KEYS, F.col("_p.word").alias("word"), occurrences.alias("occurrences"), "total_tokens",
+        *GROUP_KEYS, "word", occurrences.alias("occurrences"), "total_tokens",
         (occurrences / F.col("total_tokens")).alias("relative_frequency"),
     )
 
