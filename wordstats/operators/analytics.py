@@ -193,7 +193,8 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N, see
     * A pair found in one comment (count 1) can only rank through the
       alphabetical tie-break. If it ranks, it is among its own comment's
       ``top_n`` alphabetically smallest pairs; otherwise those smaller pairs
-      would rank above it. Those pairs join the candidates with count 1.
+      would rank above it. Those pairs join the candidates with count 1, in
+      groups whose ``floor`` does not already rule them out.
 
     The word sets are checkpointed with a row id, since several steps read them.
     """
@@ -223,13 +224,14 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N, see
     seeded = top_n_per_group(
         pair_counts(restricted_sets(seeds)), GROUP_KEYS, [F.col("comments").desc()], top_n, rank_col="_r"
     )
-    floors = seeded.where(F.col("_r") == top_n).select(*GROUP_KEYS, F.col("comments").alias("_floor"))
+    floors = materialize(seeded.where(F.col("_r") == top_n).select(*GROUP_KEYS, F.col("comments").alias("_floor")))
     threshold = F.greatest(F.lit(2), F.coalesce(F.col("_floor"), F.lit(0)))
     frequent = spread.join(floors, list(GROUP_KEYS), "left").where(F.col("_df") >= threshold).select(
         *GROUP_KEYS, "word"
     )
     repeated = pair_counts(restricted_sets(frequent))
-    smallest = _pairs(sets, GROUP_KEYS, "_set", limit=max(int(top_n), 0)).select(
+    open_sets = sets.join(floors.where(F.col("_floor") >= 2), list(GROUP_KEYS), "left_anti")
+    smallest = _pairs(open_sets, GROUP_KEYS, "_set", limit=max(int(top_n), 0)).select(
         *GROUP_KEYS, "word_a", "word_b", F.lit(1).cast("bigint").alias("comments")
     )
     candidates = repeated.unionByName(smallest).groupBy(*GROUP_KEYS, "word_a", "word_b").agg(

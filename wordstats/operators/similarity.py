@@ -16,8 +16,11 @@ Instead this uses prefix filtering, which is exact:
    first, and by Cauchy-Schwarz their dot product is below that suffix's
    norm. So candidate pairs come only from words in both prefixes, which
    are mostly rare words used by few groups.
-4. Each candidate's cosine is computed exactly from all shared words and
-   kept if it reaches the threshold.
+4. The words in both prefixes already give a part of the dot product, and
+   the norms of what follows them bound the rest. Pairs that cannot reach
+   ``min_cosine`` are dropped before any whole vocabulary is looked up.
+5. Each remaining pair's cosine is computed exactly from all shared words
+   and kept if it reaches the threshold.
 """
 
 from __future__ import annotations
@@ -31,6 +34,10 @@ from wordstats.storage import materialize
 # Slack on the prefix rule so rounding never drops a true pair; it only adds candidates.
 _PREFIX_SLACK = 1e-9
 
+# Prefixes go on until the suffix norm is below this share of ``min_cosine``: longer prefixes
+# match more words, but leave less of the dot product open.
+PREFIX_SHARE = 0.8
+
 
 def unit_vectors(normalized: DataFrame) -> DataFrame:
     """(year, subreddit, word, w): occurrences scaled so each group's vector has length 1."""
@@ -44,19 +51,32 @@ def unit_vectors(normalized: DataFrame) -> DataFrame:
 
 
 def candidate_pairs(vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """(year, a, b) pairs, a < b, whose prefixes share at least one word."""
+    """(year, a, b) pairs, a < b, that share a prefix word and may reach ``min_cosine``."""
     spread = vectors.groupBy("year", "word").agg(F.count("*").alias("_groups"))
     ordered = vectors.join(spread, ["year", "word"])
+    group = Window.partitionBy("year", "subreddit")
     # Running sum from the end of the order: the norm squared of the suffix starting at each word.
-    from_end = Window.partitionBy("year", "subreddit").orderBy(F.col("_groups").desc(), F.col("word").desc())
+    from_end = group.orderBy(F.col("_groups").desc(), F.col("word").desc())
     tail = F.sum(F.col("w") * F.col("w")).over(from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    prefix = ordered.withColumn("_tail", tail).where(
-        F.col("_tail") >= F.lit(min_cosine * min_cosine - _PREFIX_SLACK)
-    ).select("year", "word", "subreddit")
-    left = prefix.select("year", "word", F.col("subreddit").alias("a"))
-    right = prefix.select("year", "word", F.col("subreddit").alias("b"))
-    pairs = left.join(right, ["year", "word"]).where(F.col("a") < F.col("b"))
-    return pairs.select("year", "a", "b").distinct()
+    limit = PREFIX_SHARE * min_cosine
+    prefix = (
+        ordered.withColumn("_tail", tail).where(F.col("_tail") >= F.lit(limit * limit - _PREFIX_SLACK))
+        .withColumn("_after", F.greatest(F.col("_tail") - F.col("w") * F.col("w"), F.lit(0.0)))
+        .withColumn("_suffix", F.min("_after").over(group))
+    )
+    left, right = (
+        prefix.select("year", "word", *[F.col(c).alias(f"{c}_{side}") for c in ("subreddit", "w", "_after", "_suffix")])
+        for side in ("a", "b")
+    )
+    shared = left.join(right, ["year", "word"]).where(F.col("subreddit_a") < F.col("subreddit_b"))
+    # No word between the last shared prefix word and the end of the shorter prefix is in both groups.
+    rest = F.least(
+        F.min(F.sqrt(F.col("_after_a") * F.col("_after_b"))), F.sqrt(F.max(F.greatest("_suffix_a", "_suffix_b")))
+    )
+    pairs = shared.groupBy("year", F.col("subreddit_a").alias("a"), F.col("subreddit_b").alias("b")).agg(
+        (F.sum(F.col("w_a") * F.col("w_b")) + rest).alias("_most")
+    )
+    return pairs.where(F.col("_most") >= F.lit(min_cosine - _PREFIX_SLACK)).select("year", "a", "b")
 
 
 def subreddit_similarity(normalized: DataFrame, min_cosine: float = 0.5) -> DataFrame:
