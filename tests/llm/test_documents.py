@@ -133,6 +133,16 @@ def test_quality_prefers_texts_like_the_trusted(spark):
     assert sum(r.kept == (r.doc_id < 200) for r in held_out) / len(held_out) > 0.95
 
 
+def test_quality_on_labels_that_it_was_not_fitted_with(spark, data_dir):
+    tables = data_dir + "/sf0.1"
+    labels = spark.read.parquet(tables + "/labels.parquet").where("quality is not null")
+    fitted = quality.trusted_documents(labels.where("xxhash64(doc_id) % 2 = 0"))
+    judged = quality.judge_documents(spark.read.parquet(tables + "/documents.parquet"), fitted)
+    rows = judged.join(labels.where("xxhash64(doc_id) % 2 <> 0"), "doc_id").where("not base_failed or quality = 0").collect()
+    good, bad = ([r.kept for r in rows if r.quality == q] for q in (1, 0))
+    assert sum(good) >= 0.99 * len(good) and sum(bad) <= 0.3 * len(bad)
+
+
 def test_packing_is_an_exact_round_trip(docs, texts):
     import os
 

@@ -15,8 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 10_000
-#: Added to every bucket's count, so an n-gram that no trusted document has costs a finite amount.
+#: Added to every bucket's count in the corpus.
 SMOOTHING = 1.0
+#: The trusted documents' shares start from this many n-grams spread like the corpus, so that few trusted
+#: documents say little, and good texts unlike them are not rejected for it.
+PRIOR_NGRAMS = 100_000
 #: Texts whose mean log-likelihood ratio is lower are rejected.
 MIN_SCORE = -0.1
 #: At most so many trusted documents are read for the target, those with the smallest hashed ids.
@@ -80,9 +83,13 @@ def importance_weights(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKE
         .groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("n_trusted"))
     )
     found = {row.bucket: (row.n_trusted, row.n) for row in counts.collect()}
-    n_trusted, n = (SMOOTHING * buckets + sum(c[k] for c in found.values()) for k in (0, 1))
-    smoothed = ((found.get(b, (0, 0))[0] + SMOOTHING, found.get(b, (0, 0))[1] + SMOOTHING) for b in range(buckets))
-    return [round(math.log(a / n_trusted) - math.log(b / n), 4) for a, b in smoothed]
+    n_trusted, n = (sum(c[k] for c in found.values()) for k in (0, 1))
+
+    def weight(trusted_count: int, count: int) -> float:
+        share = (count + SMOOTHING) / (n + SMOOTHING * buckets)
+        return round(math.log((trusted_count / share + PRIOR_NGRAMS) / (n_trusted + PRIOR_NGRAMS)), 4)
+
+    return [weight(*found.get(b, (0, 0))) for b in range(buckets)]
 
 
 def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS, min_score: float = MIN_SCORE) -> DataFrame:
@@ -97,7 +104,8 @@ def judge_documents(docs: DataFrame, trusted: DataFrame, buckets: int = BUCKETS,
 
     A null or empty text has no words, a null score, and is not kept. Columns
     of ``docs`` with one of these names are replaced. Repeated rows are judged
-    each; with no trusted documents every score is about 0.
+    each; with no trusted documents every score is 0, and with few of them all
+    scores are close to it, so that only the rules decide.
     """
     weights = F.split(F.lit(",".join(map(str, importance_weights(docs, trusted, buckets)))), ",").cast("array<double>")
 
