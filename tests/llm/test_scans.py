@@ -75,3 +75,14 @@ def test_terms_that_reveal_an_entity(spark):
     clean = {r.doc_id: r.text for r in disclosure.sanitise(docs, found).collect()}
     assert "Quill" not in clean[0] and "[email]" in clean[0] and clean[50] == texts[50] and clean[206] is None
     assert disclosure.find_disclosures(docs.limit(0)).count() == 0
+
+
+def test_terms_of_an_entity_in_a_single_document(spark):
+    copied = "ask the baker Thistlewood at 10.0.0.7 for common words"
+    texts = ["common words of the gardener Quillfeather jo.do@mail.example.com and words", copied, copied, copied]
+    texts += [f"ask the baker and the gardener at {i} for common words and of all" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: [(texts[r.doc_id][s.start : s.end], s.action) for s in r.spans] for r in disclosure.find_disclosures(docs).collect()}
+    assert got[0] == [("Quillfeather", "generalise"), ("jo.do@mail.example.com", "remove")]
+    assert all(got[i] == [("Thistlewood", "generalise"), ("10.0.0.7", "remove")] for i in (1, 2, 3))
+    assert not any(got[i] for i in range(4, len(texts)))

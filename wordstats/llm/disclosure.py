@@ -35,8 +35,8 @@ WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 #: Words taken on either side of an entity, and the characters they are looked for in.
 CONTEXT_WORDS = 8
 CONTEXT_CHARS = 160
-#: A term needs so many different contexts with an entity before it can be said to reveal it.
-MIN_CONTEXTS = 3
+#: Documents without the entity that every term is taken to have besides its own, so that few documents prove less than many.
+UNSEEN_DOCUMENTS = 1
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
 GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
@@ -124,26 +124,29 @@ def document_counts(docs: DataFrame) -> DataFrame:
 def revealing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
     """Pairs of ``entity`` and ``word`` in which the word gives the entity away, with the ``action`` to take.
 
-    ``mentions`` has ``doc_id``, ``entity`` and ``context``. Contexts of the
-    same words count once toward the support of a pair, so copies of one text
-    are no evidence.
+    ``mentions`` has ``doc_id``, ``entity`` and ``context``. How likely a
+    document with the word holds the entity is estimated with
+    UNSEEN_DOCUMENTS more documents that do not: a word seen once, with the
+    entity, is generalised, and is removed only when more documents agree.
+    Contexts of the same words count once, so copies of one text are no more
+    evidence than the text.
     """
     words = F.transform("context", lambda w: w["word"])
-    pairs = (
-        mentions.select("doc_id", "entity", F.xxhash64(words).alias("context_id"), F.explode(F.array_distinct(words)).alias("word"))
-        .groupBy("entity", "word", "context_id").agg(F.count_distinct("doc_id").alias("documents"))
-        .groupBy("entity", "word").agg(F.sum("documents").alias("both"), F.count("*").alias("contexts"))
-        .where(F.col("contexts") >= MIN_CONTEXTS)
+    seen = mentions.select("doc_id", "entity", "context", F.xxhash64(words).alias("context_id"))
+    counted = (F.count_distinct("doc_id").alias("both"), F.count_distinct("context_id").alias("contexts"))
+    pairs = seen.select("doc_id", "entity", "context_id", F.explode(F.array_distinct(words)).alias("word")).groupBy("entity", "word").agg(*counted)
+    entities = seen.groupBy("entity").agg(
+        F.count_distinct("doc_id").alias("entity_documents"), F.count_distinct("context_id").alias("entity_contexts")
     )
-    entities = mentions.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_documents"))
     total = docs.count()
-    known = F.least("both", "entity_documents", "documents")
-    revealed = F.log(known * F.lit(float(total)) / (F.col("entity_documents") * F.col("documents")))
-    content = F.log(F.lit(float(total)) / F.col("entity_documents"))
+    both = F.least("both", "documents")
+    different = F.least("both", "contexts")
+    likely = different * both / (different * F.col("documents") + UNSEEN_DOCUMENTS * both)
+    rate = F.least("entity_documents", "entity_contexts") / F.lit(float(total))
     return (
         stored(pairs, "disclosure").join(entities, "entity").join(document_counts(docs), "word")
         .where(F.col("entity_documents") < total)
-        .withColumn("share", revealed / content)
+        .withColumn("share", F.log(likely / rate) / -F.log(rate))
         .where(F.col("share") >= GENERALISE_FROM)
         .select("entity", "word", F.when(F.col("share") >= REMOVE_FROM, "remove").otherwise("generalise").alias("action"))
     )
