@@ -86,3 +86,14 @@ def test_terms_of_an_entity_in_a_single_document(spark):
     assert got[0] == [("Quillfeather", "generalise"), ("jo.do@mail.example.com", "remove")]
     assert all(got[i] == [("Thistlewood", "generalise"), ("10.0.0.7", "remove")] for i in (1, 2, 3))
     assert not any(got[i] for i in range(4, len(texts)))
+
+
+def test_terms_far_from_their_entity(spark):
+    between = "common words of all " * 200
+    texts = [f"Quillfeather {between} jo.do@mail.example.com {between} quillfeather, x", "Thistlewood"]
+    texts += [f"{i} common words of all and x" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = disclosure.find_disclosures(docs)
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found.collect()}
+    assert got[0] == ["Quillfeather", "jo.do@mail.example.com", "quillfeather"] and not any(got[i] for i in range(1, len(texts)))
+    assert "uillfeather" not in disclosure.sanitise(docs, found).where("doc_id = 0").first().text

@@ -1,8 +1,8 @@
-"""Personal data in texts, and the words around it that would give it away.
+"""Personal data in texts, and the words beside it that would give it away.
 
 Addresses, numbers and the like are found by their form and are the protected
-entities. Removing them is not enough when words nearby occur hardly anywhere
-else: the corpus then still tells who is meant. For a term and an entity, the
+entities. Removing them is not enough when other words of their documents occur
+hardly anywhere else: the corpus then still tells who is meant. For a term and an entity, the
 pointwise mutual information of their documents is what the term reveals of the
 entity, and the entity's information content is all there is to reveal. Terms
 that reveal too large a share are generalised or removed.
@@ -12,8 +12,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -32,9 +33,8 @@ CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
-#: Words taken on either side of an entity, and the characters they are looked for in.
+#: Documents with the same words on either side of their entities, so many each, are copies.
 CONTEXT_WORDS = 8
-CONTEXT_CHARS = 160
 #: Documents without the entity that every term is taken to have besides its own, so that few documents prove less than many.
 UNSEEN_DOCUMENTS = 1
 #: Share of an entity's information from which a term is generalised, and from which it is removed.
@@ -42,9 +42,11 @@ GENERALISE_FROM = 0.8
 REMOVE_FROM = 0.95
 #: Words counted in memory before a task hands them on.
 COUNTED_WORDS = 500_000
+#: Words with their places held in memory before a task hands them on.
+PLACED_WORDS = 100_000
 
 SPAN = "struct<kind string, start long, end long, action string>"
-MENTION = "struct<kind string, start long, end long, entity string, context array<struct<word string, start long, end long>>>"
+MENTION = "struct<kind string, start long, end long, entity string>"
 
 
 def passes_luhn(digits: str) -> bool:
@@ -80,23 +82,30 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
 
 
 def find_mentions(text: str) -> list[dict]:
-    """The entities of a text, each with the words around it that are not part of an entity."""
-    entities = find_entities(text)
-    starts = [e[0] for e in entities]
-    mentions, first = [], 0
-    for start, end, kind in entities:
-        low, high = max(0, start - CONTEXT_CHARS), min(len(text), end + CONTEXT_CHARS)
-        while entities[first][1] <= low:
-            first += 1
-        others = entities[first : bisect_left(starts, high)]
-        around = [
-            (a, b) for a, b in ((m.start() + low, m.end() + low) for m in WORD.finditer(text[low:high]))
-            if (a > low or not low) and (b < high or high == len(text)) and all(b <= x or a >= y for x, y, _ in others)
-        ]
-        near = [w for w in around if w[1] <= start][-CONTEXT_WORDS:] + [w for w in around if w[0] >= end][:CONTEXT_WORDS]
-        context = [{"word": lowered(text[a:b]), "start": a, "end": b} for a, b in near]
-        mentions.append({"kind": kind, "start": start, "end": end, "entity": lowered(text[start:end]), "context": context})
-    return mentions
+    """The entities of a text, in order."""
+    return [{"kind": kind, "start": start, "end": end, "entity": lowered(text[start:end])} for start, end, kind in find_entities(text)]
+
+
+def place_words(text: str, mentions: list[dict]) -> tuple[dict[str, list[int]], int]:
+    """Where each word of a text starts, without those in its ``mentions``, and a hash of the words around these."""
+    words, starts = [], []
+    places = defaultdict(list)
+    waiting, covered = 0, 0
+    for m in WORD.finditer(text):
+        start, end = m.span()
+        while waiting < len(mentions) and mentions[waiting]["start"] < end:
+            covered = max(covered, mentions[waiting]["end"])
+            waiting += 1
+        if start >= covered:
+            word = lowered(m[0])
+            places[word].append(start)
+            words.append(word)
+            starts.append(start)
+    around = blake2b(digest_size=8)
+    for mention in mentions:
+        at = bisect_left(starts, mention["start"])
+        around.update(" ".join([*words[max(0, at - CONTEXT_WORDS) : at + CONTEXT_WORDS], "\n"]).encode("utf-8", "surrogatepass"))
+    return places, int.from_bytes(around.digest(), signed=True)
 
 
 def lowered(word: str) -> str:
@@ -121,40 +130,48 @@ def document_counts(docs: DataFrame) -> DataFrame:
     return counted.groupBy(F.col("word").cast("string").alias("word")).agg(F.sum("documents").alias("documents"))
 
 
-def revealing_terms(docs: DataFrame, mentions: DataFrame) -> DataFrame:
-    """Pairs of ``entity`` and ``word`` in which the word gives the entity away, with the ``action`` to take.
+def possible_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """The words of every document with entities that are rare enough to reveal one of them.
 
-    ``mentions`` has ``doc_id``, ``entity`` and ``context``. How likely a
-    document with the word holds the entity is estimated with
+    Entities of the same documents form one ``group``, as each word says the
+    same of them all; a document with many entities then has few groups.
+    """
+    total = docs.count()
+    holders = found.select("doc_id", "context_id", F.explode(F.array_distinct(F.transform("mentions", lambda m: m["entity"]))).alias("entity"))
+    entities = (
+        holders.groupBy("entity").agg(
+            F.sum(F.xxhash64("doc_id").cast("decimal(20,0)")).alias("group"), F.count("*").alias("holders"),
+            (F.count_distinct("context_id") / F.lit(float(total))).alias("rate"),
+        )
+        .where(F.col("holders") < total)
+        .withColumn("most", F.col("holders") * F.pow("rate", F.lit(GENERALISE_FROM - 1)))
+    )
+    groups = stored(holders.join(entities, "entity").select("doc_id", "group", "rate", "most").distinct(), "disclosure")
+    words = found.where(F.size("mentions") > 0).select("doc_id", "context_id", F.explode("words").alias("word", "starts"))
+    return words.join(document_counts(docs), "word").join(groups, "doc_id").where(F.col("documents") <= F.col("most")).drop("most")
+
+
+def revealing_terms(terms: DataFrame) -> DataFrame:
+    """Pairs of ``group`` and ``word`` in which the word gives the group's entities away, with the ``action`` to take.
+
+    How likely a document with the word holds the entity is estimated with
     UNSEEN_DOCUMENTS more documents that do not: a word seen once, with the
     entity, is generalised, and is removed only when more documents agree.
-    Contexts of the same words count once, so copies of one text are no more
-    evidence than the text.
+    Copies count once, so they are no more evidence than one text.
     """
-    words = F.transform("context", lambda w: w["word"])
-    seen = mentions.select("doc_id", "entity", "context", F.xxhash64(words).alias("context_id"))
-    counted = (F.count_distinct("doc_id").alias("both"), F.count_distinct("context_id").alias("contexts"))
-    pairs = seen.select("doc_id", "entity", "context_id", F.explode(F.array_distinct(words)).alias("word")).groupBy("entity", "word").agg(*counted)
-    entities = seen.groupBy("entity").agg(
-        F.count_distinct("doc_id").alias("entity_documents"), F.count_distinct("context_id").alias("entity_contexts")
-    )
-    total = docs.count()
-    both = F.least("both", "documents")
-    different = F.least("both", "contexts")
-    likely = different * both / (different * F.col("documents") + UNSEEN_DOCUMENTS * both)
-    rate = F.least("entity_documents", "entity_contexts") / F.lit(float(total))
+    likely = F.col("different") * F.col("both") / (F.col("different") * F.col("documents") + UNSEEN_DOCUMENTS * F.col("both"))
     return (
-        stored(pairs, "disclosure").join(entities, "entity").join(document_counts(docs), "word")
-        .where(F.col("entity_documents") < total)
-        .withColumn("share", F.log(likely / rate) / -F.log(rate))
+        terms.groupBy("group", "word", "rate", "documents").agg(F.count("*").alias("both"), F.count_distinct("context_id").alias("different"))
+        .withColumn("share", F.log(likely / F.col("rate")) / -F.log("rate"))
         .where(F.col("share") >= GENERALISE_FROM)
-        .select("entity", "word", F.when(F.col("share") >= REMOVE_FROM, "remove").otherwise("generalise").alias("action"))
+        .select("group", "word", F.when(F.col("share") >= REMOVE_FROM, "remove").otherwise("generalise").alias("action"))
     )
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
     """``doc_id`` and its ``spans``: personal data and revealing terms, by start and kind.
 
+    A term is marked wherever it stands in a document that holds its entity.
     Spans count characters and end before ``end``. Personal data is to be
     removed; a ``term`` is to be removed or generalised. A null or empty text
     has no spans. ``doc_id`` is unique, or repeated by exact copies of a row,
@@ -162,23 +179,33 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     """
 
     def scan(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        columns = ["doc_id", "mentions", "words", "context_id"]
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "mentions": [find_mentions(t or "") for t in batch["text"]]})
-
-    found = stored(docs.select("doc_id", "text").mapInPandas(scan, f"doc_id long, mentions array<{MENTION}>"), "disclosure")
-    mentions = found.select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.entity", "m.context")
-    revealing = stored(revealing_terms(docs, mentions), "disclosure")
+            rows, held = [], 0
+            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+                mentions = find_mentions(text or "")
+                words, context_id = place_words(text, mentions) if mentions else ({}, 0)
+                rows.append((doc_id, mentions, words, context_id))
+                held += len(words)
+                if held > PLACED_WORDS:
+                    yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+                    rows, held = [], 0
+            yield pd.DataFrame(rows, columns=columns).astype({"doc_id": "Int64"})
+
+    schema = f"doc_id long, mentions array<{MENTION}>, words map<string, array<long>>, context_id long"
+    found = stored(docs.select("doc_id", "text").mapInPandas(scan, schema), "disclosure")
+    possible = stored(possible_terms(docs, found), "disclosure")
     terms = (
-        mentions.select("doc_id", "entity", F.explode("context").alias("w")).select("doc_id", "entity", "w.*")
-        .join(revealing, ["entity", "word"])
-        .groupBy("doc_id", "start", "end").agg(F.max("action").alias("action"))
+        possible.join(stored(revealing_terms(possible), "disclosure"), ["group", "word"])
+        .select("doc_id", F.explode("starts").alias("start"), F.length("word").alias("length"), "action")
+        .groupBy("doc_id", "start", (F.col("start") + F.col("length")).alias("end")).agg(F.max("action").alias("action"))
         .groupBy("doc_id").agg(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end", "action")).alias("terms"))
     )
     base = F.transform("mentions", lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit("remove").alias("action")))
     order = F.array(*map(F.lit, (*KINDS, TERM)))
     place = lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s.alias("span"))
     spans = F.concat(base, F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
-    return found.join(terms, "doc_id", "left").select(
+    return found.select("doc_id", "mentions").join(terms, "doc_id", "left").select(
         "doc_id", F.transform(F.array_sort(F.transform(spans, place)), lambda s: s["span"]).alias("spans")
     )
 
