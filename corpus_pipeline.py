@@ -28,8 +28,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Bring domains, languages and sources to their target weights, reading each document once at most."""
-    return mixing.mix_sources(mixing.with_domain(docs), budget_share=0.8, max_epochs=1).select(*docs.columns)
+    """Bring domains, languages and sources towards their target weights by reading scarce ones twice; no text is left out."""
+    return mixing.mix_sources(mixing.with_domain(docs), budget_share=1.5, max_epochs=2, min_epochs=1).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

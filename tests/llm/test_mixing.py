@@ -1,10 +1,11 @@
 """Mixing: budgets against a plain recursive split, and what the mixture reads."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import pytest
 
+import corpus_pipeline
 from wordstats.llm import mixing
 
 WEIGHTS = {"domain": {"a": 0.7, "b": 0.3}, "lang": {"x": 0.5, "y": 0.5}}
@@ -67,3 +68,10 @@ def test_same_seed_same_documents_whatever_the_partitions(docs):
 
 def test_empty_table(docs):
     assert mixing.mix_sources(docs.limit(0)).count() == 0
+
+
+def test_pipeline_leaves_no_document_out(spark):
+    made = [(i, "w " * (2000 if i < 10 else 1000), "en" if i % 50 else "de", "web") for i in range(400)]
+    docs = spark.createDataFrame(made, "doc_id long, text string, lang string, source string")
+    times = Counter(r.doc_id for r in corpus_pipeline.mix_to_weights(spark, docs, "").select("doc_id").collect())
+    assert set(times) == set(range(400)) and max(times.values()) == 2 and times[50] == 2

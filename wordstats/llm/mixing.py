@@ -87,11 +87,13 @@ def mix_sources(
     budget_share: float = 1.0,
     max_epochs: int = 2,
     seed: int = 0,
+    min_epochs: int = 0,
 ) -> DataFrame:
     """The rows of ``docs`` that the mixture reads, once per ``epoch`` (from 1) in which it reads them.
 
     The budget is ``budget_share`` of the tokens in ``docs``; no leaf is read
-    more than ``max_epochs`` times. A leaf's last epoch is a prefix of its
+    more than ``max_epochs`` times. Every leaf is read ``min_epochs`` times at
+    least, even where that exceeds its budget. A leaf's last epoch is a prefix of its
     seeded order and ends at the document nearest to the budget. Null names are
     a leaf of their own. Documents without words take no budget, and a leaf
     with no others gives nothing. Repeated rows are read together. A column
@@ -102,6 +104,7 @@ def mix_sources(
     measured = stored(docs.select(*paths, "doc_id", token_count(F.col("text")).alias("_tokens")), "mixing")
     leaves = stored(measured.groupBy(*paths).agg(F.sum("_tokens").alias("_tokens")).where("_tokens > 0"), "mixing")
     budgets = leaf_budgets(leaves, paths, levels, weights, budget_share, max_epochs)
+    budgets = budgets.withColumn("_budget", F.greatest("_budget", F.col("_tokens") * F.lit(float(min_epochs))))
     passes = F.floor(F.col("_budget") / F.col("_tokens") + 1e-9)
     plans = stored(budgets.select(*paths, passes.alias("_passes"), (F.col("_budget") - passes * F.col("_tokens")).alias("_rest")), "mixing")
 
