@@ -5,7 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wordstats.llm import disclosure, embedding_dedup, licenses, line_dedup, mixing, packing, quality, simhash, url_filter
+from wordstats.llm import (
+    disclosure,
+    embedding_dedup,
+    licenses,
+    line_dedup,
+    mixing,
+    packing,
+    phrases,
+    quality,
+    secrets,
+    simhash,
+    url_filter,
+    whitening,
+)
 from wordstats.sources.tables import read_table
 
 
@@ -67,3 +80,30 @@ def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     found = disclosure.find_disclosures(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
+
+
+def owned_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Credentials in each document, counted by kind, and all their spans.
+
+    A source is taken as the owner of its documents, and its documents in one
+    language as a repository. ``n_live`` counts values that few owners hold.
+    """
+    docs = read_table(spark, tables_dir, "documents")
+    found = secrets.find_secrets(docs, F.col("source"), F.concat_ws("/", "source", "lang"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    base = F.filter("spans", lambda s: s["kind"].isin(*secrets.CERTAIN))
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        "doc_id", *map(count, secrets.CERTAIN), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"),
+        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"),
+    )
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's phrases that hold together best."""
+    return phrases.mine_phrases(read_table(spark, tables_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's whitened components."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings"))
