@@ -51,10 +51,10 @@ def test_phrases_equal_brute_force(spark):
 def test_chunks_cut_equal_passages_alike_and_own_every_word_once():
     dice = random.Random(5)
     words = [str(dice.randrange(50)).encode() for _ in range(2000)]
-    cut = list(phrases.cut_chunks(words, phrases.Hashes()))
+    cut = list(phrases.cut_chunks(words))
     owned = [w for chunk, continues in cut for w in (chunk.split()[: -phrases.OVERLAP] if continues else chunk.split())]
     assert owned == words and len(cut) > 50
-    shifted = {c for c, _ in phrases.cut_chunks([b"x", *words], phrases.Hashes())}
+    shifted = {c for c, _ in phrases.cut_chunks([b"x", *words])}
     assert len({c for c, _ in cut} - shifted) <= 1
 
 
