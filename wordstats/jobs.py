@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wordstats.models import learning
-from wordstats.operators import analytics, approx, clean, compare, counts, ranking, similarity, validate
+from wordstats.operators import analytics, approx, clean, compare, counts, members, ranking, replies, similarity, validate
 from wordstats.plans import batch, incremental, report
-from wordstats.sources.comments import select_raw_columns
+from wordstats.sources.comments import RAW_COLUMNS, select_raw_columns
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, store_table, table_path
 from wordstats.storage import materialize, run_folder
@@ -25,20 +25,20 @@ from wordstats.streaming import feed
 INPUT_PARTITIONS = "spark.wordstats.inputPartitions"
 
 
-def raw_comments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw comment dump as text: comment_id, year, subreddit, score, body.
+def raw_comments(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """The raw comment dump as text: comment_id, year, subreddit, score, body, and the columns named in ``more``.
 
     The session setting ``spark.wordstats.inputPartitions`` deals the rows out
     to that many tasks, for a dump that Spark cannot split.
     """
-    comments = select_raw_columns(read_table(spark, tables_dir, "raw_comments"))
+    comments = select_raw_columns(read_table(spark, tables_dir, "raw_comments"), (*RAW_COLUMNS, *more))
     partitions = spark.conf.get(INPUT_PARTITIONS, None)
     return comments.repartition(int(partitions)) if partitions else comments
 
 
-def normalized(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Valid comments of the dataset's raw dump, typed and tokenized."""
-    return clean.normalize_comments(raw_comments(spark, tables_dir))
+def normalized(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
+    """Valid comments of the dataset's raw dump, typed and tokenized, with the raw columns named in ``more``."""
+    return clean.normalize_comments(raw_comments(spark, tables_dir, *more), keep=more)
 
 
 # Source and cleaning steps.
@@ -348,6 +348,27 @@ def incremental_word_counts_merge(spark: SparkSession, tables_dir: str) -> DataF
     return incremental.merge_all(spark, normalized(spark, tables_dir), run_folder(spark, "word_counts_merge"))
 
 
+# Authors, replies and communities.
+
+def _replies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "raw_comments").select("comment_id", "parent_id", "author")
+
+
+def comment_threads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every comment's thread, its depth there and its number of direct replies."""
+    return replies.comment_threads(_replies(spark, tables_dir))
+
+
+def author_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors scored by who answers them."""
+    return replies.author_influence(_replies(spark, tables_dir))
+
+
+def related_communities(spark: SparkSession, tables_dir: str, top_n: int = members.TOP_RELATED) -> DataFrame:
+    """For each community, the others that share the largest part of their authors with it."""
+    return members.related_communities(normalized(spark, tables_dir, "author"), top_n=top_n)
+
+
 # Approximate statistics.
 
 def approx_top_words_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ other row with the first rule it fails. Repeated rows are never merged.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -98,13 +98,14 @@ def tokenizer_stages(
     )
 
 
-def _typed(raw: DataFrame) -> DataFrame:
+def _typed(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     return raw.select(
         "comment_id",
         parse_year("year").alias("year"),
         trimmed_or_empty("subreddit").alias("subreddit"),
         parse_score("score").alias("score"),
         trimmed_or_empty("body").alias("body"),
+        *keep,
     )
 
 
@@ -118,9 +119,9 @@ def _passes_cheap_checks(markers: Iterable[str]) -> Column:
     )
 
 
-def valid_typed_comments(raw: DataFrame, markers: Iterable[str] = DELETION_MARKERS) -> DataFrame:
+def valid_typed_comments(raw: DataFrame, markers: Iterable[str] = DELETION_MARKERS, keep: Sequence[str] = ()) -> DataFrame:
     """Typed rows passing every check except the token one, body still as text."""
-    return _typed(raw).where(_passes_cheap_checks(markers))
+    return _typed(raw, keep).where(_passes_cheap_checks(markers))
 
 
 def tokenized_comments(
@@ -146,13 +147,15 @@ def normalize_comments(
     min_length: int = DEFAULT_MIN_LENGTH,
     stop_words: Iterable[str] = STOP_WORDS,
     markers: Iterable[str] = DELETION_MARKERS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The clean comment table: comment_id, year, subreddit, score, tokens.
 
     One row per valid raw row; duplicates stay. ``tokens`` is never empty.
+    Columns of ``raw`` named in ``keep`` are carried along unchanged.
     """
     tokens = once(tokenize("body", min_length, stop_words)).alias("tokens")
-    typed = valid_typed_comments(raw, markers).select("comment_id", "year", "subreddit", "score", tokens)
+    typed = valid_typed_comments(raw, markers, keep).select("comment_id", "year", "subreddit", "score", tokens, *keep)
     return typed.where(F.size("tokens") > 0)
 
 
@@ -201,7 +204,7 @@ def dropped_rows_by_reason(raw: DataFrame, **rules) -> DataFrame:
 # the statement spells the rules out step by step.
 RAW_PARSED_SQL = r"""
 raw_parsed AS (
-  SELECT comment_id,
+  SELECT comment_id, author,
          CASE WHEN regexp_full_match(year, '[+-]?[0-9]+') THEN TRY_CAST(year AS INTEGER) END AS year,
          coalesce(regexp_replace(subreddit, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'), '') AS subreddit,
          CASE WHEN regexp_full_match(regexp_replace(score, '^[\x00-\x20]+|[\x00-\x20]+$', '', 'g'),
@@ -225,8 +228,8 @@ VALID_COMMENTS_SQL = (
     + RAW_PARSED_SQL
     + r""",
 valid AS (
-  SELECT comment_id, year, subreddit, score, tokens FROM (
-    SELECT comment_id, year, subreddit, score, """
+  SELECT comment_id, year, subreddit, score, tokens, author FROM (
+    SELECT comment_id, year, subreddit, score, author, """
     + TOKENS_SQL.format(body="body")
     + r""" AS tokens
     FROM raw_parsed
