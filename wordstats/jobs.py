@@ -12,8 +12,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from wordstats.functions import tables
 from wordstats.models import learning
-from wordstats.operators import analytics, approx, clean, compare, counts, members, ranking, replies, similarity, validate
+from wordstats.operators import (
+    analytics,
+    approx,
+    clean,
+    compare,
+    counts,
+    history,
+    members,
+    ranking,
+    replies,
+    similarity,
+    standouts,
+    validate,
+)
 from wordstats.plans import batch, incremental, report
 from wordstats.sources.comments import RAW_COLUMNS, select_raw_columns
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
@@ -369,6 +383,30 @@ def related_communities(spark: SparkSession, tables_dir: str, top_n: int = membe
     return members.related_communities(normalized(spark, tables_dir, "author"), top_n=top_n)
 
 
+def contrast_communities(
+    spark: SparkSession, tables_dir: str, community_a: str | None = None, community_b: str | None = None, top_n: int = 10
+) -> DataFrame:
+    """The words that set two communities apart (default: the two with the most comments), asked from SQL text."""
+    comments = materialize(normalized(spark, tables_dir))
+    tables.register_contrast_communities(comments)
+    if community_a is None or community_b is None:
+        largest = comments.groupBy("subreddit").count().orderBy(F.desc("count"), "subreddit").limit(2).collect()
+        community_a, community_b = ([r.subreddit for r in largest] + [None, None])[:2]
+    chosen = {"a": community_a, "b": community_b, "n": top_n}
+    return spark.sql("SELECT * FROM contrast_communities(:a, :b, :n)", args=chosen)
+
+
+def standout_comments(spark: SparkSession, tables_dir: str, min_z: float = standouts.MIN_Z) -> DataFrame:
+    """Comments far above their community's norm, from comments and norms stored by community."""
+    standouts.store_scores(normalized(spark, tables_dir), run_folder(spark, "standouts"))
+    return standouts.standout_comments(spark, min_z)
+
+
+def edits_on_stale_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each edit and deletion of the feed with the version of its comment that was shown at that moment."""
+    return history.edits_on_stale_text(read_table(spark, tables_dir, "comment_feed"))
+
+
 # Approximate statistics.
 
 def approx_top_words_per_group(spark: SparkSession, tables_dir: str) -> DataFrame:
