@@ -33,7 +33,7 @@ from wordstats.sources.comments import RAW_COLUMNS, select_raw_columns
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, store_table, table_path
 from wordstats.storage import materialize, run_folder
-from wordstats.streaming import feed
+from wordstats.streaming import feed, sittings
 
 
 INPUT_PARTITIONS = "spark.wordstats.inputPartitions"
@@ -496,6 +496,20 @@ def stream_late_events_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.read_changelog(spark, f"{folder}/state", ["day", "op"], feed.LATENESS_SCHEMA)
 
 
+def stream_deletion_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long deleted comments of the feed stayed up."""
+    folder = run_folder(spark, "feed_deletions")
+    sittings.deletion_times(_feed(spark, tables_dir), f"{folder}/pairs", f"{folder}/checkpoint")
+    return sittings.read_deletion_times(spark, f"{folder}/pairs")
+
+
+def stream_author_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Authors' sittings in the feed, from their first comment to the last before a longer pause."""
+    folder = run_folder(spark, "feed_sessions")
+    sittings.author_sessions(_feed(spark, tables_dir), f"{folder}/sessions", f"{folder}/checkpoint")
+    return sittings.read_author_sessions(spark, f"{folder}/sessions")
+
+
 def stream_trending_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hourly word counts from the feed, then words rising sharply in each community's latest hours."""
     counts = stream_windowed_word_counts(spark, tables_dir)
