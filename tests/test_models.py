@@ -74,3 +74,10 @@ def test_classifier_on_odd_rows_predicts_training_labels_repeatably(spark, data_
     assert a == sorted((r.comment_id, r.predicted_subreddit) for r in second.collect())
     assert len(a) == normalized.where(learning.is_held_out()).count()
     assert {p for _, p in a} <= labels
+
+
+def test_every_repeated_word_gets_a_vector_unless_a_share_is_asked_for(spark, scratch):
+    rows = [("a", 2014, "s", 1.0, ["common"] * 20 + ["rarer", "rarer"]), ("b", 2014, "s", 1.0, ["common", "once"])]
+    comments = spark.createDataFrame(rows, "comment_id string, year int, subreddit string, score double, tokens array<string>")
+    words = lambda **more: {r.word for r in learning.word_embeddings(comments, scratch, vector_size=4, min_count=2, **more).collect()}
+    assert words() == {"common", "rarer"} and words(min_share=0.2) == {"common"}

@@ -43,3 +43,26 @@ def test_report_properties(spark, data_dir):
     measures = jobs.group_measures(spark, os.path.join(data_dir, "sf0.001"))
     sums = measures.groupBy("year", "subreddit", "total_tokens").agg({"occurrences": "sum"}).collect()
     assert all(r["sum(occurrences)"] == r.total_tokens for r in sums)
+
+
+def test_comments_are_dealt_out_before_they_are_tokenized(spark, data_dir):
+    raw = jobs.raw_comments(spark, os.path.join(data_dir, "sf0.001"))
+    cached = report.shared_normalized(raw, 7)
+    try:
+        plan = cached._jdf.queryExecution().optimizedPlan().toString()
+        assert 0 < plan.index("tokens#") < plan.index("Exchange RoundRobin")
+        assert "regexp_extract_all" in plan[: plan.index("Exchange RoundRobin")]
+        assert "regexp_extract_all" not in plan[plan.index("Exchange RoundRobin") :]
+    finally:
+        cached.unpersist()
+
+
+def test_naive_report_deals_out_its_input(spark, data_dir, monkeypatch):
+    seen = []
+    monkeypatch.setattr(jobs.batch, "read_raw_comments", lambda *args, keep=jobs.batch.read_raw_comments, **more: seen.append(more["partitions"]) or keep(*args, **more))
+    spark.conf.set(jobs.INPUT_PARTITIONS, "3")
+    try:
+        assert jobs.top_words_report_naive(spark, os.path.join(data_dir, "sf0.001")).count() > 0
+    finally:
+        spark.conf.unset(jobs.INPUT_PARTITIONS)
+    assert set(seen) == {3}

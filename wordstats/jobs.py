@@ -46,8 +46,13 @@ def raw_comments(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
     to that many tasks, for a dump that Spark cannot split.
     """
     comments = select_raw_columns(read_table(spark, tables_dir, "raw_comments"), (*RAW_COLUMNS, *more))
+    partitions = input_partitions(spark)
+    return comments.repartition(partitions) if partitions else comments
+
+
+def input_partitions(spark: SparkSession) -> int | None:
     partitions = spark.conf.get(INPUT_PARTITIONS, None)
-    return comments.repartition(int(partitions)) if partitions else comments
+    return int(partitions) if partitions else None
 
 
 def normalized(spark: SparkSession, tables_dir: str, *more: str) -> DataFrame:
@@ -200,7 +205,7 @@ def _raw_input(tables_dir: str) -> str:
 def top_words_report_naive(spark: SparkSession, tables_dir: str, top_n: int = report.DEFAULT_TOP_N) -> DataFrame:
     """Runs the no-sharing job into a fresh folder and returns the typed report it wrote."""
     out = run_folder(spark, "report_naive")
-    batch.run_naive_report(spark, _raw_input(tables_dir), out, top_n, fmt="parquet")
+    batch.run_naive_report(spark, _raw_input(tables_dir), out, top_n, fmt="parquet", partitions=input_partitions(spark))
     return _typed_report(read_report_csv(spark, out))
 
 
@@ -227,7 +232,7 @@ def plans_agree_check(spark: SparkSession, tables_dir: str, top_n: int = report.
     """Runs both report jobs into separate folders and compares the written files as text."""
     naive_out = run_folder(spark, "agree_naive")
     optimized_out = run_folder(spark, "agree_optimized")
-    batch.run_naive_report(spark, _raw_input(tables_dir), naive_out, top_n, fmt="parquet")
+    batch.run_naive_report(spark, _raw_input(tables_dir), naive_out, top_n, fmt="parquet", partitions=input_partitions(spark))
     batch.run_optimized_report(spark, _raw_input(tables_dir), optimized_out, top_n, fmt="parquet")
     naive = read_report_csv(spark, naive_out)
     optimized = read_report_csv(spark, optimized_out)

@@ -219,15 +219,22 @@ def community_clusters(normalized: DataFrame, model_path: str, k: int = 8, featu
 
 # Spark averages the vectors trained on each partition, so their number is part of the model.
 EMBEDDING_PARTITIONS = 8
-# Words rarer than this share of all tokens get no vector, which bounds the vocabulary on the training driver.
-MIN_TOKEN_SHARE = 1e-6
 
 
-def word_embeddings(normalized: DataFrame, model_path: str, vector_size: int = 50, min_count: int = 5) -> DataFrame:
-    """Word2Vec vectors of words that are seen ``min_count`` times and make up ``MIN_TOKEN_SHARE`` of all tokens."""
-    tokens = normalized.agg(F.sum(F.size("tokens"))).first()[0] or 0
+def word_embeddings(
+    normalized: DataFrame, model_path: str, vector_size: int = 50, min_count: int = 5, min_share: float = 0.0
+) -> DataFrame:
+    """Word2Vec vectors of all words that are seen ``min_count`` times.
+
+    Training keeps the whole vocabulary on Spark's driver. For a corpus whose
+    vocabulary does not fit there, ``min_share`` also leaves out words below
+    that share of all tokens.
+    """
+    if min_share:
+        tokens = normalized.agg(F.sum(F.size("tokens"))).first()[0] or 0
+        min_count = max(min_count, math.ceil(min_share * tokens))
     model = Word2Vec(
-        inputCol="tokens", vectorSize=vector_size, minCount=max(min_count, math.ceil(MIN_TOKEN_SHARE * tokens)),
+        inputCol="tokens", vectorSize=vector_size, minCount=min_count,
         windowSize=5, maxIter=3, seed=SEED, numPartitions=EMBEDDING_PARTITIONS,
     ).fit(normalized)
     model.write().overwrite().save(f"{model_path}/model")

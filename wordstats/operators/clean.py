@@ -124,22 +124,14 @@ def valid_typed_comments(raw: DataFrame, markers: Iterable[str] = DELETION_MARKE
     return _typed(raw, keep).where(_passes_cheap_checks(markers))
 
 
-def tokenized_comments(
-    raw: DataFrame,
-    min_length: int = DEFAULT_MIN_LENGTH,
-    stop_words: Iterable[str] = STOP_WORDS,
-    markers: Iterable[str] = DELETION_MARKERS,
-) -> DataFrame:
-    """Rows passing every check but the token one, typed and tokenized.
+def with_tokens(typed: DataFrame, min_length: int = DEFAULT_MIN_LENGTH, stop_words: Iterable[str] = STOP_WORDS) -> DataFrame:
+    """Rows of :func:`valid_typed_comments` with their body's tokens in its place.
 
-    The cheap checks run before the tokenizer, so invalid rows are never
-    tokenized. Tokens may be empty here; :func:`normalize_comments` drops
-    those rows. Plans that explode tokens can skip that filter, since an
-    empty token list yields no row.
+    Tokens may be empty here; :func:`normalize_comments` drops those rows.
+    Plans that explode tokens can skip that filter, since an empty token list
+    yields no row.
     """
-    return valid_typed_comments(raw, markers).select(
-        "comment_id", "year", "subreddit", "score", tokenize("body", min_length, stop_words).alias("tokens")
-    )
+    return typed.select("comment_id", "year", "subreddit", "score", tokenize("body", min_length, stop_words).alias("tokens"))
 
 
 def normalize_comments(

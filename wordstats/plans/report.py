@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 from wordstats.functions.text import tokenize
-from wordstats.operators.clean import VALID_COMMENTS_SQL, normalize_comments, tokenized_comments, valid_typed_comments
+from wordstats.operators.clean import VALID_COMMENTS_SQL, normalize_comments, valid_typed_comments, with_tokens
 from wordstats.operators.counts import (
     GROUP_KEYS,
     comment_stats,
@@ -107,16 +107,18 @@ def report_recompute(
 
 
 def shared_normalized(raw: DataFrame, partitions: int = DEFAULT_PARTITIONS) -> DataFrame:
-    """Tokenized comments repartitioned and persisted for reuse by several aggregates.
+    """Tokenized comments in ``partitions`` even parts, persisted for reuse by several aggregates.
 
+    Comments are dealt out before they are tokenized, so that an input which
+    Spark cannot split is not tokenized in one task.
     The persisted table holds rows before the token check, so Catalyst has no
     filter to push beneath the tokenizer; callers apply it on the cached
     rows. Unpersist the result once the action that uses it is done.
     """
-    tokenized = tokenized_comments(raw)
+    typed = valid_typed_comments(raw)
     if partitions and partitions > 0:
-        tokenized = tokenized.repartition(int(partitions))
-    return tokenized.persist(StorageLevel.MEMORY_AND_DISK)
+        typed = typed.repartition(int(partitions))
+    return with_tokens(typed).persist(StorageLevel.MEMORY_AND_DISK)
 
 
 def report_shared(cached: DataFrame, top_n: int = DEFAULT_TOP_N, keys: Sequence[str] = GROUP_KEYS) -> DataFrame:
