@@ -173,15 +173,21 @@ def test_long_white_space_has_the_same_tokens(text):
     assert packing.load_encoder(ranks)(text) == reference.encode(text, add_special_tokens=False).ids
 
 
-def test_packed_windows_are_nearly_equal_and_full():
+def test_packed_windows_are_full_and_most_items_whole():
     rng = random.Random(5)
-    sizes = [rng.randrange(1, 1024) for _ in range(250)] + [64] * 200
-    windows = packing.pack_sizes(sizes, 2048)
-    loads = [sum(sizes[i] for i in w) for w in windows]
-    assert sorted(i for w in windows for i in w) == list(range(len(sizes)))
-    assert max(loads) <= 2048 and max(loads) - min(loads) <= 64
-    assert len(windows) <= -(-sum(sizes) // 2048) + 1
-    assert packing.pack_sizes([2048, 2048, 1], 2048) and packing.pack_sizes([], 2048) == []
+    sizes = [min(2047, int(rng.lognormvariate(6.4, 0.9)) + 1) for _ in range(700)]
+    windows = packing.pack_sizes(sizes, 2048, [i % 7 == 0 for i in range(700)])
+    parts = defaultdict(list)
+    for window in windows:
+        assert 0 < sum(length for _, _, length in window) <= 2048
+        for item, start, length in window:
+            parts[item].append((start, length))
+    for item, size in enumerate(sizes):
+        assert [start for start, _ in sorted(parts[item])] == [0, *(s + n for s, n in sorted(parts[item])[:-1])]
+        assert sum(n for _, n in parts[item]) == size
+    assert sum(len(p) > 1 for item, p in parts.items() if item % 7) <= 60
+    assert len(windows) * 2048 <= 1.01 * sum(sizes)
+    assert len(packing.pack_sizes([2047] * 5, 2048, [False] * 5)) == 5 and packing.pack_sizes([], 2048, []) == []
 
 
 def test_empty_tables(empty, spark):

@@ -30,7 +30,9 @@ BUCKET_SHIFT = 52
 
 
 def with_domain(docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``domain`` by the length of the text: long-form or short-form."""
+    """``docs`` with a ``domain``; where they have none, by the length of the text: long-form or short-form."""
+    if "domain" in docs.columns:
+        return docs
     long_form = F.coalesce(F.length("text") >= LONG_FORM_CHARS, F.lit(False))
     return docs.withColumn("domain", F.when(long_form, "long-form").otherwise("short-form"))
 

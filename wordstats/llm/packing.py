@@ -4,7 +4,8 @@ Karmarkar-Karp multiway differencing: every piece of text starts as a partial
 partition of its own. The two partitions with the largest imbalance are merged
 again and again, the fullest windows of one onto the emptiest of the other, so
 their imbalances cancel. The last one left is the packing, with windows of
-nearly equal length.
+nearly equal length. Documents stay whole but for a few whose last tokens move
+from a window that is slightly too full into one with room.
 """
 
 from __future__ import annotations
@@ -21,16 +22,14 @@ import pandas as pd
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 CAPACITY = 2048
 END_ID = 50256
-#: What a document has beyond full windows is cut into pieces of at most this many tokens.
-PIECE_TOKENS = 1024
-#: One document in FINE_EVERY is cut finer, so that its pieces can level the windows.
-FINE_TOKENS = 64
-FINE_EVERY = 6
 #: Windows balanced together: memory and padding are bounded by it, whatever the input's size.
-BLOCK_WINDOWS = 128
+BLOCK_WINDOWS = 256
+#: Share of windows that may be added to keep documents whole.
+SPARE_WINDOWS = 0.005
 END_OF_TEXT = "<|endoftext|>"
 #: Pre-tokenization of the byte-level vocabulary: contractions, words, numbers, other runs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -95,14 +94,33 @@ def balanced_windows(sizes: list[int], n_windows: int) -> list[list[int]]:
     return [items for _, items in heap[0][2]] if heap else []
 
 
-def pack_sizes(sizes: list[int], capacity: int) -> list[list[int]]:
-    """The fewest balanced windows, counted up from the least possible, of which none exceeds ``capacity``."""
-    n_windows = -(-sum(sizes) // capacity)
-    while True:
-        windows = balanced_windows(sizes, n_windows)
-        if all(sum(sizes[i] for i in items) <= capacity for items in windows):
-            return windows
-        n_windows += 1
+def pack_sizes(sizes: list[int], capacity: int, part_of_long: list[bool]) -> list[list[tuple[int, int, int]]]:
+    """Balanced windows of which none exceeds ``capacity``, as lists of (item, start, length).
+
+    The number of windows rises from the least possible while one is too full,
+    by SPARE_WINDOWS at most. What is still too much is cut off an item and fills
+    up other windows; items that are part of a longer document are cut first.
+    """
+    total = sum(sizes)
+    for n_windows in range(-(-total // capacity), int(total / capacity * (1 + SPARE_WINDOWS)) + 2):
+        dealt = balanced_windows(sizes, n_windows)
+        room = [capacity - sum(sizes[i] for i in items) for items in dealt] + [capacity] * (n_windows - len(dealt))
+        if min(room, default=0) >= 0:
+            break
+    windows = [[(i, 0, sizes[i]) for i in items] for items in dealt] + [[] for _ in range(n_windows - len(dealt))]
+    gaps = sorted((w for w in range(n_windows) if room[w] > 0), key=room.__getitem__)
+    for w in [w for w in range(n_windows) if room[w] < 0]:
+        while room[w] < 0:
+            place = max(range(len(windows[w])), key=lambda k: (part_of_long[windows[w][k][0]], windows[w][k][2]))
+            item, start, length = windows[w][place]
+            moved = min(-room[w], length - 1, room[gaps[-1]])
+            windows[w][place] = (item, start, length - moved)
+            windows[gaps[-1]].append((item, start + length - moved, moved))
+            room[w] += moved
+            room[gaps[-1]] -= moved
+            if not room[gaps[-1]]:
+                gaps.pop()
+    return [items for items in windows if items]
 
 
 def pack_documents(
@@ -110,18 +128,20 @@ def pack_documents(
     ranks_path: str | None = None,
     end_id: int = 1,
     capacity: int = CAPACITY,
-    piece_tokens: int = PIECE_TOKENS,
     block_windows: int = BLOCK_WINDOWS,
+    epoch: str | None = None,
 ) -> DataFrame:
     """Tokenize every whole text and pack it: one row per piece of a document.
 
     A document is its token ids, then ``end_id``. Its full windows are
-    sequences of their own; the rest is cut into one or two pieces, or into many
-    small ones for a few documents, and balanced with the pieces of the
-    documents around it. ``ids`` holds a piece's tokens as
+    sequences of their own; the rest is balanced with those of the documents
+    around it. ``ids`` holds a piece's tokens as
     little-endian 32-bit numbers, ``start`` its first token's place in the
     document, and ``offset`` its place in sequence ``sequence_id``.
 
+    With a column ``epoch`` of ``docs``, no sequence has pieces of two epochs,
+    and each piece has its epoch. The rows of an epoch must follow each other.
+
     A null or empty text is ``end_id`` alone; repeated rows are packed each; an
     empty table gives no pieces. Each task packs what it reads, so nothing is
     shuffled and a lost task is simply run again. ``ranks_path`` must be
@@ -133,6 +153,7 @@ def pack_documents(
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         encode = load_encoder(source)
         sequence = TaskContext.get().partitionId() << 33
+        current = None
         rows: list[tuple] = []
         held: list[tuple] = []
         held_tokens = 0
@@ -146,26 +167,31 @@ def pack_documents(
             sequence += 1
 
         def level() -> None:
-            for items in pack_sizes([piece[2] for piece in held], capacity):
-                place([held[i] for i in items])
+            for window in pack_sizes([piece[2] for piece in held], capacity, [piece[1] > 0 for piece in held]):
+                place([
+                    (doc_id, first + start, length, total, ids[4 * start : 4 * (start + length)])
+                    for (doc_id, first, _, total, ids), start, length in ((held[i], start, length) for i, start, length in window)
+                ])
 
         def taken() -> pd.DataFrame:
             table = pd.DataFrame(rows, columns=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"])
             rows.clear()
-            return table.astype({"doc_id": "Int64"})
+            return (table.assign(epoch=current) if epoch else table).astype({"doc_id": "Int64"})
 
-        seen = 0
         for batch in batches:
-            for doc_id, text in zip(batch["doc_id"].astype("Int64"), batch["text"], strict=True):
+            for doc_id, text, reading in zip(batch["doc_id"].astype("Int64"), batch["text"], batch["epoch"], strict=True):
+                if reading != current:
+                    level()
+                    if rows:
+                        yield taken()
+                    held, held_tokens, current = [], 0, reading
                 ids = np.array([*encode(text or ""), end_id], "<u4")
                 total, full = len(ids), len(ids) // capacity * capacity
-                size = FINE_TOKENS if seen % FINE_EVERY == 0 else piece_tokens
-                seen += 1
                 for start in range(0, full, capacity):
                     place([(doc_id, start, capacity, total, ids[start : start + capacity].tobytes())])
-                cuts = np.linspace(full, total, -(-(total - full) // size) + 1).astype(int).tolist()
-                held += [(doc_id, a, b - a, total, ids[a:b].tobytes()) for a, b in zip(cuts, cuts[1:], strict=False)]
-                held_tokens += total - full
+                if full < total:
+                    held.append((doc_id, full, total - full, total, ids[full:].tobytes()))
+                    held_tokens += total - full
                 if held_tokens >= block_windows * capacity:
                     level()
                     held, held_tokens = [], 0
@@ -175,4 +201,5 @@ def pack_documents(
         if rows:
             yield taken()
 
-    return docs.select("doc_id", "text").mapInPandas(pack, PIECES)
+    epochs = F.col(epoch) if epoch else F.lit(0)
+    return docs.select("doc_id", "text", epochs.cast("int").alias("epoch")).mapInPandas(pack, PIECES + ", epoch int" * bool(epoch))
