@@ -28,6 +28,30 @@ def test_license_phrases_and_notices(spark):
     assert licenses.scan_licenses(docs.limit(0)).count() == 0
 
 
+NOTICES = {
+    "bsd": """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the
+        following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of
+        conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice,
+        this list of conditions and the following disclaimer in the documentation and/or other materials provided with the
+        distribution. 3. Neither the name of the Made Up University nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission.""",
+    "bsd-notice": "Licensed under the 3-Clause BSD License.",
+    "mpl-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
+    "mpl-notice": "It is licensed under the Mozilla Public License, version 2.0.",
+    "cc-attribution": "Text licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.",
+}
+
+
+@pytest.mark.parametrize("label", NOTICES)
+def test_each_notice_is_found_whole_and_not_with_other_wording(label):
+    words, _, spans = licenses.scan_text(f"Hello. {NOTICES[label]}", {}, licenses.TEMPLATES)
+    assert [s[0] for s in spans] == [label]
+    assert spans[0][2] >= words - 2 and spans[0][1] <= 3
+    changed = re.sub("(?i) (license|terms|commons|binary) ?", " thing ", NOTICES[label] + " ")
+    changed = changed.replace("License.", "thing.").replace("License,", "thing,")
+    assert licenses.scan_text(changed, {}, licenses.TEMPLATES)[2] == []
+
+
 def test_mandatory_wording_must_match():
     notice = licenses.Automaton("start [[maybe [[very]] this]] middle {{2}} end")
     accepted = ["start middle end", "start maybe this middle x end", "start maybe very this middle x y end"]

@@ -1,5 +1,6 @@
 """URL rules, legacy archives and embeddings against plain restatements, on rows built here."""
 
+import gzip
 import random
 import tempfile
 
@@ -72,6 +73,18 @@ def test_archives_round_trip(spark):
         assert got["http://a/1"].refers_to == (got["http://b/1"].record_id if smallest <= 4 else None)
 
 
+def test_gzipped_spaced_and_damaged_archives():
+    whole = bytes(arc(2, [(b"http://a/1", http(b"one" * 900)), (b"http://a/with a space", http(b"two")), (b"http://a/3", http(b"three"))]))
+    urls = lambda content: [header["url"] for _, header, _ in archives.arc_records(content)]
+    every = ["http://a/1", "http://a/with a space", "http://a/3"]
+    assert urls(whole) == urls(gzip.compress(whole)) == every
+    members = b"".join(gzip.compress(whole[i : i + 1000]) for i in range(0, len(whole), 1000))
+    assert urls(members) == every
+    assert urls(whole[:-10]) == every[:2] and urls(members[:-40]) == every[: len(urls(members[:-40]))] != every
+    assert urls(whole.replace(b"a space 192.0.2.1 2001", b"a space 192.0.2.1 damage")) == [every[0], every[2]]
+    assert urls(b"no archive at all") == urls(b"\x1f\x8bnothing") == urls(b"filedesc:") == []
+
+
 def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     monkeypatch.setattr(embedding_dedup, "PART_ROWS", 120)
     monkeypatch.setattr(embedding_dedup, "LEAF_POINTS", 6)

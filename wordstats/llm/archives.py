@@ -13,6 +13,7 @@ import base64
 import gzip
 import hashlib
 import io
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -39,28 +40,60 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
+def unpacked(content: bytes) -> bytes:
+    """The bytes of an archive, also of a gzipped one. A gzipped file that is cut off or damaged gives what comes before that."""
+    if not content.startswith(b"\x1f\x8b"):
+        return content
+    stream, parts = gzip.GzipFile(fileobj=io.BytesIO(content)), []
+    try:
+        while part := stream.read1(1 << 20):
+            parts.append(part)
+    except (EOFError, OSError, zlib.error):
+        pass
+    return b"".join(parts)
+
+
+def header_fields(line: bytes, fields: list[str]) -> dict[str, str] | None:
+    """A record's header fields, or None if the line is no header. A URL may have spaces, the other fields may not."""
+    values = line.decode("utf-8", "replace").rstrip("\r").rsplit(" ", len(fields) - 1)
+    header = dict(zip(fields, values, strict=False))
+    numbers = [header.get(name, "") for name in ("date", "length")]
+    return header if all(n.isascii() and n.isdecimal() for n in numbers) else None
+
+
 def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset, header fields and block of every record of an ARC file after its version block."""
+    """Offset, header fields and block of every whole record of an ARC file after its version block.
+
+    Lines where a header is due but that are none are passed over, and so is a
+    record that declares more bytes than the file has left.
+    """
+    content = unpacked(content)
     fields, at = ARC_FIELDS["1"], 0
+    if content.startswith(b"filedesc:"):
+        first = content.partition(b"\n")[0]
+        length = first.rstrip(b"\r").rpartition(b" ")[2]
+        at = len(first) + 1
+        if length.isdigit():
+            fields = ARC_FIELDS.get(content[at : at + 1].decode("ascii", "replace"), fields)
+            at += int(length)
     while at < len(content):
-        stop = content.index(b"\n", at)
-        values = content[at:stop].decode("utf-8", "replace").split(" ")
-        length = int(values[-1])
-        block = content[stop + 1 : stop + 1 + length]
-        if at == 0 and values[0].startswith("filedesc:"):
-            fields = ARC_FIELDS[block.split(b" ", 1)[0].decode()]
+        stop = content.find(b"\n", at)
+        stop = len(content) if stop < 0 else stop
+        header = header_fields(content[at:stop], fields)
+        end = stop + 1 + int(header["length"]) if header else stop + 1
+        if header and end <= len(content):
+            yield at, header, content[stop + 1 : end]
+            at = end
         else:
-            yield at, dict(zip(fields, values, strict=True)), block
-        at = stop + 1 + length
-        while content[at : at + 1] == b"\n":
-            at += 1
+            at = stop + 1
 
 
 def parse_archives(archives: DataFrame) -> DataFrame:
     """One row per record of the ARC files in ``archives`` (``archive_id``, ``content``).
 
     The HTTP head of a record is split from its ``payload``; ``date`` is in
-    ISO form. A null or empty file has no records.
+    ISO form. Files may be gzipped; offsets are those of the unpacked bytes. A
+    null or empty file has no records; what is left of a damaged one is read.
     """
 
     def parse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -24,6 +24,18 @@ TEMPLATES: Mapping[str, str] = {
     "apache-2.0": "licensed under the apache license version 2 0",
     "gpl-notice": "licensed under the [[terms of the]] gnu [[lesser]] [[affero]] general public license [[version {{1}}]]",
     "cc-by": "licensed under [[a]] [[the]] [[creative commons]] [[cc]] [[attribution]] by [[nc]] [[nd]] [[sa]] {{1}} 0",
+    "cc-attribution": """licensed under [[a]] [[the]] [[terms of the]] creative commons attribution [[noncommercial]] [[non commercial]]
+        [[noderivatives]] [[noderivs]] [[no derivatives]] [[sharealike]] [[share alike]] {{1}} 0""",
+    "bsd-notice": """licensed under [[a]] [[the]] [[terms of the]] [[2 clause]] [[3 clause]] [[new]] [[modified]] [[simplified]] bsd
+        [[2 clause]] [[3 clause]] license""",
+    "bsd": """redistribution and use in source and binary forms with or without modification are permitted provided that the
+        following conditions are met {{1}} redistributions of source code must retain the above copyright notice this list
+        of conditions and the following disclaimer {{1}} redistributions in binary form must reproduce the above copyright
+        notice this list of conditions and the following disclaimer in the documentation and or other materials provided
+        with the distribution [[{{1}} neither the name of {{12}} nor the names of its contributors may be used to endorse or
+        promote products derived from this software without specific prior written permission]]""",
+    "mpl-notice": "licensed under [[the]] [[terms of the]] mozilla public license [[version]] [[v]] [[{{1}} 0]]",
+    "mpl-2.0": "this source code form is subject to the terms of the mozilla public license v 2 0",
     "isc": """permission to use copy modify and or distribute this software for any purpose with or without fee is
         hereby granted provided that the above copyright notice and this permission notice appear in all copies
         [[the software is provided as is and {{12}} disclaims all warranties with regard to this software]]""",
