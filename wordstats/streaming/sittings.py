@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,26 +100,19 @@ class Session:
 
 
 def merge_sessions(sessions: Iterable[Session], gap: int) -> list[Session]:
-    """Sessions in order, with those joined that lie at most ``gap`` apart."""
+    """New sessions in order, with those joined that lie at most ``gap`` apart."""
     merged: list[Session] = []
     for s in sorted(sessions, key=lambda s: s.start):
         if merged and s.start - merged[-1].end <= gap:
             last = merged[-1]
-            merged[-1] = Session(last.start, max(last.end, s.end), last.comments + s.comments, last.communities | s.communities)
+            last.end = max(last.end, s.end)
+            last.comments += s.comments
+            last.communities |= s.communities
         else:
-            merged.append(s)
+            merged.append(Session(s.start, s.end, s.comments, set(s.communities)))
     return merged
 
 
-def read_sessions(batch: pd.DataFrame, gap: int) -> Iterator[Session]:
-    """The sessions of one author's comments in a batch."""
-    batch = batch.sort_values("at")
-    times = batch["at"].to_numpy()
-    for part in np.split(np.arange(len(times)), np.flatnonzero(np.diff(times) > gap) + 1):
-        communities = batch["community"].iloc[part].dropna()
-        yield Session(int(times[part[0]]), int(times[part[-1]]), len(part), set(communities))
-
-
 def author_sessions(
     events: DataFrame, table: str, checkpoint: str, processing_time: str | None = None, gap_minutes: int = SESSION_GAP
 ) -> StreamingQuery | None:
@@ -138,7 +130,8 @@ def author_sessions(
         sessions = known
         if not state.hasTimedOut:
             for batch in batches:
-                sessions = merge_sessions([*sessions, *read_sessions(batch, gap)], gap)
+                comments = zip(batch["at"].tolist(), batch["community"].tolist(), strict=True)
+                sessions = merge_sessions([*sessions, *(Session(at, at, 1, {c} if c else set()) for at, c in comments)], gap)
             before = {s.start: s for s in known}
             changed = [(s.start, s.end, s.comments, len(s.communities)) for s in sessions if before.pop(s.start, None) != s]
             changed += [(start, start, 0, 0) for start in before]
