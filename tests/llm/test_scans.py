@@ -121,3 +121,16 @@ def test_terms_far_from_their_entity(spark):
     got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans] for r in found.collect()}
     assert got[0] == ["Quillfeather", "jo.do@mail.example.com", "quillfeather"] and not any(got[i] for i in range(1, len(texts)))
     assert "uillfeather" not in disclosure.sanitise(docs, found).where("doc_id = 0").first().text
+
+
+def test_credentials_are_taken_out_and_rare_words_named(spark):
+    # Made-up credentials.
+    token, key = "0a1b2c3d4e" * 4, "AKIA" + "EXAMPLE1" * 2
+    texts = [f'set token = "{token}" for Quillfeather', f"the key {key} and {token}", "token = short or token of 12 words", None]
+    texts += [f"{i} set the key for token and of words or short" for i in range(200)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = disclosure.find_disclosures(docs)
+    got = {r.doc_id: [texts[r.doc_id][s.start : s.end] for s in r.spans if s.kind == "secret"] for r in found.collect()}
+    assert got[0] == [token] and got[1] == [key, token] and not any(got[i] for i in range(2, len(texts)))
+    clean = {r.doc_id: r.text for r in disclosure.sanitise(docs, found).collect()}
+    assert clean[0] == 'set token = "[secret]" for [name]' and clean[1] == "the key [secret] and [secret]"

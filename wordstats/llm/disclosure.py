@@ -24,13 +24,18 @@ from wordstats.llm.licenses import WORD_BYTES
 from wordstats.llm.store import stored
 
 KINDS = ("email", "ip", "card", "phone")
-TERM = "term"
+SECRET, TERM = "secret", "term"
 MAILBOX = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
 HOST = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 #: Starts only where a run of digits does, so that long runs are read once.
 IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+#: Values assigned to a name for credentials, cloud access keys, and long hexadecimal keys.
+CREDENTIAL = re.compile(
+    r"""(?:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]{12,})""", re.ASCII | re.IGNORECASE
+)
+KEY = re.compile(r"AKIA[A-Z0-9]{14,}|(?<![0-9A-Za-z])[0-9a-f]{32,}(?![0-9A-Za-z])")
 WORD = re.compile(r"[0-9A-Za-z\x80-\U0010ffff]+")
 
 #: Documents with the same words on either side of their entities, so many each, are copies.
@@ -81,9 +86,17 @@ def find_entities(text: str) -> list[tuple[int, int, str]]:
     return sorted(found, key=lambda x: (x[0], KINDS.index(x[2])))
 
 
+def find_secrets(text: str) -> list[tuple[int, int, str]]:
+    """Credentials by form, as (start, end, kind); each place once."""
+    places = {m.span(1) for m in CREDENTIAL.finditer(text)}
+    places |= {m.span() for m in KEY.finditer(text) if not any(start <= m.start() < end for start, end in places)}
+    return [(start, end, SECRET) for start, end in places]
+
+
 def find_mentions(text: str) -> list[dict]:
-    """The entities of a text, in order."""
-    return [{"kind": kind, "start": start, "end": end, "entity": lowered(text[start:end])} for start, end, kind in find_entities(text)]
+    """The entities of a text, personal data and credentials, in order."""
+    found = sorted([*find_entities(text), *find_secrets(text)], key=lambda x: (x[0], (*KINDS, SECRET).index(x[2])))
+    return [{"kind": kind, "start": start, "end": end, "entity": lowered(text[start:end])} for start, end, kind in found]
 
 
 def place_words(text: str, mentions: list[dict]) -> tuple[dict[str, list[int]], int]:
@@ -169,11 +182,11 @@ def revealing_terms(terms: DataFrame) -> DataFrame:
 
 
 def find_disclosures(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``spans``: personal data and revealing terms, by start and kind.
+    """``doc_id`` and its ``spans``: personal data, credentials and revealing terms, by start and kind.
 
     A term is marked wherever it stands in a document that holds its entity.
-    Spans count characters and end before ``end``. Personal data is to be
-    removed; a ``term`` is to be removed or generalised. A null or empty text
+    Spans count characters and end before ``end``. Personal data and a
+    ``secret`` are to be removed; a ``term`` is to be removed or generalised. A null or empty text
     has no spans. ``doc_id`` is unique, or repeated by exact copies of a row,
     which each get the same spans.
     """
@@ -202,7 +215,7 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id").agg(F.collect_list(F.struct(F.lit(TERM).alias("kind"), "start", "end", "action")).alias("terms"))
     )
     base = F.transform("mentions", lambda m: F.struct(m["kind"].alias("kind"), m["start"].alias("start"), m["end"].alias("end"), F.lit("remove").alias("action")))
-    order = F.array(*map(F.lit, (*KINDS, TERM)))
+    order = F.array(*map(F.lit, (*KINDS, SECRET, TERM)))
     place = lambda s: F.struct(s["start"].alias("start"), F.array_position(order, s["kind"]).alias("rank"), s.alias("span"))
     spans = F.concat(base, F.coalesce("terms", F.array().cast(f"array<{SPAN}>")))
     return found.select("doc_id", "mentions").join(terms, "doc_id", "left").select(
@@ -210,14 +223,30 @@ def find_disclosures(docs: DataFrame) -> DataFrame:
     )
 
 
+def broader(word: str) -> str:
+    """What a generalised word is called instead."""
+    if any(c.isdigit() for c in word):
+        return "[number]" if word.isdigit() else "[code]"
+    return "[name]" if word[:1].isupper() else "[rare word]"
+
+
 def sanitise(docs: DataFrame, disclosures: DataFrame) -> DataFrame:
-    """``docs`` with every span of its ``disclosures`` taken out of the text, or named by its kind where generalised."""
+    """``docs`` without the spans of its ``disclosures``.
+
+    Personal data and credentials leave their kind in the text, a generalised
+    term what sort of word it was, and a removed term nothing.
+    """
+
+    def stand_in(span: dict, found: str) -> str:
+        if span["kind"] != TERM:
+            return f"[{span['kind']}]"
+        return broader(found) if span["action"] == "generalise" else ""
 
     def clean(text: str, spans: list) -> str:
         parts, at = [], 0
         for span in spans:
             if span["start"] >= at:
-                parts += [text[at : span["start"]], f"[{span['kind']}]" if span["kind"] != TERM or span["action"] == "generalise" else ""]
+                parts += [text[at : span["start"]], stand_in(span, text[span["start"] : span["end"]])]
             at = max(at, span["end"])
         return "".join([*parts, text[at:]])
 

@@ -76,7 +76,7 @@ def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 def personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in each document, counted by kind, and all spans to take out."""
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    base = F.filter("spans", lambda s: s["kind"] != disclosure.TERM)
+    base = F.filter("spans", lambda s: s["kind"].isin(*disclosure.KINDS))
     count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
     found = disclosure.find_disclosures(read_table(spark, tables_dir, "documents"))
     return found.select("doc_id", *map(count, disclosure.KINDS), F.sha2(listed(base), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"))
