@@ -147,7 +147,8 @@ def possible_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The words of every document with entities that are rare enough to reveal one of them.
 
     Entities of the same documents form one ``group``, as each word says the
-    same of them all; a document with many entities then has few groups.
+    same of them all; a document with many entities then has few groups. Words
+    too common to reveal any entity are dropped before the others are shuffled.
     """
     total = docs.count()
     holders = found.select("doc_id", "context_id", F.explode(F.array_distinct(F.transform("mentions", lambda m: m["entity"]))).alias("entity"))
@@ -159,9 +160,12 @@ def possible_terms(docs: DataFrame, found: DataFrame) -> DataFrame:
         .where(F.col("holders") < total)
         .withColumn("most", F.col("holders") * F.pow("rate", F.lit(GENERALISE_FROM - 1)))
     )
+    entities = stored(entities, "disclosure")
+    counts = stored(document_counts(docs), "disclosure")
+    common = stored(counts.where(F.col("documents") > F.lit(entities.agg(F.max("most")).first()[0] or 0.0)).select("word"), "disclosure")
     groups = stored(holders.join(entities, "entity").select("doc_id", "group", "rate", "most").distinct(), "disclosure")
     words = found.where(F.size("mentions") > 0).select("doc_id", "context_id", F.explode("words").alias("word", "starts"))
-    return words.join(document_counts(docs), "word").join(groups, "doc_id").where(F.col("documents") <= F.col("most")).drop("most")
+    return words.join(common, "word", "left_anti").join(counts, "word").join(groups, "doc_id").where(F.col("documents") <= F.col("most")).drop("most")
 
 
 def revealing_terms(terms: DataFrame) -> DataFrame:
