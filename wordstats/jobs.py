@@ -20,6 +20,7 @@ from wordstats.operators import (
     clean,
     compare,
     counts,
+    deletions,
     history,
     members,
     ranking,
@@ -28,7 +29,7 @@ from wordstats.operators import (
     standouts,
     validate,
 )
-from wordstats.plans import batch, incremental, report
+from wordstats.plans import batch, erasure, incremental, report
 from wordstats.sources.comments import RAW_COLUMNS, select_raw_columns
 from wordstats.sources.reports import align_report, read_report_csv, write_report_csv
 from wordstats.sources.tables import read_table, store_table, table_path
@@ -388,6 +389,23 @@ def related_communities(spark: SparkSession, tables_dir: str, top_n: int = membe
     return members.related_communities(normalized(spark, tables_dir, "author"), top_n=top_n)
 
 
+def author_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many of each year's newcomers to a community comment there again in later years."""
+    return members.author_retention(normalized(spark, tables_dir, "author"))
+
+
+def author_erasure(spark: SparkSession, tables_dir: str, authors: list[str] | None = None) -> DataFrame:
+    """The word counts of the stored comments after removing ``authors`` (default: the 100 with the most rows)."""
+    folder = run_folder(spark, "erasure")
+    erasure.store_comments(normalized(spark, tables_dir, "author"), folder)
+    if authors is None:
+        listed = materialize(erasure.busiest_authors(read_table(spark, tables_dir, "raw_comments"), 100), "erasure")
+    else:
+        listed = spark.createDataFrame([(a,) for a in authors], "author string")
+    erasure.erase_authors(spark, folder, listed)
+    return erasure.stored_word_counts(spark, folder)
+
+
 def contrast_communities(
     spark: SparkSession, tables_dir: str, community_a: str | None = None, community_b: str | None = None, top_n: int = 10
 ) -> DataFrame:
@@ -407,6 +425,11 @@ def standout_comments(spark: SparkSession, tables_dir: str, min_z: float = stand
     return standouts.standout_comments(spark, min_z)
 
 
+def deleted_comment_words(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of the feed's deleted comments, and how much more often comments with them are deleted."""
+    return deletions.deleted_comment_words(read_table(spark, tables_dir, "comment_feed"))
+
+
 def edits_on_stale_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each edit and deletion of the feed with the version of its comment that was shown at that moment."""
     return history.edits_on_stale_text(read_table(spark, tables_dir, "comment_feed"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wordstats.operators.clean import VALID_COMMENTS_SQL
@@ -86,6 +86,27 @@ def related_communities(
     return best_related(overlaps(counted, sizes), min_shared, top_n).select("subreddit", "related", "shared_authors", "overlap", "rank")
 
 
+def author_retention(comments: DataFrame) -> DataFrame:
+    """How many of the authors who began in a community in one year comment there in that and each later year.
+
+    An author's cohort in a community is the year of their first comment
+    there. Years in which none of a cohort comments are left out. All that is
+    kept of an author is the set of their years in each community, gathered
+    before the shuffle, so busy authors cost no more than others.
+    """
+    named = comments.select("subreddit", "year", real_author().alias("author")).where("author is not null")
+    years = named.groupBy("subreddit", "author").agg(F.collect_set("year").alias("years"))
+    active = (
+        years.select("subreddit", F.array_min("years").alias("cohort_year"), F.explode("years").alias("year"))
+        .groupBy("subreddit", "cohort_year", "year").agg(F.count("*").alias("active_authors"))
+    )
+    began = F.max(F.when(F.col("year") == F.col("cohort_year"), F.col("active_authors")))
+    cohorts = active.withColumn("authors", began.over(Window.partitionBy("subreddit", "cohort_year")))
+    return cohorts.select(
+        "subreddit", "cohort_year", "year", "authors", "active_authors", (F.col("active_authors") / F.col("authors")).alias("retention")
+    )
+
+
 RELATED_COMMUNITIES_SQL = VALID_COMMENTS_SQL + f""", members AS (
   SELECT DISTINCT subreddit, author FROM valid WHERE author NOT IN ('', '[deleted]')
 ), sizes AS (SELECT subreddit, count(*) AS size FROM members GROUP BY subreddit),
@@ -99,3 +120,11 @@ shared AS (
 )
 SELECT *, row_number() OVER (PARTITION BY subreddit ORDER BY overlap DESC, related) AS rank
 FROM scored QUALIFY rank <= {TOP_RELATED}"""
+
+AUTHOR_RETENTION_SQL = VALID_COMMENTS_SQL + """, active AS (
+  SELECT DISTINCT subreddit, author, year FROM valid WHERE author NOT IN ('', '[deleted]')
+), cohorts AS (SELECT subreddit, author, min(year) AS cohort_year FROM active GROUP BY subreddit, author),
+sizes AS (SELECT subreddit, cohort_year, count(*) AS authors FROM cohorts GROUP BY subreddit, cohort_year)
+SELECT subreddit, cohort_year, year, authors, count(*) AS active_authors, count(*) / authors AS retention
+FROM active JOIN cohorts USING (subreddit, author) JOIN sizes USING (subreddit, cohort_year)
+GROUP BY subreddit, cohort_year, year, authors"""
