@@ -118,6 +118,19 @@ def test_embedding_links_equal_all_pairs(spark, monkeypatch):
     assert embedding_dedup.link_vectors(table.limit(0)).count() == 0
 
 
+def test_clustered_vectors_are_compared_with_no_more_cells_when_there_are_more(spark, monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "PART_ROWS", 50)
+    monkeypatch.setattr(embedding_dedup, "SAMPLED", 8)
+    rng = np.random.default_rng(7)
+    compared = {}
+    for clusters in (8, 40):
+        centres = rng.normal(size=(clusters, 32))
+        rows = [(i, (centres[i % clusters] + rng.normal(size=32) * 0.1).tolist(), 1, 32) for i in range(clusters * 50)]
+        table = spark.createDataFrame(rows, "first_id long, vector array<double>, label int, n int")
+        compared[clusters] = embedding_dedup.place_in_cells(table, 0.93).selectExpr("avg(size(others))").first()[0]
+    assert compared[40] < 1.5 * compared[8] < 12
+
+
 def test_repeated_embedding_rows_are_one_vector(spark):
     rows = [(1, [1.0, 0.0], 0), (1, [1.0, 0.0], 0), (2, [1.0, 0.01], 0), (3, [0.0, 1.0], 0)]
     got = embedding_dedup.link_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()

@@ -18,13 +18,17 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from wordstats.llm.components import connected_components, merge_links
 from wordstats.llm.store import stored
 
 MIN_COSINE = 0.93
-#: A label's vectors are dealt into parts of about this many; a task holds two parts.
+#: A label's vectors are dealt into units of about this many; two are compared at a time.
 PART_ROWS = 4096
+#: About so many centres are chosen for all labels together, from a sample so many times as large.
+MAX_CENTRES = 2048
+SAMPLED = 4
 #: Balls of so few points, or of less than this radius, are not divided further.
 LEAF_POINTS = 48
 LEAF_RADIUS = 0.05
@@ -101,6 +105,95 @@ def usable_vectors(table: DataFrame) -> DataFrame:
     )
 
 
+def unit_rows(vectors: pd.Series) -> np.ndarray:
+    """The vectors, all of one dimension, as rows of length 1."""
+    rows = np.stack(vectors.to_numpy())
+    rows = rows / np.abs(rows).max(axis=1, keepdims=True)
+    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+
+
+def choose_centres(firsts: DataFrame) -> dict[tuple, np.ndarray]:
+    """Centres for the cells of every label and dimension with more than PART_ROWS vectors.
+
+    There is one for about every PART_ROWS vectors, and fewer when these would
+    be more than MAX_CENTRES in all. They are chosen among about SAMPLED times
+    as many vectors, each as far as possible from those before it, as the top
+    of a cover tree is. They only decide how the work is divided, so a sample is enough.
+    """
+    sizes = firsts.groupBy("label", "n").agg(F.count("*").alias("rows"))
+    total = sizes.agg(F.sum("rows")).first()[0] or 0
+    cell_rows = max(PART_ROWS, math.ceil(total / MAX_CENTRES))
+    crowded = sizes.where(F.col("rows") > cell_rows).withColumn("cells", F.ceil(F.col("rows") / cell_rows))
+    drawn = F.pmod(F.xxhash64("first_id", F.lit("centres")), F.lit(cell_rows)) < SAMPLED
+
+    def choose(sample: pd.DataFrame) -> pd.DataFrame:
+        unit = unit_rows(sample["vector"])
+        chosen = [0]
+        away = distances(unit, unit[:1])[:, 0]
+        while len(chosen) < min(sample["cells"].iloc[0], len(unit)) and away.max() > LEAF_RADIUS:
+            chosen.append(int(away.argmax()))
+            away = np.minimum(away, distances(unit, unit[chosen[-1:]])[:, 0])
+        return sample.iloc[chosen][["label", "n"]].assign(centre=list(unit[chosen]))
+
+    sample = firsts.where(drawn).join(crowded, ["label", "n"]).select("label", "n", "cells", "vector")
+    schema = StructType([*sample.select("label", "n").schema, StructField("centre", ArrayType(DoubleType()))])
+    centres = sample.groupBy("label", "n").applyInPandas(choose, schema).toPandas()
+    return {kind: np.stack(rows["centre"].to_numpy()) for kind, rows in centres.groupby(["label", "n"])}
+
+
+def by_kind(labels: pd.Series, vectors: pd.Series, known: dict[tuple, np.ndarray]) -> Iterator[tuple[np.ndarray, tuple, np.ndarray]]:
+    """For each label and dimension among ``known``: the places of its vectors, itself, and their distances to its centres."""
+    for kind, rows in vectors.groupby([labels, vectors.map(len)]):
+        if kind in known:
+            yield labels.index.get_indexer(rows.index), kind, distances(unit_rows(rows), known[kind])
+
+
+def place_in_cells(firsts: DataFrame, min_cosine: float) -> DataFrame:
+    """Adds each vector's ``unit`` of work and the ``others``, its own included, that can hold a vector it links with.
+
+    A vector belongs to the cell of its nearest centre. Nothing in a cell is
+    farther from the centre than the cell's radius, so a vector farther away
+    than that and the threshold together has no link there. Cells with more than
+    PART_ROWS vectors are dealt into several units. Labels without centres are
+    one cell, whose radius is noted as -1.
+    """
+    centres = choose_centres(firsts)
+    limit = math.sqrt(2.0 - 2.0 * min_cosine) + 1e-6
+
+    @F.pandas_udf("cell int, away double")
+    def nearest(labels: pd.Series, vectors: pd.Series) -> pd.DataFrame:
+        cell, away = np.zeros(len(labels), np.int32), np.full(len(labels), -1.0)
+        for at, _, gaps in by_kind(labels, vectors, centres):
+            cell[at], away[at] = gaps.argmin(axis=1), gaps.min(axis=1)
+        return pd.DataFrame({"cell": cell, "away": away})
+
+    placed = firsts.withColumn("place", nearest("label", "vector") if centres else F.struct(F.lit(0).alias("cell"), F.lit(-1.0).alias("away")))
+    placed = stored(placed.select("*", "place.*").drop("place"), "embeddings")
+    cells = stored(
+        placed.groupBy("label", "n", "cell").agg(F.max("away").alias("radius"), F.ceil(F.count("*") / PART_ROWS).alias("parts")), "embeddings"
+    )
+    radii = {kind: np.full(len(found), -np.inf) for kind, found in centres.items()}
+    for row in cells.where("radius >= 0").collect():
+        radii[row.label, row.n][row.cell] = row.radius
+
+    @F.pandas_udf("array<int>")
+    def in_reach(labels: pd.Series, vectors: pd.Series) -> pd.Series:
+        found = np.empty(len(labels), object)
+        found[:] = [[0]] * len(labels)
+        for at, kind, gaps in by_kind(labels, vectors, centres):
+            for i, near in zip(at, gaps <= radii[kind] + limit, strict=True):
+                found[i] = np.flatnonzero(near)
+        return pd.Series(found)
+
+    parts = cells.groupBy("label", "n").agg(F.map_from_entries(F.collect_list(F.struct("cell", "parts"))).alias("parts"))
+    unit = lambda cell, part: F.struct(cell.cast("int").alias("cell"), part.cast("int").alias("part"))
+    own = F.pmod(F.xxhash64("first_id"), F.col("parts")[F.col("cell")])
+    units_of = lambda cell: F.transform(F.sequence(F.lit(0).cast("long"), F.col("parts")[cell] - 1), lambda part: unit(cell, part))
+    return placed.withColumn("near", in_reach("label", "vector") if centres else F.array(F.lit(0))).join(parts, ["label", "n"]).select(
+        *firsts.columns, unit(F.col("cell"), own).alias("unit"), F.flatten(F.transform("near", units_of)).alias("others")
+    )
+
+
 def link_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     """Every vector's ``n_links``, ``component_id`` and whether it is ``kept`` as the first of its component.
 
@@ -110,28 +203,23 @@ def link_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
     nothing. Exact copies of a row count as one vector and each keep their row.
 
     Equal vectors are compared once and counted by their number. A label's
-    vectors are dealt into parts, and each pair of parts is a task of its own,
-    which returns counts and one link per vector, not the pairs.
+    vectors are dealt into cells around shared centres, and each pair of cells
+    near enough for a link is compared on its own, which returns counts and one
+    link per vector, not the pairs.
     """
     vectors = stored(usable_vectors(table).distinct(), "embeddings")
     alike = ["label", "vector"]
     firsts = stored(vectors.groupBy(*alike).agg(F.min("vec_id").alias("first_id"), F.count("*").alias("copies")), "embeddings")
-    kind = ["label", "n"]
-    sized = firsts.withColumn("n", F.size("vector"))
-    parts = stored(sized.groupBy(*kind).agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("parts")), "embeddings")
-    part = F.pmod(F.xxhash64("first_id"), F.col("parts")).cast("int")
-    cells = (
-        sized.join(parts, kind).withColumn("part", part)
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .select(*kind, F.least("part", "other").alias("a"), F.greatest("part", "other").alias("b"), "part", "first_id", "copies", "vector")
+    dealt = place_in_cells(firsts.withColumn("n", F.size("vector")), min_cosine).withColumn("other", F.explode("others"))
+    cells = dealt.select(
+        "label", "n", F.least("unit", "other").alias("a"), F.greatest("unit", "other").alias("b"),
+        (F.col("unit") <= F.col("other")).alias("first"), "first_id", "copies", "vector",
     )
 
     def link(cell: pd.DataFrame) -> pd.DataFrame:
-        unit = np.stack(cell["vector"].to_numpy())
-        unit = unit / np.abs(unit).max(axis=1, keepdims=True)
-        unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+        unit = unit_rows(cell["vector"])
         ids, copies = cell["first_id"].to_numpy(), cell["copies"].to_numpy()
-        trees = [cover_tree(unit, np.flatnonzero(cell["part"] == p)) for p in sorted(set(cell["part"]))]
+        trees = [cover_tree(unit, np.flatnonzero(cell["first"] == side)) for side in set(cell["first"])]
         counts, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
         alone = cell["a"].iloc[0] == cell["b"].iloc[0]
         for left, right in near_pairs(unit, trees[0], trees[-1], min_cosine) if alone or len(trees) == 2 else ():
@@ -141,7 +229,7 @@ def link_vectors(table: DataFrame, min_cosine: float = MIN_COSINE) -> DataFrame:
         linked = counts > 0
         return pd.DataFrame({"first_id": ids[linked], "root": ids[roots[linked]], "links": counts[linked]})
 
-    found = stored(cells.groupBy(*kind, "a", "b").applyInPandas(link, "first_id long, root long, links long"), "embeddings")
+    found = stored(cells.groupBy("label", "n", "a", "b").applyInPandas(link, "first_id long, root long, links long"), "embeddings")
     components = connected_components(found.select("first_id", "root")).withColumnRenamed("node", "first_id")
     links = found.groupBy("first_id").agg(F.sum("links").alias("links"))
     groups = stored(
