@@ -68,32 +68,48 @@ def distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(0.0, 2.0 - 2.0 * (left @ right.T)))
 
 
+def near_points(vectors: np.ndarray, rows: np.ndarray, others: np.ndarray, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of one of ``rows`` and one of ``others`` with a cosine of ``min_cosine`` or more, a slab of rows at a time."""
+    for k in range(0, len(rows), SLAB_ROWS):
+        i, j = np.nonzero(vectors[rows[k : k + SLAB_ROWS]] @ vectors[others].T >= min_cosine)
+        if len(i):
+            yield rows[i + k], others[j]
+
+
 def near_pairs(vectors: np.ndarray, one: Node, other: Node, min_cosine: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Index pairs, one from each tree, with a cosine of ``min_cosine`` or more; each pair of places once.
 
     Walking a tree against itself gives each unordered pair once, and no point with itself.
+    Undivided balls are compared with all undivided balls near them at once.
     """
     limit = math.sqrt(2.0 - 2.0 * min_cosine) + 1e-6
     waiting = [(one, other)]
     while waiting:
         a, b = waiting.pop()
         if not a.children and not b.children:
-            for k in range(0, len(a.points), SLAB_ROWS):
-                rows = a.points[k : k + SLAB_ROWS]
-                near = vectors[rows] @ vectors[b.points].T >= min_cosine
-                if a is b:
-                    near &= np.arange(len(b.points)) > np.arange(k, k + len(rows))[:, None]
-                i, j = np.nonzero(near)
-                yield rows[i], b.points[j]
+            for rows, others in near_points(vectors, a.points, b.points, min_cosine):
+                # The points of one ball are all different, so their indexes tell each pair's two directions apart.
+                once = rows < others if a is b else slice(None)
+                yield rows[once], others[once]
             continue
         left, right = (n.children or [n] for n in (a, b))
         centres = [n.centres if n.children else vectors[n.points[:1]] for n in (a, b)]
         radii = [n.radii if n.children else np.array([n.radius]) for n in (a, b)]
+        undivided = np.array([not n.children for n in right])
+        points = np.concatenate([n.points for n in right])
+        ball = np.repeat(np.arange(len(right)), [len(n.points) for n in right])
         for k in range(0, len(left), SLAB_ROWS):
             gaps = distances(centres[0][k : k + SLAB_ROWS], centres[1]) - radii[0][k : k + SLAB_ROWS, None] - radii[1]
-            for i, j in np.argwhere(gaps <= limit):
-                if a is not b or i + k <= j:
-                    waiting.append((left[i + k], right[j]))
+            for i, near in enumerate(gaps <= limit, k):
+                if a is b:
+                    near[:i] = False
+                    if near[i]:
+                        waiting.append((left[i], left[i]))
+                    near[i] = False
+                if not left[i].children:
+                    yield from near_points(vectors, left[i].points, points[(near & undivided)[ball]], min_cosine)
+                    near &= ~undivided
+                waiting += [(left[i], right[j]) for j in np.flatnonzero(near)]
 
 
 def usable_vectors(table: DataFrame) -> DataFrame:
