@@ -2,90 +2,115 @@
 
 Each (year, subreddit) group is a vector of word occurrences; two groups are
 similar when the cosine of their vectors is at least ``min_cosine``.
-Comparing every pair of groups, or every pair of groups sharing some word,
-grows quadratically with the number of groups and explodes on common words.
-Instead this uses prefix filtering, which is exact:
-
-1. Scale each vector to unit length and order its words by how many groups
-   of the year use them, rarest first (ties by word).
-2. A word belongs to a group's *prefix* while the words from it to the end
-   of that order still carry a norm of at least ``min_cosine``. The rest,
-   the suffix, has norm below ``min_cosine``.
-3. Two groups whose prefixes share no word cannot reach ``min_cosine``:
-   every shared word then lies in the suffix of the group whose prefix ends
-   first, and by Cauchy-Schwarz their dot product is below that suffix's
-   norm. So candidate pairs come only from words in both prefixes, which
-   are mostly rare words used by few groups.
-4. The words in both prefixes already give a part of the dot product, and
-   the norms of what follows them bound the rest. Pairs that cannot reach
-   ``min_cosine`` are dropped before any whole vocabulary is looked up.
-5. Each remaining pair's cosine is computed exactly from all shared words
+Comparing whole vocabularies of every pair of groups, or every pair of groups
+sharing some word, explodes on common words. Instead whole vocabularies are
+looked up only for pairs that can be similar, which is exact:
+
+1. Scale each vector to unit length.
+2. Fold it into a fixed number of features: the heaviest words of the year
+   have one each, the others share the rest by their hash. A feature's weight
+   is the norm of its words.
+3. By Cauchy-Schwarz the dot product of two folded vectors is never below
+   that of the vectors themselves. So pairs whose folded vectors stay below
+   ``min_cosine`` are dropped. Groups are compared in blocks, each pair of
+   blocks in a task of its own, whose size does not depend on how many
+   comments or words the groups have.
+4. Each remaining pair's cosine is computed exactly from all shared words
    and kept if it reaches the threshold.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wordstats.operators.counts import word_counts
+from wordstats.operators.ranking import top_n_per_group
 from wordstats.storage import materialize
 
-# Slack on the prefix rule so rounding never drops a true pair; it only adds candidates.
-_PREFIX_SLACK = 1e-9
+# Slack on the folded dot products, which are summed in single precision, so rounding never drops a true pair.
+_FOLDED_SLACK = 1e-3
 
-# Prefixes go on until the suffix norm is below this share of ``min_cosine``: longer prefixes
-# match more words, but leave less of the dot product open.
-PREFIX_SHARE = 0.8
+# Features of the heaviest words of a year, one word each, and features that all other words share.
+OWN_FEATURES = 4096
+SHARED_FEATURES = 4096
+# Groups compared with one another, or with another block, in one task.
+BLOCK = 512
 
 
 def unit_vectors(normalized: DataFrame) -> DataFrame:
     """(year, subreddit, word, w): occurrences scaled so each group's vector has length 1."""
-    counts = word_counts(normalized)
-    norms = counts.groupBy("year", "subreddit").agg(
-        F.sqrt(F.sum(F.pow(F.col("occurrences").cast("double"), F.lit(2.0)))).alias("_norm")
+    counts = materialize(word_counts(normalized))
+    norms = materialize(
+        counts.groupBy("year", "subreddit").agg(
+            F.sqrt(F.sum(F.pow(F.col("occurrences").cast("double"), F.lit(2.0)))).alias("_norm")
+        )
     )
     return counts.join(norms, ["year", "subreddit"]).select(
         "year", "subreddit", "word", (F.col("occurrences") / F.col("_norm")).alias("w")
     )
 
 
-def candidate_pairs(vectors: DataFrame, min_cosine: float) -> DataFrame:
-    """(year, a, b) pairs, a < b, that share a prefix word and may reach ``min_cosine``."""
-    spread = vectors.groupBy("year", "word").agg(F.count("*").alias("_groups"))
-    ordered = vectors.join(spread, ["year", "word"])
-    group = Window.partitionBy("year", "subreddit")
-    # Running sum from the end of the order: the norm squared of the suffix starting at each word.
-    from_end = group.orderBy(F.col("_groups").desc(), F.col("word").desc())
-    tail = F.sum(F.col("w") * F.col("w")).over(from_end.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    limit = PREFIX_SHARE * min_cosine
-    prefix = (
-        ordered.withColumn("_tail", tail).where(F.col("_tail") >= F.lit(limit * limit - _PREFIX_SLACK))
-        .withColumn("_after", F.greatest(F.col("_tail") - F.col("w") * F.col("w"), F.lit(0.0)))
-        .withColumn("_suffix", F.min("_after").over(group))
+def folded_vectors(vectors: DataFrame, own: int = OWN_FEATURES, shared: int = SHARED_FEATURES) -> DataFrame:
+    """(year, subreddit, features, weights): each group's vector over ``own + shared`` features, without zeros."""
+    square = F.sum(F.col("w") * F.col("w"))
+    heavy = top_n_per_group(
+        vectors.groupBy("year", "word").agg(square.alias("_square")), ["year"], [F.col("_square").desc(), F.col("word")], own
     )
-    left, right = (
-        prefix.select("year", "word", *[F.col(c).alias(f"{c}_{side}") for c in ("subreddit", "w", "_after", "_suffix")])
-        for side in ("a", "b")
+    heavy = materialize(heavy.select("year", "word", (F.col("rank") - 1).alias("_own")))
+    feature = F.coalesce("_own", F.lit(own) + F.pmod(F.xxhash64("word"), F.lit(shared)).cast("int"))
+    folded = vectors.join(heavy, ["year", "word"], "left").groupBy("year", "subreddit", feature.alias("feature")).agg(
+        F.sqrt(square).cast("float").alias("weight")
     )
-    shared = left.join(right, ["year", "word"]).where(F.col("subreddit_a") < F.col("subreddit_b"))
-    # No word between the last shared prefix word and the end of the shorter prefix is in both groups.
-    rest = F.least(
-        F.min(F.sqrt(F.col("_after_a") * F.col("_after_b"))), F.sqrt(F.max(F.greatest("_suffix_a", "_suffix_b")))
+    entries = F.collect_list(F.struct("feature", "weight"))
+    return folded.groupBy("year", "subreddit").agg(entries.alias("_entries")).select(
+        "year", "subreddit", F.col("_entries.feature").alias("features"), F.col("_entries.weight").alias("weights")
     )
-    pairs = shared.groupBy("year", F.col("subreddit_a").alias("a"), F.col("subreddit_b").alias("b")).agg(
-        (F.sum(F.col("w_a") * F.col("w_b")) + rest).alias("_most")
+
+
+def candidate_pairs(
+    vectors: DataFrame, min_cosine: float, own: int = OWN_FEATURES, shared: int = SHARED_FEATURES, block: int = BLOCK
+) -> DataFrame:
+    """(year, a, b) pairs, a < b, that may reach ``min_cosine``."""
+    import numpy as np
+    import pandas as pd
+
+    folded = materialize(folded_vectors(vectors, own, shared))
+    blocks = folded.groupBy("year").agg(F.ceil(F.count("*") / F.lit(block)).cast("int").alias("_blocks"))
+    placed = folded.join(F.broadcast(blocks), "year").withColumn("_block", F.pmod(F.xxhash64("subreddit"), "_blocks").cast("int"))
+    # Every two blocks meet once, and each meets itself.
+    dealt = placed.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1))).select(
+        "year", "subreddit", "features", "weights", "_block",
+        F.least("_block", "_other").alias("_first"), F.greatest("_block", "_other").alias("_second"),
     )
-    return pairs.where(F.col("_most") >= F.lit(min_cosine - _PREFIX_SLACK)).select("year", "a", "b")
+
+    def compare(cell: pd.DataFrame) -> pd.DataFrame:
+        def side(rows):
+            matrix = np.zeros((len(rows), own + shared), dtype=np.float32)
+            for i, (features, weights) in enumerate(zip(rows["features"], rows["weights"])):
+                matrix[i, features] = weights
+            return rows["subreddit"].to_numpy(), matrix
+
+        first, second = cell["_first"].iloc[0], cell["_second"].iloc[0]
+        names, matrix = side(cell[cell["_block"] == first])
+        others, other = (names, matrix) if first == second else side(cell[cell["_block"] == second])
+        near = matrix @ other.T >= min_cosine - _FOLDED_SLACK
+        i, j = np.nonzero(np.triu(near, 1) if first == second else near)
+        return pd.DataFrame({"year": cell["year"].iloc[0], "one": names[i], "two": others[j]})
+
+    pairs = dealt.groupBy("year", "_first", "_second").applyInPandas(compare, "year int, one string, two string")
+    return pairs.select("year", F.least("one", "two").alias("a"), F.greatest("one", "two").alias("b"))
 
 
 def subreddit_similarity(normalized: DataFrame, min_cosine: float = 0.5) -> DataFrame:
     """(year, subreddit_a, subreddit_b, cosine) for every pair with cosine >= min_cosine."""
     if min_cosine <= 0:
-        raise ValueError("min_cosine must be positive for prefix filtering to prune")
-    # Five steps read the vectors, so they are computed once and checkpointed.
-    vectors = materialize(unit_vectors(normalized))
-    candidates = candidate_pairs(vectors, min_cosine)
+        raise ValueError("min_cosine must be positive, as groups without a shared word are not looked at")
+    vectors = unit_vectors(normalized)
+    candidates = materialize(candidate_pairs(vectors, min_cosine))
+    # Only the words of groups in some candidate pair are shuffled from here on.
+    paired = candidates.select("year", F.explode(F.array("a", "b")).alias("subreddit")).distinct()
+    vectors = vectors.join(paired, ["year", "subreddit"], "left_semi")
     sizes = vectors.groupBy("year", "subreddit").agg(F.count("*").alias("_size"))
     # Walk the smaller vocabulary of each pair and look its words up in the other group.
     oriented = (
