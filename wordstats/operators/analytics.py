@@ -160,23 +160,28 @@ def top_bigrams_per_group(normalized: DataFrame, top_n: int = DEFAULT_TOP_N) ->
 def _pairs(sets: DataFrame, keys: Sequence[str], set_col: str, limit: int | None = None) -> DataFrame:
     """Unordered pairs (word_a < word_b) of each row's sorted word set.
 
-    With ``limit`` only pairs (i, j) with i < limit and j <= i + limit are
-    made, which include the ``limit`` alphabetically smallest pairs.
+    With ``limit`` only the ``limit`` alphabetically smallest pairs are made.
     """
     firsts = sets.select(*keys, set_col, F.posexplode(set_col).alias("_i", "word_a"))
+    length = F.size(set_col)
     if limit is not None:
-        firsts = firsts.where(F.col("_i") < limit)
-        seconds = F.slice(set_col, F.col("_i") + 2, F.lit(limit))
-    else:
-        seconds = F.slice(set_col, F.col("_i") + 2, F.size(set_col))
+        # Pairs that start with an earlier word.
+        before = F.col("_i").cast("bigint") * (2 * F.size(set_col) - F.col("_i") - 1) / 2
+        firsts = firsts.where(before < limit)
+        length = (F.lit(limit) - before).cast("int")
+    seconds = F.slice(set_col, F.col("_i") + 2, length)
     return firsts.select(*keys, "word_a", F.explode(seconds).alias("word_b"))
 
 
 # How many of a group's most widespread words seed its lower bound on the top-N pair count.
 SEED_WORDS = 50
+# Comments of a group whose pairs are counted in one task.
+PART_COMMENTS = 50_000
 
 
-def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N, seed_words: int = SEED_WORDS) -> DataFrame:
+def word_cooccurrence_top(
+    normalized: DataFrame, top_n: int = DEFAULT_TOP_N, seed_words: int = SEED_WORDS, part_comments: int = PART_COMMENTS
+) -> DataFrame:
     """Per group, the word pairs found together in the most comments.
 
     Each comment contributes every unordered pair of its distinct tokens once
@@ -190,47 +195,60 @@ def word_cooccurrence_top(normalized: DataFrame, top_n: int = DEFAULT_TOP_N, see
       bound on the group's true ``top_n``-th count. Only words used by at
       least ``max(2, floor)`` comments can then be in a top pair, and pairs
       among those words are counted exactly over every comment.
+    * Those pairs are counted where a group's comments lie together, in parts
+      of about ``part_comments``. A group of one part is whole there, so only
+      its pairs that reach ``floor`` go on; of larger groups every part sends
+      each of its pairs once.
     * A pair found in one comment (count 1) can only rank through the
       alphabetical tie-break. If it ranks, it is among its own comment's
       ``top_n`` alphabetically smallest pairs; otherwise those smaller pairs
       would rank above it. Those pairs join the candidates with count 1, in
       groups whose ``floor`` does not already rule them out.
 
-    The word sets are checkpointed with a row id, since several steps read them.
+    The word sets are checkpointed with a row id, since several steps read
+    them, and a group's sets are kept together, so that its counts are
+    summed before they are shuffled.
     """
     from wordstats.storage import materialize
 
     sets = materialize(
-        normalized.select(*GROUP_KEYS, F.array_sort(F.array_distinct("tokens")).alias("_set")).withColumn(
-            "_cid", F.monotonically_increasing_id()
-        )
+        normalized.select(*GROUP_KEYS, F.array_sort(F.array_distinct("tokens")).alias("_set"))
+        .hint("rebalance", *GROUP_KEYS)
+        .withColumn("_cid", F.monotonically_increasing_id())
     )
     members = sets.select(*GROUP_KEYS, "_cid", F.explode("_set").alias("word"))
-    spread = members.groupBy(*GROUP_KEYS, "word").agg(F.count("*").alias("_df"))
-
-    def restricted_sets(words: DataFrame) -> DataFrame:
-        return (
-            members.join(words, [*GROUP_KEYS, "word"], "left_semi")
-            .groupBy(*GROUP_KEYS, "_cid")
-            .agg(F.array_sort(F.collect_list("word")).alias("_set"))
-        )
+    spread = materialize(members.groupBy(*GROUP_KEYS, "word").agg(F.count("*").alias("_df")).where(F.col("_df") >= 2))
 
-    def pair_counts(restricted: DataFrame) -> DataFrame:
-        return _pairs(restricted, GROUP_KEYS, "_set").groupBy(*GROUP_KEYS, "word_a", "word_b").agg(
-            F.count("*").alias("comments")
-        )
-
-    seeds = top_n_per_group(spread, GROUP_KEYS, by_count_then_word("_df"), seed_words).select(*GROUP_KEYS, "word")
-    seeded = top_n_per_group(
-        pair_counts(restricted_sets(seeds)), GROUP_KEYS, [F.col("comments").desc()], top_n, rank_col="_r"
+    seeds = top_n_per_group(spread, GROUP_KEYS, by_count_then_word("_df"), seed_words)
+    seeds = materialize(seeds.groupBy(*GROUP_KEYS).agg(F.collect_list("word").alias("_seeds")))
+    seeded_sets = sets.join(seeds, list(GROUP_KEYS)).select(*GROUP_KEYS, F.array_intersect("_set", "_seeds").alias("_set"))
+    seeded = _pairs(seeded_sets, GROUP_KEYS, "_set").groupBy(*GROUP_KEYS, "word_a", "word_b").agg(
+        F.count("*").alias("comments")
+    )
+    floors = top_n_per_group(seeded, GROUP_KEYS, [F.col("comments").desc()], top_n, rank_col="_r")
+    floors = floors.where(F.col("_r") == top_n).select(*GROUP_KEYS, F.col("comments").alias("_floor"))
+    parts = F.ceil(F.count("*") / F.lit(part_comments)).cast("int")
+    groups = materialize(
+        sets.groupBy(*GROUP_KEYS).agg(parts.alias("_parts")).join(floors, list(GROUP_KEYS), "left")
+        .select(*GROUP_KEYS, "_parts", F.greatest(F.lit(2), F.coalesce("_floor", F.lit(0))).alias("_least"),
+                (F.coalesce("_floor", F.lit(0)) < 2).alias("_open"))
     )
-    floors = materialize(seeded.where(F.col("_r") == top_n).select(*GROUP_KEYS, F.col("comments").alias("_floor")))
-    threshold = F.greatest(F.lit(2), F.coalesce(F.col("_floor"), F.lit(0)))
-    frequent = spread.join(floors, list(GROUP_KEYS), "left").where(F.col("_df") >= threshold).select(
-        *GROUP_KEYS, "word"
+
+    frequent = spread.join(groups, list(GROUP_KEYS)).where(F.col("_df") >= F.col("_least"))
+    place = [*GROUP_KEYS, "_part"]
+    together = (
+        members.join(frequent.select(*GROUP_KEYS, "word", "_parts", "_least"), [*GROUP_KEYS, "word"])
+        .withColumn("_part", F.pmod(F.xxhash64("_cid"), "_parts").cast("int"))
+        .repartition(*place)
+        .groupBy(*place, "_parts", "_least", "_cid").agg(F.array_sort(F.collect_list("word")).alias("_set"))
     )
-    repeated = pair_counts(restricted_sets(frequent))
-    open_sets = sets.join(floors.where(F.col("_floor") >= 2), list(GROUP_KEYS), "left_anti")
+    in_part = _pairs(together, [*place, "_parts", "_least"], "_set").groupBy(
+        *place, "_parts", "_least", "word_a", "word_b"
+    ).agg(F.count("*").alias("comments"))
+    repeated = in_part.where((F.col("_parts") > 1) | (F.col("comments") >= F.col("_least"))).groupBy(
+        *GROUP_KEYS, "word_a", "word_b"
+    ).agg(F.sum("comments").alias("comments"))
+    open_sets = sets.join(groups.where("_open"), list(GROUP_KEYS), "left_semi")
     smallest = _pairs(open_sets, GROUP_KEYS, "_set", limit=max(int(top_n), 0)).select(
         *GROUP_KEYS, "word_a", "word_b", F.lit(1).cast("bigint").alias("comments")
     )
