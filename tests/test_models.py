@@ -51,8 +51,11 @@ def test_classifier_in_blocks_predicts_the_same(spark, data_dir):
     assert picks(one) == picks(many)
 
 
-def test_classifier_scores_each_comment_once_and_as_its_model_does(spark, data_dir, scratch):
-    normalized = jobs.normalized(spark, os.path.join(data_dir, "sf0.001")).cache()
+def test_classifier_scores_each_comment_once_and_as_its_model_does(spark, scratch):
+    rng = np.random.default_rng(4)
+    # Made-up comments of nine communities, each with favourite words.
+    rows = [(f"c{i}{'x' * (i % 2)}", f"s{i % 9}", [f"word{w}" for w in rng.integers(0, 30, 6) + i % 9 * 5]) for i in range(300)]
+    normalized = spark.createDataFrame(rows, "comment_id string, subreddit string, tokens array<string>")
     predicted, _ = learning.classify_subreddits(normalized, scratch)
     plan = predicted._jdf.queryExecution().optimizedPlan().toString()
     assert "UDF" not in plan and "MapInArrow" not in plan
