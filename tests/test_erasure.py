@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from wordstats.plans import erasure
 
@@ -48,6 +49,17 @@ def test_a_shard_can_lose_all_its_comments(spark, scratch):
     assert erasure.stored_comments(spark, scratch).isEmpty() and erasure.stored_word_counts(spark, scratch).isEmpty()
 
 
+def test_tasks_group_a_bounded_number_of_words(spark, scratch, monkeypatch):
+    monkeypatch.setattr(erasure, "ROWS_PER_TASK", 100)
+    # Made-up comments with 4,000 different words.
+    rows = [(f"c{i}", 2010, "s", 1.0, [f"word{i}x{j}" for j in range(20)], f"u{i}") for i in range(200)]
+    erasure.store_comments(spark.createDataFrame(rows, erasure.COMMENTS_SCHEMA.removesuffix(", shard int")), scratch)
+    stored = erasure._read(spark, scratch, "comments", erasure.COMMENTS_SCHEMA).where("year is not null")
+    for counts in (erasure._count_words(stored), erasure.stored_word_counts(spark, scratch)):
+        sizes = [r["count"] for r in counts.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 200
+
+
 @pytest.mark.parametrize("stop_in", ["_replace_shards", "_count_shards", "_set_progress"])
 def test_a_stopped_erasure_is_finished_by_the_next(spark, scratch, monkeypatch, stop_in):
     rows = stored(spark, scratch)

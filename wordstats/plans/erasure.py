@@ -13,6 +13,8 @@ stopped is finished from it by the next one.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,8 @@ from wordstats.operators.clean import VALID_COMMENTS_SQL
 from wordstats.operators.replies import real_author
 
 SHARDS = 64
+# Rows that one task groups, so that its memory stays the same however large the stored files are.
+ROWS_PER_TASK = 500_000
 COMMENTS_SCHEMA = "comment_id string, year int, subreddit string, score double, tokens array<string>, author string, shard int"
 COUNTS_SCHEMA = "year int, subreddit string, word string, occurrences bigint, shard int"
 
@@ -47,12 +51,24 @@ def _marks(spark: SparkSession, shards: list[int], schema: str) -> DataFrame:
     )
 
 
+def _deal(rows: DataFrame, n_rows: int, *keys: str) -> DataFrame:
+    """``rows`` dealt by ``keys``, about ``ROWS_PER_TASK`` to a task, or fewer where there are tasks to spare."""
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / ROWS_PER_TASK))
+    return rows.repartition(tasks, *keys)
+
+
+def _count_words(comments: DataFrame) -> DataFrame:
+    """How often each word occurs per year, community and shard."""
+    keys = ("year", "subreddit", "word", "shard")
+    words = comments.select("year", "subreddit", F.explode("tokens").alias("word"), "shard")
+    n_words = comments.agg(F.sum(F.size("tokens"))).first()[0] or 0
+    return _deal(words, n_words, *keys).groupBy(*keys).agg(F.count("*").alias("occurrences"))
+
+
 def _count_shards(spark: SparkSession, folder: str, shards: list[int]) -> None:
     """Count the words of ``shards`` from their stored comments."""
     comments = _read(spark, folder, "comments", COMMENTS_SCHEMA).where(F.col("shard").isin(shards))
-    words = comments.select("year", "subreddit", F.explode("tokens").alias("word"), "shard")
-    counts = words.groupBy("year", "subreddit", "word", "shard").agg(F.count("*").alias("occurrences"))
-    _replace_shards(counts.unionByName(_marks(spark, shards, COUNTS_SCHEMA)), folder, "word_counts")
+    _replace_shards(_count_words(comments).unionByName(_marks(spark, shards, COUNTS_SCHEMA)), folder, "word_counts")
 
 
 def store_comments(comments: DataFrame, folder: str, shards: int = SHARDS) -> None:
@@ -73,8 +89,9 @@ def stored_comments(spark: SparkSession, folder: str) -> DataFrame:
 
 def stored_word_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How often each word occurs per year and community in a store."""
-    counts = _read(spark, folder, "word_counts", COUNTS_SCHEMA).where("word is not null")
-    return counts.groupBy("year", "subreddit", "word").agg(F.sum("occurrences").alias("occurrences"))
+    counts = _read(spark, folder, "word_counts", COUNTS_SCHEMA)
+    keys = ("year", "subreddit", "word")
+    return _deal(counts.where("word is not null"), counts.count(), *keys).groupBy(*keys).agg(F.sum("occurrences").alias("occurrences"))
 
 
 def _set_progress(spark: SparkSession, folder: str, shards: list[int]) -> None:
