@@ -125,3 +125,25 @@ def test_neighbours_are_summed_exactly_within_comments(spark):
     numbered = word_vectors.number_words(table, [f"w{i}" for i in range(9)])
     for tasks in (1, 3):
         assert np.allclose(word_vectors.sum_neighbours(numbered, vectors, tasks), expected, atol=1e-2)
+
+
+@pytest.mark.parametrize("n", [6, 300])
+def test_main_directions_are_found_with_few_sums(monkeypatch, n):
+    rng = np.random.default_rng(7)
+    # A made-up table of how often words stand near each other: 30 subjects of different strength.
+    subjects = rng.random((n, 30)) ** 4
+    table = subjects * np.arange(1, 31) ** 2 @ subjects.T
+    summed = []
+
+    def sum_neighbours(numbered, vectors, tasks):
+        summed.append(vectors.shape[1])
+        return table @ vectors
+
+    monkeypatch.setattr(word_vectors, "sum_neighbours", sum_neighbours)
+    found = word_vectors.main_directions(None, n, 50, 1, 42)
+    met = table.sum(axis=1)
+    scale = 1 / np.sqrt(met + met.mean())
+    exact = (table - np.outer(met, met) / met.sum()) * scale / met[:, None] * np.sqrt(met.mean())
+    assert found.shape == (n, 50) and np.allclose(found @ found.T, exact @ exact.T, atol=1e-6 * np.abs(exact @ exact.T).max())
+    # Every vector summed takes a walk over all comments' places.
+    assert sum(summed) <= 2 * 50 + 1

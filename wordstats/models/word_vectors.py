@@ -16,14 +16,13 @@ from pyspark.sql import functions as F
 
 from wordstats.storage import materialize
 
-# Neighbours stand at most so far away; the nearest weighs most.
+# Neighbours stand at most so far away (an odd number); the nearest weighs most.
 WINDOW = 5
-# Times that the comments are gone over for the directions, and directions followed besides those that are kept.
-ROUNDS = 5
-SPARE = 14
-# Places summed at a time, and words whose sums are added up together.
-STEP = 2048
-BLOCK = 4096
+# Times that the comments are gone over for the directions, and directions followed each time.
+ROUNDS = 6
+WIDTH = 16
+# Places summed at a time, or as many as there are words if these are more.
+STEP = 1 << 15
 
 
 def number_words(comments: DataFrame, words: list[str]) -> DataFrame:
@@ -52,67 +51,103 @@ def spaced(ids: np.ndarray, ends: np.ndarray, blank: int) -> np.ndarray:
     return row
 
 
+def long_rows(batches, blank: int):
+    """The comments of all ``batches`` in rows of about ``STEP`` places, which overlap where a comment is cut."""
+    held, places, step = [], 0, max(STEP, blank)
+    for batch in batches:
+        comments = batch.column(0)
+        ends = comments.offsets.to_numpy()
+        held.append(spaced(comments.flatten().to_numpy(), ends - ends[0], blank))
+        places += len(held[-1])
+        if places >= step:
+            row = np.concatenate(held)
+            for first in range(0, len(row) - 2 * WINDOW, step):
+                yield row[first : first + step + 2 * WINDOW]
+            held, places = [], 0
+    if held:
+        yield np.concatenate(held)
+
+
+def sum_window(values: np.ndarray) -> np.ndarray:
+    """Sums of each ``WINDOW`` + 1 values in a row."""
+    pairs, size = values[:-1] + values[1:], len(values) - WINDOW
+    total = pairs[:size].copy()
+    for i in range(2, WINDOW, 2):
+        total += pairs[i : i + size]
+    return total
+
+
 def sum_neighbours(numbered: DataFrame, vectors: np.ndarray, tasks: int) -> np.ndarray:
-    """For each word, the weighted sum of its neighbours' ``vectors`` over all places where it stands."""
+    """For each word, the weighted sum of its neighbours' ``vectors`` over all places where it stands.
+
+    Weights fall evenly from 1 to nothing beyond the window. Summing windows of
+    window sums gives these weights, and the place itself the largest, which is
+    taken off again. One dimension is summed at a time.
+    """
     n, width = vectors.shape
-    shared = numbered.sparkSession.sparkContext.broadcast(np.vstack([vectors, np.zeros(width)]).astype(np.float32))
+    shared = numbered.sparkSession.sparkContext.broadcast(np.vstack([vectors, np.zeros(width)]).T.astype(np.float32))
 
     def add_places(batches):
         import pyarrow as pa
 
         near = shared.value
-        sums = np.zeros_like(near)
-        for batch in batches:
-            comments = batch.column(0)
-            ends = comments.offsets.to_numpy()
-            row = spaced(comments.flatten().to_numpy(), ends - ends[0], n)
-            for first in range(0, len(row) - 2 * WINDOW, STEP):
-                ids = row[first : first + STEP + 2 * WINDOW]
-                found, here = near[ids], ids[WINDOW:-WINDOW]
-                around = np.zeros((len(here), width), dtype=np.float32)
-                for away in range(1, WINDOW + 1):
-                    before, after = found[WINDOW - away :][: len(here)], found[WINDOW + away :][: len(here)]
-                    around += np.float32(1 - (away - 1) / WINDOW) * (before + after)
-                order = np.argsort(here, kind="stable")
-                starts = np.flatnonzero(np.diff(here[order], prepend=-1))
-                sums[here[order[starts]]] += np.add.reduceat(around[order], starts, axis=0)
-        for block in range(0, n, BLOCK):
-            part = sums[block : min(block + BLOCK, n)]
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "sums": [part.tobytes()]})
+        sums, times = np.zeros(near.shape), np.zeros(n + 1)
+        for row in long_rows(batches, n):
+            here = row[WINDOW:-WINDOW]
+            times += np.bincount(here, minlength=n + 1)
+            for values, total in zip(near, sums):
+                around = sum_window(sum_window(values.astype(np.float64).take(row, mode="clip")))
+                total += np.bincount(here, around, minlength=n + 1)
+        for i, total in enumerate(sums):
+            part = ((total - (WINDOW + 1) * times * near[i]) / WINDOW)[:n]
+            yield pa.RecordBatch.from_pydict({"dimension": pa.array([i], pa.int32()), "sums": [part.tobytes()]})
 
     def add_tasks(parts: pd.DataFrame) -> pd.DataFrame:
-        whole = sum(np.frombuffer(s, dtype=np.float32) for s in parts["sums"])
-        return pd.DataFrame({"block": parts["block"].iloc[:1], "sums": [whole.tobytes()]})
+        whole = sum(np.frombuffer(s) for s in parts["sums"])
+        return pd.DataFrame({"dimension": parts["dimension"].iloc[:1], "sums": [whole.tobytes()]})
 
-    schema = "block int, sums binary"
-    added = numbered.coalesce(tasks).mapInArrow(add_places, schema).groupBy("block").applyInPandas(add_tasks, schema)
-    blocks = sorted(added.collect(), key=lambda r: r.block)
+    schema = "dimension int, sums binary"
+    added = numbered.coalesce(tasks).mapInArrow(add_places, schema).groupBy("dimension").applyInPandas(add_tasks, schema)
+    dimensions = sorted(added.collect(), key=lambda r: r.dimension)
     shared.unpersist()
-    return np.concatenate([np.frombuffer(r.sums, dtype=np.float32) for r in blocks]).reshape(n, width).astype(np.float64)
+    return np.stack([np.frombuffer(r.sums) for r in dimensions], axis=1)
+
 
+def orthonormal(columns: np.ndarray, whole: float | None = None) -> np.ndarray:
+    """Orthonormal columns that span the same space, and zeros where it has fewer dimensions.
 
-def orthonormal(columns: np.ndarray) -> np.ndarray:
-    """Orthonormal columns that span the same space, and zeros where it has fewer dimensions."""
+    Squared lengths far below ``whole``, by default the largest, are rounding errors.
+    """
     sizes, turn = np.linalg.eigh(columns.T @ columns)
-    kept = sizes > 1e-10 * sizes[-1]
+    kept = sizes > 1e-10 * (sizes[-1] if whole is None else whole)
     return columns @ (turn * np.where(kept, 1 / np.sqrt(np.where(kept, sizes, 1)), 0))
 
 
 def main_directions(numbered: DataFrame, n: int, size: int, tasks: int, seed: int) -> np.ndarray:
-    """Vectors of the ``n`` words: the mean of their neighbours' directions, less that of all words."""
+    """Vectors of the ``n`` words: the mean of their neighbours' directions, less that of all words.
+
+    Each round follows what the one before led to, apart from directions
+    already followed. The main ones are picked from all rounds together.
+    """
     met = sum_neighbours(numbered, np.ones((n, 1)), tasks)
     if not met.any():
         return np.zeros((n, size))
     # The mean is added so that a few rare words which only stand together do not take a direction for themselves.
     scale = 1 / np.sqrt(met + met.mean())
-    found = np.random.default_rng(seed).normal(size=(n, size + SPARE))
+    width = max(WIDTH, -(-size // ROUNDS))
+    followed, led_to = np.empty((n, 0)), np.empty((n, 0))
+    found = np.random.default_rng(seed).normal(size=(n, width))
     for _ in range(ROUNDS):
         basis = orthonormal(found)
+        for _ in range(2):  # once leaves rounding errors
+            basis = orthonormal(basis - followed @ (followed.T @ basis), 1.0)
         beyond_chance = sum_neighbours(numbered, scale * basis, tasks) - met * ((met * scale).T @ basis / met.sum())
         found = scale * beyond_chance
-    weights, turn = np.linalg.eigh(basis.T @ found)
+        followed, led_to = np.hstack([followed, basis]), np.hstack([led_to, found])
+    among = followed.T @ led_to
+    weights, turn = np.linalg.eigh((among + among.T) / 2)
     strongest = np.argsort(-np.abs(weights), kind="stable")[:size]
-    return np.sqrt(met.mean()) * beyond_chance @ turn[:, strongest] / np.where(met > 0, met, 1)
+    return np.sqrt(met.mean()) * (led_to @ turn[:, strongest]) / scale / np.where(met > 0, met, 1)
 
 
 def learn_word_vectors(comments: DataFrame, size: int, min_count: int, seed: int) -> DataFrame:
@@ -125,7 +160,7 @@ def learn_word_vectors(comments: DataFrame, size: int, min_count: int, seed: int
     if not words:
         return spark.createDataFrame([], schema)
     tasks = spark.sparkContext.defaultParallelism
-    numbered = materialize(number_words(comments, words).repartition(tasks), "numbered_words")
+    numbered = materialize(number_words(comments, words).repartition(tasks, F.rand(seed)), "numbered_words")
     vectors = main_directions(numbered, len(words), size, tasks, seed)
     entries = pa.ListArray.from_arrays(pa.array(range(0, vectors.size + 1, size), pa.int32()), pa.array(vectors.ravel()))
     return spark.createDataFrame(pa.table({"word": words, "vector": entries}), schema)
